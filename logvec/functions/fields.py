@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # One field of a comma-separated record, after its leading comma: either a
 # double-quoted run that may hold commas, or anything up to the next comma.
 _QUOTED_FIELD = ',("[^"]*"|[^,]*)'
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def split_record(value: Column) -> Column:
@@ -26,7 +26,7 @@ def delimited_field(fields: Column, position: int) -> Column:
     """Field ``position`` (0-based) of a split record, unquoted; null if empty or missing."""
     raw = F.get(fields, position)
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    unquoted = F.when(quoted, F.regexp_extract(raw, r'(?s)^"(.*)"$', 1)).otherwise(raw)
+    unquoted = F.when(quoted, F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1)).otherwise(raw)
     return F.nullif(unquoted, F.lit(""))
 
 
@@ -37,4 +37,4 @@ def bigint_or_null(text: Column) -> Column:
 
 def trim_trailing_space(text: Column) -> Column:
     """Remove trailing spaces, tabs, carriage returns and newlines."""
-    return F.regexp_replace(text, r"[ \t\r\n]+$", "")
+    return F.regexp_replace(text, r"[ \t\r\n]+\z", "")

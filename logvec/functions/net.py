@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED_QUAD = r"^(0|[1-9][0-9]{0,2})(\.(0|[1-9][0-9]{0,2})){3}$"
+_DOTTED_QUAD = r"^(0|[1-9][0-9]{0,2})(\.(0|[1-9][0-9]{0,2})){3}\z"
 
 
 def _network(cidr: str) -> tuple[int, int]:

@@ -100,3 +100,151 @@ def syslog_reject_lines(spark: SparkSession, data_dir: str,
     rejected = firewall.reject_lines(_lines(spark, data_dir))
     rejected.write.mode("append").partitionBy("reason").parquet(path)
     return spark.read.parquet(path).select("line_id", "reason")
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs return.
+
+def _field_sql(i: int) -> str:
+    raw = f"f[{i + 1}]"
+    return (f"nullif(CASE WHEN {raw} LIKE '\"%\"' AND length({raw}) >= 2 "
+            f"THEN substr({raw}, 2, length({raw}) - 2) ELSE {raw} END, '')")
+
+
+def _bigint_sql(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+def _internal_sql(addr: str) -> str:
+    octet = "(0|[1-9][0-9]{0,2})"
+    return (f"coalesce(regexp_full_match({addr}, '{octet}(\\.{octet}){{3}}') "
+            f"AND split_part({addr}, '.', 1) = '10' AND split_part({addr}, '.', 2) = '20' "
+            f"AND TRY_CAST(split_part({addr}, '.', 3) AS INT) <= 255 "
+            f"AND TRY_CAST(split_part({addr}, '.', 4) AS INT) <= 255, false)")
+
+
+SPLIT_LINES_SQL = """
+SELECT line_id, arrival_ts, relay, value,
+       CASE WHEN value LIKE '%"%' THEN regexp_extract_all(',' || value, ',("[^"]*"|[^,]*)', 1)
+            ELSE string_split(value, ',') END AS f
+FROM fw_syslog"""
+
+PARSED_TRAFFIC_SQL = f"""
+SELECT line_id, arrival_ts, {', '.join(
+    (_bigint_sql(_field_sql(p)) if n in TRAFFIC.counters else _field_sql(p)) + ' AS ' + n
+    for p, n in TRAFFIC.fields)}
+FROM ({SPLIT_LINES_SQL}) s
+WHERE {_field_sql(3)} = 'TRAFFIC'"""
+
+TRAFFIC_EVENTS_SQL = f"""
+SELECT * EXCLUDE (arrival_ts),
+       CASE WHEN {_internal_sql('source_address')} THEN source_address
+            ELSE destination_address END AS host,
+       1 AS appearance,
+       CAST(epoch(try_strptime(start_time, '%Y/%m/%d %H:%M:%S')) AS BIGINT) AS start_time_unix_ts,
+       try_strptime(start_time, '%Y/%m/%d %H:%M:%S') AS start_time_timestamp
+FROM ({PARSED_TRAFFIC_SQL}) p"""
+
+PARSED_THREAT_SQL = f"""
+SELECT line_id, arrival_ts, {', '.join(_field_sql(p) + ' AS ' + n for p, n in THREAT.fields)}
+FROM ({SPLIT_LINES_SQL}) s
+WHERE {_field_sql(3)} = 'THREAT'"""
+
+THREAT_EVENTS_SQL = f"""
+SELECT * EXCLUDE (arrival_ts),
+       CASE WHEN {_internal_sql('source_address')} THEN source_address
+            ELSE destination_address END AS host,
+       1 AS appearance,
+       CAST(epoch(try_strptime(receive_time, '%Y/%m/%d %H:%M:%S')) AS BIGINT) AS receive_time_unix_ts,
+       try_strptime(receive_time, '%Y/%m/%d %H:%M:%S') AS receive_time_timestamp
+FROM ({PARSED_THREAT_SQL}) p"""
+
+ROUTE_LOG_TYPE_SQL = f"""
+SELECT line_id, {_field_sql(3)} AS log_type FROM ({SPLIT_LINES_SQL}) s
+WHERE {_field_sql(3)} IN ('TRAFFIC', 'THREAT')"""
+
+HOST_MINUTE_TOTALS_SQL = f"""
+SELECT host, date_trunc('minute', start_time_timestamp) AS window_start,
+       CAST(epoch(date_trunc('minute', start_time_timestamp)) AS BIGINT) AS window_unix_ts,
+       count(*) AS appearance, CAST(sum(bytes_received) AS BIGINT) AS bytes_received,
+       CAST(sum(bytes_sent) AS BIGINT) AS bytes_sent
+FROM ({TRAFFIC_EVENTS_SQL}) e WHERE start_time_timestamp IS NOT NULL
+GROUP BY ALL"""
+
+HOST_DAILY_PROFILE_SQL = f"""
+WITH t AS (SELECT host, CAST(start_time_timestamp AS DATE) AS day, count(*) AS traffic_events,
+                  CAST(coalesce(sum(bytes_sent), 0) AS BIGINT) AS bytes_sent,
+                  CAST(coalesce(sum(bytes_received), 0) AS BIGINT) AS bytes_received
+           FROM ({TRAFFIC_EVENTS_SQL}) e WHERE start_time_timestamp IS NOT NULL GROUP BY ALL),
+     h AS (SELECT host, CAST(receive_time_timestamp AS DATE) AS day, count(*) AS threat_events
+           FROM ({THREAT_EVENTS_SQL}) e WHERE receive_time_timestamp IS NOT NULL GROUP BY ALL)
+SELECT coalesce(t.host, h.host) AS host, coalesce(t.day, h.day) AS day,
+       coalesce(traffic_events, 0) AS traffic_events, coalesce(bytes_sent, 0) AS bytes_sent,
+       coalesce(bytes_received, 0) AS bytes_received, coalesce(threat_events, 0) AS threat_events
+FROM t FULL JOIN h ON t.host IS NOT DISTINCT FROM h.host AND t.day = h.day"""
+
+DAILY_SEVERITY_VECTORS_SQL = f"""
+SELECT host, CAST(CAST(receive_time_timestamp AS DATE) AS TIMESTAMP) AS start,
+       CAST(CAST(receive_time_timestamp AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY AS "end",
+       [count(*) FILTER (WHERE severity = 'low'), count(*) FILTER (WHERE severity = 'medium'),
+        count(*) FILTER (WHERE severity = 'high'), count(*) FILTER (WHERE severity = 'critical')]
+       AS feature
+FROM ({THREAT_EVENTS_SQL}) e WHERE receive_time_timestamp IS NOT NULL GROUP BY ALL"""
+
+TOP_TALKERS_HOURLY_SQL = f"""
+SELECT hour_start, CAST(rank AS INT) AS rank, host, total_bytes FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY total_bytes DESC, host) AS rank
+  FROM (SELECT date_trunc('hour', start_time_timestamp) AS hour_start, host,
+               CAST(sum(coalesce(bytes_sent, 0) + coalesce(bytes_received, 0)) AS BIGINT) AS total_bytes
+        FROM ({TRAFFIC_EVENTS_SQL}) e WHERE start_time_timestamp IS NOT NULL GROUP BY ALL) a)
+WHERE rank <= 10"""
+
+HOST_PEER_FANOUT_SQL = f"""
+SELECT host, CAST(start_time_timestamp AS DATE) AS day,
+       count(DISTINCT CASE WHEN source_address = destination_address THEN NULL
+                           WHEN host = source_address THEN destination_address
+                           ELSE source_address END) AS peer_count,
+       count(*) AS event_count
+FROM ({TRAFFIC_EVENTS_SQL}) e WHERE start_time_timestamp IS NOT NULL GROUP BY ALL"""
+
+THREAT_SIGNATURE_DAILY_TOP_SQL = f"""
+SELECT day, CAST(rank AS INT) AS rank, threat_id, event_count, hosts FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY event_count DESC, threat_id) AS rank
+  FROM (SELECT CAST(receive_time_timestamp AS DATE) AS day, threat_id, count(*) AS event_count,
+               count(DISTINCT host) AS hosts
+        FROM ({THREAT_EVENTS_SQL}) e
+        WHERE receive_time_timestamp IS NOT NULL AND threat_id IS NOT NULL GROUP BY ALL) a)
+WHERE rank <= 20"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT relay, count(*) AS line_count,
+       count(*) FILTER (WHERE value IS NOT NULL AND value <> '')
+         - count(DISTINCT value) FILTER (WHERE value IS NOT NULL AND value <> '') AS repeated_lines
+FROM fw_syslog GROUP BY relay"""
+
+LINE_QUALITY_REPORT_SQL = f"""
+WITH c AS (
+  SELECT {_field_sql(3)} AS log_type,
+         try_strptime({_field_sql(35)}, '%Y/%m/%d %H:%M:%S') IS NULL AS traffic_no_time,
+         try_strptime({_field_sql(1)}, '%Y/%m/%d %H:%M:%S') IS NULL AS threat_no_time,
+         {' OR '.join(f"({_field_sql(p)} IS NOT NULL AND {_bigint_sql(_field_sql(p))} IS NULL)"
+                      for p in (32, 33, 44, 45))} AS bad_counter
+  FROM ({SPLIT_LINES_SQL}) s)
+SELECT log_type, count(*) AS line_count,
+       CASE log_type WHEN 'TRAFFIC' THEN count(*) FILTER (WHERE traffic_no_time)
+                     WHEN 'THREAT' THEN count(*) FILTER (WHERE threat_no_time) END AS null_event_time,
+       CASE log_type WHEN 'TRAFFIC' THEN count(*) FILTER (WHERE bad_counter)
+                     WHEN 'THREAT' THEN 0 END AS bad_counter_lines
+FROM c GROUP BY log_type"""
+
+SYSLOG_REJECT_LINES_SQL = f"""
+SELECT line_id, reason FROM (
+  SELECT line_id,
+         CASE WHEN value IS NULL OR length(value) = 0 THEN 'empty'
+              WHEN {_field_sql(3)} IS NULL OR {_field_sql(3)} NOT IN ('TRAFFIC', 'THREAT') THEN 'other_type'
+              WHEN {_field_sql(3)} = 'TRAFFIC'
+                   AND try_strptime({_field_sql(35)}, '%Y/%m/%d %H:%M:%S') IS NULL THEN 'bad_time'
+              WHEN {_field_sql(3)} = 'THREAT'
+                   AND try_strptime({_field_sql(1)}, '%Y/%m/%d %H:%M:%S') IS NULL THEN 'bad_time'
+         END AS reason
+  FROM ({SPLIT_LINES_SQL}) s) r
+WHERE reason IS NOT NULL"""
