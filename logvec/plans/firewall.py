@@ -248,3 +248,23 @@ SELECT line_id, reason FROM (
          END AS reason
   FROM ({SPLIT_LINES_SQL}) s) r
 WHERE reason IS NOT NULL"""
+
+_SYSLOG_END = int(SYSLOG_LOOKBACK_END.timestamp())
+
+
+def _syslog_lookback_sql() -> str:
+    from logvec.plans.landed import grid_scaled_sql
+
+    features = ("appearance", "bytes_received", "bytes_sent")
+    start = _SYSLOG_END - 6 * 3600
+    rows = f"""
+  SELECT host, (window_unix_ts - {start}) // 60 AS slot, {', '.join(features)}
+  FROM ({HOST_MINUTE_TOTALS_SQL}) m
+  WHERE window_unix_ts >= {start} AND window_unix_ts < {_SYSLOG_END}"""
+    return f"""
+SELECT host, make_timestamp({start}::BIGINT * 1000000) AS start,
+       make_timestamp({_SYSLOG_END}::BIGINT * 1000000) AS "end", {', '.join(features)}
+FROM ({grid_scaled_sql(rows, 'host', features, 360)}) v"""
+
+
+SYSLOG_LOOKBACK_VECTORS_SQL = _syslog_lookback_sql()

@@ -145,3 +145,120 @@ def top_hosts(spark: SparkSession, data_dir: str, n: int = TOP_HOSTS) -> DataFra
     counts = datasets.host_appearance(records, datasets.distinct_marked_hosts(records))
     ranked = top_k(counts, [], [F.col("appearance").desc(), F.col("host").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "host", "appearance")
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs return.
+
+def _text(i: int) -> str:
+    return f"nullif(p[{i + 1}], '')"
+
+
+def _counter(i: int) -> str:
+    return f"CASE WHEN regexp_full_match(p[{i + 1}], '[+-]?[0-9]+') THEN TRY_CAST(p[{i + 1}] AS BIGINT) END"
+
+
+def _time(i: int) -> str:
+    return f"try_strptime(p[{i + 1}], '%Y/%m/%d %H:%M:%S')"
+
+
+FLOW_CSV_SCAN_SQL = f"""
+SELECT file_name, line_no, {', '.join(
+    (_time(i) if c in ('receive_time', 'start_time') else
+     _counter(i) if c in ('byte_receive', 'byte_send', 'packet_receive', 'packet_send') else
+     _text(i)) + ' AS ' + c
+    for i, c in enumerate(('receive_time', 'type', 'source_ip', 'from_port', 'dest_ip', 'to_port',
+                           'application', 'action', 'session_end', 'byte_receive', 'byte_send',
+                           'ip_protocol', 'packet_receive', 'packet_send', 'start_time')))},
+       1 AS occurance
+FROM (SELECT *, string_split(regexp_replace(line, '[ \\t\\r\\n]+$', ''), ',') AS p FROM flow_logs) s
+WHERE len(p) >= 15"""
+
+FILE_DAYS_SQL = r"""
+SELECT file_name, folder,
+       CASE WHEN folder IN ('normal', 'abnormal') AND regexp_matches(name, '^.*_(\d+_\d+).*')
+              THEN try_strptime('2018-' || replace(regexp_extract(name, '^.*_(\d+_\d+).*', 1), '_', '-'),
+                                '%Y-%m-%d')::DATE
+            WHEN folder = 'v6' AND regexp_matches(name, '^.*_(\d+-\d+).*')
+              THEN try_strptime('2019-' || regexp_extract(name, '^.*_(\d+-\d+).*', 1), '%Y-%m-%d')::DATE
+       END AS day
+FROM (SELECT DISTINCT file_name, split_part(file_name, '/', 1) AS folder,
+             regexp_extract(file_name, '[^/]*$') AS name FROM flow_logs) f"""
+
+DATED_FILE_SCAN_SQL = f"""
+SELECT d.file_name, folder, day, day IS NOT NULL AS dated, n AS line_count
+FROM ({FILE_DAYS_SQL}) d JOIN (SELECT file_name, count(*) AS n FROM flow_logs GROUP BY 1) c
+USING (file_name)"""
+
+NETWORK_MINUTE_TOTALS_SQL = f"""
+SELECT date_trunc('minute', start_time) AS window_start, count(*) AS occurance,
+       CAST(sum(byte_receive) AS BIGINT) AS byte_receive, CAST(sum(byte_send) AS BIGINT) AS byte_send
+FROM ({FLOW_CSV_SCAN_SQL}) r WHERE start_time IS NOT NULL GROUP BY 1"""
+
+FIRST_MINUTES_SQL = f"SELECT * FROM ({NETWORK_MINUTE_TOTALS_SQL}) t ORDER BY window_start LIMIT 20"
+
+CREDITED_COHORT_RECORDS_SQL = f"""
+SELECT r.file_name, r.line_no, e.host, ro.cohort, d.day, r.start_time,
+       r.byte_receive, r.byte_send
+FROM ({FLOW_CSV_SCAN_SQL}) r
+JOIN ({FILE_DAYS_SQL}) d USING (file_name)
+CROSS JOIN LATERAL (SELECT unnest(list_distinct([r.source_ip, r.dest_ip])) AS host) e
+JOIN host_roster ro ON ro.host = e.host AND ro.cohort = d.folder
+WHERE d.folder IN ('normal', 'abnormal') AND d.day IS NOT NULL
+  AND r.start_time IS NOT NULL AND CAST(r.start_time AS DATE) = d.day"""
+
+COHORT_HOST_MINUTE_TOTALS_SQL = f"""
+SELECT host, cohort, day, date_trunc('minute', start_time) AS window_start, count(*) AS appearance,
+       CAST(coalesce(sum(byte_receive), 0) AS BIGINT) AS byte_receive,
+       CAST(coalesce(sum(byte_send), 0) AS BIGINT) AS byte_send
+FROM ({CREDITED_COHORT_RECORDS_SQL}) c GROUP BY ALL"""
+
+ATTRIBUTE_HOST_LIST_SQL = f"""
+SELECT file_name, line_no,
+       CASE WHEN source_ip IN (SELECT host FROM host_roster) THEN source_ip ELSE dest_ip END AS host
+FROM ({FLOW_CSV_SCAN_SQL}) r WHERE split_part(file_name, '/', 1) IN ('normal', 'abnormal')"""
+
+COHORT_GRID_SQL = f"""
+SELECT ro.host, ro.cohort, d.day FROM host_roster ro,
+  (SELECT DISTINCT day FROM ({FILE_DAYS_SQL}) f
+   WHERE folder IN ('normal', 'abnormal') AND day IS NOT NULL) d"""
+
+USER_DAILY_ACTIVITY_SUMMARY_SQL = f"""
+SELECT g.host, g.cohort, g.day, coalesce(records, 0) AS records,
+       coalesce(active_minutes, 0) AS active_minutes, coalesce(byte_receive, 0) AS byte_receive,
+       coalesce(byte_send, 0) AS byte_send, first_seen, last_seen
+FROM ({COHORT_GRID_SQL}) g LEFT JOIN (
+  SELECT host, day, count(*) AS records,
+         count(DISTINCT date_trunc('minute', start_time)) AS active_minutes,
+         CAST(sum(byte_receive) AS BIGINT) AS byte_receive, CAST(sum(byte_send) AS BIGINT) AS byte_send,
+         min(start_time) AS first_seen, max(start_time) AS last_seen
+  FROM ({CREDITED_COHORT_RECORDS_SQL}) c GROUP BY ALL) a USING (host, day)"""
+
+ROSTER_DAY_GRID_SQL = f"""
+SELECT g.host, g.cohort, g.day, coalesce(n, 0) AS active_minutes, coalesce(n, 0) = 0 AS silent
+FROM ({COHORT_GRID_SQL}) g LEFT JOIN (
+  SELECT host, day, count(*) AS n FROM ({COHORT_HOST_MINUTE_TOTALS_SQL}) m GROUP BY ALL) a
+USING (host, day)"""
+
+DISCOVERY_ENDPOINTS_SQL = f"""
+SELECT r.file_name, r.line_no, r.source_ip, r.dest_ip
+FROM ({FLOW_CSV_SCAN_SQL}) r JOIN ({FILE_DAYS_SQL}) d USING (file_name)
+WHERE d.folder = 'v6' AND d.day IS NOT NULL"""
+
+DISTINCT_INTERNAL_HOSTS_SQL = f"""
+SELECT DISTINCT h AS host FROM (SELECT unnest([source_ip, dest_ip]) AS h
+                                FROM ({DISCOVERY_ENDPOINTS_SQL}) r) e
+WHERE h LIKE '%lan_ip%'"""
+
+DISTINCT_EXTERNAL_PEERS_SQL = f"""
+SELECT DISTINCT h AS peer FROM (SELECT unnest([source_ip, dest_ip]) AS h
+                                FROM ({DISCOVERY_ENDPOINTS_SQL}) r) e
+WHERE h IS NOT NULL AND h <> '' AND h NOT LIKE '%lan_ip%'"""
+
+TOP_HOSTS_SQL = f"""
+SELECT CAST(rank AS INT) AS rank, host, appearance FROM (
+  SELECT host, appearance, row_number() OVER (ORDER BY appearance DESC, host) AS rank FROM (
+    SELECT h.host, count(*) AS appearance
+    FROM ({DISCOVERY_ENDPOINTS_SQL}) r
+    JOIN ({DISTINCT_INTERNAL_HOSTS_SQL}) h ON h.host = r.source_ip OR h.host = r.dest_ip
+    GROUP BY h.host) a) t
+WHERE rank <= 1000"""
