@@ -10,6 +10,11 @@ from logvec.session import run_folder, use_utc
 from logvec.sources import read_table
 
 
+# Session CSV files: a header row, text kept exactly (no trimming), plain times.
+CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, "ldap_logs")
@@ -34,12 +39,10 @@ def ldap_sessions(spark: SparkSession, data_dir: str, out: str | None = None) ->
     path = out or run_folder(spark, "ldap_sessions")
     closed = session_table(spark, data_dir)
     (closed.withColumn("finish_date", F.to_date("finished_time"))
-     .write.mode("append").partitionBy("finish_date").option("header", True)
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+     .write.mode("append").partitionBy("finish_date").options(**CSV_OPTIONS).csv(path))
     schema = ("connection_id STRING, source_ip STRING, source_port STRING, "
               "started_time TIMESTAMP, finished_time TIMESTAMP, cn STRING, ou STRING")
-    return (spark.read.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-            .schema(schema + ", finish_date DATE").csv(path)
+    return (spark.read.options(**CSV_OPTIONS).schema(schema + ", finish_date DATE").csv(path)
             .select("connection_id", "source_ip", "source_port", "started_time",
                     "finished_time", "cn", "ou"))
 
@@ -62,3 +65,103 @@ def concurrent_sessions_per_minute(spark: SparkSession, data_dir: str) -> DataFr
 def ou_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ou and finish day: sessions and distinct identities."""
     return reports.ou_daily_summary(session_table(spark, data_dir))
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs return.
+
+ROTATED_LOG_SCAN_SQL = r"""
+SELECT row_number() OVER (ORDER BY regexp_extract(file_name, '^(.*)/[^/]*$', 1),
+                                   TRY_CAST(regexp_extract(file_name, '[^.]*$') AS BIGINT) DESC NULLS LAST,
+                                   line_no) AS seq, file_name, line_no, line
+FROM ldap_logs"""
+
+_OPEN = r"^(.*)\sproxy1.*\sconn=(\d+)\s.*\sfrom\sIP=(.*):(\d+)\s\(.*"
+_BIND = r'^.*\sconn=(\d+)\s.*dn="cn=([^,]*).*,ou=([^\d]+),o=.*".*'
+_CLOSE = r"^(.*)\sproxy1.*\sconn=(\d+)\s.*\sclosed.*"
+
+
+def _time_sql(group: str) -> str:
+    clean = f"regexp_replace(trim({group}), '\\s+', ' ', 'g')"
+    year = f"CASE WHEN lower(split_part({clean}, ' ', 1)) = 'jan' THEN '2020' ELSE '2019' END"
+    return f"try_strptime({year} || ' ' || {clean}, '%Y %b %d %H:%M:%S')"
+
+
+LDAP_EVENTS_SQL = f"""
+SELECT * FROM (
+  SELECT file_name, line_no, 'open' AS kind, regexp_extract(line, '{_OPEN}', 2) AS connection_id,
+         {_time_sql(f"regexp_extract(line, '{_OPEN}', 1)")} AS event_time,
+         regexp_extract(line, '{_OPEN}', 3) AS source_ip, regexp_extract(line, '{_OPEN}', 4) AS source_port,
+         NULL AS cn, NULL AS ou
+  FROM ldap_logs WHERE regexp_matches(line, '{_OPEN}')
+  UNION ALL
+  SELECT file_name, line_no, 'bind', regexp_extract(line, '{_BIND}', 1), NULL, NULL, NULL,
+         regexp_extract(line, '{_BIND}', 2), regexp_extract(line, '{_BIND}', 3)
+  FROM ldap_logs WHERE regexp_matches(line, '{_BIND}')
+  UNION ALL
+  SELECT file_name, line_no, 'close', regexp_extract(line, '{_CLOSE}', 2),
+         {_time_sql(f"regexp_extract(line, '{_CLOSE}', 1)")}, NULL, NULL, NULL, NULL
+  FROM ldap_logs WHERE regexp_matches(line, '{_CLOSE}')) e
+WHERE kind = 'bind' OR event_time IS NOT NULL"""
+
+PARSE_LDAP_EVENTS_SQL = LDAP_EVENTS_SQL
+
+# Sessions stated by ranges: a close ends the session whose open is the first
+# open after the previous close of the id; the identity is the last bind
+# between that open and the close.
+_ORDERED_EVENTS_SQL = f"""
+SELECT e.*, s.seq * 3 + CASE kind WHEN 'open' THEN 0 WHEN 'bind' THEN 1 ELSE 2 END AS pos
+FROM ({LDAP_EVENTS_SQL}) e JOIN ({ROTATED_LOG_SCAN_SQL}) s USING (file_name, line_no)"""
+
+_SEGMENTS_SQL = f"""
+WITH ev AS ({_ORDERED_EVENTS_SQL}),
+closes AS (
+  SELECT connection_id, pos AS close_pos, event_time AS finished_time,
+         coalesce(lag(pos) OVER (PARTITION BY connection_id ORDER BY pos), -1) AS prev_close
+  FROM ev WHERE kind = 'close'),
+ends AS (
+  SELECT connection_id, close_pos, finished_time, prev_close FROM closes
+  UNION ALL
+  SELECT connection_id, NULL, NULL, max(pos) FROM ev WHERE kind = 'close' GROUP BY 1
+  UNION ALL
+  SELECT connection_id, NULL, NULL, -1 FROM ev GROUP BY 1
+  HAVING count(*) FILTER (WHERE kind = 'close') = 0),
+opened AS (
+  SELECT n.*, (SELECT min(o.pos) FROM ev o WHERE o.connection_id = n.connection_id
+               AND o.kind = 'open' AND o.pos > n.prev_close
+               AND (n.close_pos IS NULL OR o.pos < n.close_pos)) AS open_pos
+  FROM ends n)
+SELECT o.connection_id, op.source_ip, op.source_port, op.event_time AS started_time,
+       o.finished_time, o.close_pos,
+       (SELECT arg_max(b.cn, b.pos) FROM ev b WHERE b.connection_id = o.connection_id
+        AND b.kind = 'bind' AND b.pos > o.open_pos
+        AND (o.close_pos IS NULL OR b.pos < o.close_pos)) AS cn,
+       (SELECT arg_max(b.ou, b.pos) FROM ev b WHERE b.connection_id = o.connection_id
+        AND b.kind = 'bind' AND b.pos > o.open_pos
+        AND (o.close_pos IS NULL OR b.pos < o.close_pos)) AS ou
+FROM opened o JOIN ev op ON op.connection_id = o.connection_id AND op.pos = o.open_pos"""
+
+LDAP_SESSIONS_SQL = f"""
+SELECT connection_id, source_ip, source_port, started_time, finished_time, cn, ou
+FROM ({_SEGMENTS_SQL}) s WHERE close_pos IS NOT NULL"""
+
+UNCLOSED_CONNECTIONS_SQL = f"""
+SELECT connection_id, source_ip, source_port, started_time, cn, ou
+FROM ({_SEGMENTS_SQL}) s WHERE close_pos IS NULL"""
+
+DIRECTORY_USER_DAILY_USAGE_SQL = f"""
+SELECT cn, CAST(started_time AS DATE) AS day, count(*) AS sessions,
+       CAST(sum(epoch(finished_time) - epoch(started_time)) AS BIGINT) AS connected_seconds,
+       count(DISTINCT source_ip) AS clients
+FROM ({LDAP_SESSIONS_SQL}) s WHERE cn IS NOT NULL GROUP BY ALL"""
+
+OU_DAILY_SUMMARY_SQL = f"""
+SELECT ou, CAST(finished_time AS DATE) AS day, count(*) AS sessions, count(DISTINCT cn) AS identities
+FROM ({LDAP_SESSIONS_SQL}) s GROUP BY ALL"""
+
+CONCURRENT_SESSIONS_PER_MINUTE_SQL = f"""
+SELECT m AS minute_start, count(*) AS active_sessions
+FROM ({LDAP_SESSIONS_SQL}) s,
+     generate_series(date_trunc('minute', started_time), date_trunc('minute', finished_time),
+                     INTERVAL 1 MINUTE) g(m)
+WHERE finished_time >= date_trunc('minute', started_time)
+GROUP BY m"""

@@ -261,3 +261,90 @@ def live_fanout(spark: SparkSession, data_dir: str, folder: str | None = None,
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs return.
+
+def _replay_sql(events_sql: str, ts: str, sums: tuple[str, ...]) -> str:
+    """Events with ``counted``: one micro-batch per arrival minute, 10 minutes' lateness."""
+    return f"""
+WITH e AS (SELECT *, date_trunc('minute', arrival_ts AT TIME ZONE 'UTC') AS batch
+           FROM ({events_sql}) x),
+b AS (SELECT batch, max({ts}) AS mx FROM e WHERE {ts} IS NOT NULL GROUP BY 1),
+w AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 10 MINUTE AS wm FROM b)
+SELECT e.*, {ts} IS NOT NULL AND (w.wm IS NULL
+       OR date_trunc('minute', {ts}) + INTERVAL 1 MINUTE > w.wm) AS counted
+FROM e LEFT JOIN w USING (batch)"""
+
+
+def _rollup_sql(events_sql: str, ts: str, sums: tuple[str, ...]) -> str:
+    sum_cols = "".join(f", CAST(sum({c}) AS BIGINT) AS {c}" for c in sums)
+    return f"""
+SELECT host, date_trunc('minute', {ts}) AS window_start,
+       CAST(epoch(date_trunc('minute', {ts})) AS BIGINT) AS window_unix_ts,
+       count(*) AS appearance{sum_cols}
+FROM ({_replay_sql(events_sql, ts, sums)}) r WHERE counted GROUP BY ALL"""
+
+
+def _events_with_arrival(kind: str) -> str:
+    from logvec.plans import firewall as fw
+
+    parsed = fw.PARSED_TRAFFIC_SQL if kind == "traffic" else fw.PARSED_THREAT_SQL
+    events = fw.TRAFFIC_EVENTS_SQL if kind == "traffic" else fw.THREAT_EVENTS_SQL
+    return events.replace("SELECT * EXCLUDE (arrival_ts),", "SELECT *,").replace(
+        f"FROM ({parsed}) p", f"FROM ({parsed}) p")
+
+
+TRAFFIC_MINUTE_ROLLUP_STREAM_SQL = _rollup_sql(
+    _events_with_arrival("traffic"), "start_time_timestamp", ("bytes_received", "bytes_sent"))
+THREAT_MINUTE_ROLLUP_STREAM_SQL = _rollup_sql(
+    _events_with_arrival("threat"), "receive_time_timestamp", ())
+
+LATE_ROWS_REPORT_SQL = f"""
+SELECT 'TRAFFIC' AS log_type, count(*) FILTER (WHERE NOT counted) AS late_rows,
+       count(*) FILTER (WHERE counted) AS counted_rows
+FROM ({_replay_sql(_events_with_arrival('traffic'), 'start_time_timestamp', ())}) t
+WHERE start_time_timestamp IS NOT NULL
+UNION ALL
+SELECT 'THREAT', count(*) FILTER (WHERE NOT counted), count(*) FILTER (WHERE counted)
+FROM ({_replay_sql(_events_with_arrival('threat'), 'receive_time_timestamp', ())}) t
+WHERE receive_time_timestamp IS NOT NULL"""
+
+SLIDING_HOST_COUNTS_SQL = f"""
+SELECT host, make_timestamp(s * 1000000) AS window_start, s AS window_unix_ts, count(*) AS event_count
+FROM (SELECT host, unnest([start_time_unix_ts // 300 * 300, start_time_unix_ts // 300 * 300 - 300]) AS s
+      FROM ({_events_with_arrival('traffic')}) e WHERE start_time_timestamp IS NOT NULL) w
+GROUP BY ALL"""
+
+RECENT_HOST_COUNTS_SQL = f"""
+SELECT host, make_timestamp(s * 1000000) AS window_start, count(*) AS event_count
+FROM (SELECT host, unnest(generate_series(CAST(floor(epoch(arrival_ts)) AS BIGINT) - 9,
+                                          CAST(floor(epoch(arrival_ts)) AS BIGINT))) AS s
+      FROM ({_events_with_arrival('traffic')}) e) w
+GROUP BY ALL"""
+
+RUNNING_HOST_COUNTS_SQL = f"""
+SELECT host, count(*) AS event_count FROM ({_events_with_arrival('traffic')}) e GROUP BY host"""
+
+RAW_LINE_LANDING_SQL = "SELECT line_id, arrival_ts, value FROM fw_syslog"
+
+
+def _flow_stream_sql() -> str:
+    from logvec.plans.flows import FLOW_CSV_SCAN_SQL
+
+    return (f"SELECT file_name, line_no, receive_time, source_ip, dest_ip, byte_receive, byte_send, "
+            f"start_time FROM ({FLOW_CSV_SCAN_SQL}) r")
+
+
+FLOW_LINE_STREAM_SQL = _flow_stream_sql()
+
+
+def _rollup_landing_sql() -> str:
+    from logvec.plans.landed import VALID_MESSAGES_SQL
+
+    return (f"SELECT * EXCLUDE (publish_ts) FROM ({VALID_MESSAGES_SQL}) m WHERE topic IN "
+            "('traffic_windowed_appearance', 'threat_windowed_appearance', 'threat_log')")
+
+
+ROLLUP_LANDING_SQL = _rollup_landing_sql()

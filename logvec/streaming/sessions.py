@@ -44,7 +44,10 @@ def advance_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     ignored. The live session, if any, is kept as state for later batches.
     """
     live = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
-    events = pd.concat(list(batches), ignore_index=True)
+    chunks = [b for b in batches if len(b)]
+    if not chunks:
+        return
+    events = pd.concat(chunks, ignore_index=True)
     events = events.sort_values(["_collector", "_rotation", "_line_no", "_kind_no"],
                                 kind="stable", na_position="last")
     closed = []
