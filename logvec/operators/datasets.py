@@ -146,7 +146,7 @@ def quality_audit(samples: DataFrame, roster_size: Column | int,
     size_col = roster_size if isinstance(roster_size, Column) else F.lit(roster_size)
     v, c = F.col("vector"), F.col("condition")
     bad_nan = F.exists(v, lambda x: x.isNull() | F.isnan(x))
-    out_of_range = F.exists(v, lambda x: (x < 0) | (x > 1))
+    out_of_range = F.exists(v, lambda x: ~F.isnan(x) & ((x < 0) | (x > 1)))
     ones = F.aggregate(c, F.lit(0), lambda acc, x: acc + F.when(x == 1, 1).otherwise(0))
     others = F.exists(c, lambda x: x.isNull() | ((x != 0) & (x != 1)))
     bad_hot = (F.size(c) != size_col) | (ones != 1) | others
