@@ -11,23 +11,29 @@ _QUOTED_FIELD = ',("[^"]*"|[^,]*)'
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 
-def split_record(value: Column) -> Column:
-    """Split a record on commas, keeping double-quoted fields whole.
+def _unquote(field: Column) -> Column:
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(quoted, F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)).otherwise(field)
 
-    Lines without a quote take the cheap ``split``; only quoted lines pay for
-    the regular expression. Quotes are still on the fields; see
-    :func:`delimited_field`.
+
+def split_record(value: Column, fields_needed: int = -1) -> Column:
+    """Split a record on commas; a double-quoted field may hold commas and loses its quotes.
+
+    Lines without a quote take the cheap ``split``, stopping after
+    ``fields_needed`` fields when given (the last element then holds the rest
+    of the line, so ask for one more than the highest position read); only
+    quoted lines pay for the regular expression and the unquoting.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(_QUOTED_FIELD), F.lit(1))
-    return F.when(value.contains('"'), quoted).otherwise(F.split(value, ","))
+    quoted = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(_QUOTED_FIELD), F.lit(1)),
+        _unquote)
+    limit = fields_needed + 1 if fields_needed > 0 else -1
+    return F.when(value.contains('"'), quoted).otherwise(F.split(value, ",", limit))
 
 
 def delimited_field(fields: Column, position: int) -> Column:
-    """Field ``position`` (0-based) of a split record, unquoted; null if empty or missing."""
-    raw = F.get(fields, position)
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    unquoted = F.when(quoted, F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1)).otherwise(raw)
-    return F.nullif(unquoted, F.lit(""))
+    """Field ``position`` (0-based) of a split record; null if empty or missing."""
+    return F.nullif(F.get(fields, position), F.lit(""))
 
 
 def bigint_or_null(text: Column) -> Column:

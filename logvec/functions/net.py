@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED_QUAD = r"^(0|[1-9][0-9]{0,2})(\.(0|[1-9][0-9]{0,2})){3}\z"
+# A decimal octet 0-255 without leading zeros.
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+
 
+@lru_cache(maxsize=64)
+def cidr_pattern(cidr: str) -> str:
+    """A regular expression matching exactly the dotted IPv4 texts inside ``cidr``.
 
-def _network(cidr: str) -> tuple[int, int]:
+    Octets fully inside the prefix are literals, octets outside it are any
+    octet, and a partly fixed octet lists its allowed values.
+    """
     base, _, bits = cidr.partition("/")
     octets = [int(o) for o in base.split(".")]
     if len(octets) != 4 or not all(0 <= o <= 255 for o in octets):
         raise ValueError(f"not an IPv4 network: {cidr!r}")
     prefix = int(bits) if bits else 32
-    value = (octets[0] << 24) | (octets[1] << 16) | (octets[2] << 8) | octets[3]
-    return value >> (32 - prefix), 32 - prefix
+    parts = []
+    for k, value in enumerate(octets):
+        fixed = min(max(prefix - 8 * k, 0), 8)
+        if fixed == 8:
+            parts.append(str(value))
+        elif fixed == 0:
+            parts.append(_OCTET)
+        else:
+            low = value & (0xFF << (8 - fixed)) & 0xFF
+            allowed = range(low, low + (1 << (8 - fixed)))
+            parts.append("(?:" + "|".join(str(v) for v in allowed) + ")")
+    return "^" + r"\.".join(parts) + r"\z"
 
 
 def ipv4_in_network(address: Column, cidr: str) -> Column:
     """True when ``address`` is dotted IPv4 text inside ``cidr``; false otherwise.
 
     The address must be four decimal octets of 0 to 255 without leading zeros;
-    anything else (names, IPv6, padding) is outside every network.
+    anything else (names, IPv6, padding, a trailing newline) is outside.
     """
-    network, host_bits = _network(cidr)
-    parts = F.split(address, r"\.")
-    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
-    in_range = F.greatest(*octets) <= 255
-    value = (octets[0] * (1 << 24) + octets[1] * (1 << 16) + octets[2] * (1 << 8) + octets[3])
-    inside = F.shiftright(value, host_bits) == F.lit(network)
-    return F.coalesce(address.rlike(_DOTTED_QUAD) & in_range & inside, F.lit(False))
+    return F.coalesce(address.rlike(cidr_pattern(cidr)), F.lit(False))

@@ -18,7 +18,7 @@ LOG_TYPES = (TRAFFIC.name, THREAT.name)
 
 
 def _type_field(value: Column) -> Column:
-    return delimited_field(split_record(value), 3)
+    return delimited_field(split_record(value, 4), 3)
 
 
 def route_log_type(lines: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def parse_events(lines: DataFrame, spec: LogSpec = TRAFFIC,
     ``<time>_unix_ts`` and ``<time>_timestamp`` (UTC; null if not a valid
     ``yyyy/MM/dd HH:mm:ss``). Every copy of a redelivered line is an event.
     """
-    record = split_record(F.col("value"))
+    record = split_record(F.col("value"), max(p for p, _ in spec.fields) + 1)
     fields = []
     for position, name in spec.fields:
         text = delimited_field(F.col("_record"), position)
@@ -99,7 +99,8 @@ def _line_checks(lines: DataFrame) -> DataFrame:
     bad_counter = F.lit(False)
     for text in counters:
         bad_counter = bad_counter | (text.isNotNull() & bigint_or_null(text).isNull())
-    return (lines.select("*", split_record(F.col("value")).alias("_record"))
+    needed = max(p for p, _ in TRAFFIC.fields + THREAT.fields) + 1
+    return (lines.select("*", split_record(F.col("value"), needed).alias("_record"))
             .select("*",
                     log_type.alias("log_type"),
                     F.when(log_type == TRAFFIC.name, traffic_time.isNull())
