@@ -145,3 +145,38 @@ def discovered_daily_dataset(spark: SparkSession, data_dir: str,
     out = build_discovered_dataset(spark, data_dir, out or run_folder(spark, "discovered_dataset"))
     return spark.read.parquet(f"{out}/samples").select(
         "split", "feature", "day", "host", "host_index", "vector")
+
+
+def _active_test_samples(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
+    from logvec.plans import flows as flow_jobs_
+
+    active = (flow_jobs_.user_daily_activity_summary(spark, data_dir)
+              .where(F.col("records") > 0).select("host", "day"))
+    return features.where(F.col("split") == "test").join(active, ["host", "day"], "inner")
+
+
+def host_identity_classifier(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Learn on train days which roster host produced a day; predict active test days.
+
+    The fitted model is saved beside the roster index it was trained on.
+    """
+    from logvec.operators import classify
+
+    out = out or build_cohort_dataset(spark, data_dir, run_folder(spark, "cohort_dataset"))
+    features = classify.sample_features(load_samples(spark, out)).persist()
+    model = classify.fit_identity(features.where(F.col("split") == "train"))
+    model.write().overwrite().save(f"{out}/identity_model")
+    roster = spark.read.parquet(f"{out}/roster")
+    roster.write.mode("overwrite").parquet(f"{out}/identity_model_roster")
+    return classify.predict_identity(model, _active_test_samples(spark, data_dir, features), roster)
+
+
+def abnormal_host_classifier(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Learn on train days to tell abnormal from normal hosts; score active test days."""
+    from logvec.operators import classify
+
+    out = out or build_cohort_dataset(spark, data_dir, run_folder(spark, "cohort_dataset"))
+    features = classify.sample_features(load_samples(spark, out)).persist()
+    model = classify.fit_abnormal(features.where(F.col("split") == "train"))
+    model.write().overwrite().save(f"{out}/abnormal_model")
+    return classify.score_abnormal(model, _active_test_samples(spark, data_dir, features))

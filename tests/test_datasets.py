@@ -77,3 +77,18 @@ def test_cohort_dataset_is_complete(spark, sf001):
     assert index["user1"] == 0 and index["nuser1"] == abnormal
     splits = {r.day: r.split for r in samples.select("day", "split").distinct().collect()}
     assert {d for d, s in splits.items() if s == "test"} == {date(2018, 11, 28), date(2018, 11, 29)}
+
+
+def test_classifiers_score_only_active_test_days(spark, sf001):
+    from logvec.plans import flows as flow_jobs
+
+    active = {(r.host, r.day) for r in flow_jobs.user_daily_activity_summary(spark, sf001)
+              .where("records > 0 AND day IN (DATE'2018-11-28', DATE'2018-11-29')").collect()}
+    roster = {r.host for r in spark.read.parquet(f"{sf001}/host_roster.parquet").collect()}
+    ident = dataset_jobs.host_identity_classifier(spark, sf001).collect()
+    assert {(r.host, r.day) for r in ident} == active and len(ident) == len(active)
+    assert all(r.predicted_host in roster for r in ident)
+    scored = dataset_jobs.abnormal_host_classifier(spark, sf001).collect()
+    assert {(r.host, r.day) for r in scored} == active
+    assert all(0.0 <= r.abnormal_score <= 1.0 and r.predicted_abnormal == (r.abnormal_score >= 0.5)
+               for r in scored)
