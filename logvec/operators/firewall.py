@@ -71,6 +71,31 @@ def parse_events(lines: DataFrame, spec: LogSpec = TRAFFIC,
             .withColumn(spec.ts_col, ts))
 
 
+def parse_mixed_events(lines: DataFrame, internal: str = DEFAULT_INTERNAL_NETWORK) -> DataFrame:
+    """Traffic and threat events from one pass over the lines.
+
+    Columns: ``type``, ``host``, ``event_ts`` (start time for traffic, receive
+    time for threats), and the traffic byte counters (null for threats).
+    Reports that need both types use this instead of two scans and a join.
+    """
+    needed = max(p for p, _ in TRAFFIC.fields + THREAT.fields) + 1
+    rec = F.col("_record")
+    log_type = delimited_field(rec, 3)
+    is_traffic = log_type == TRAFFIC.name
+    event_time = F.when(is_traffic, delimited_field(rec, 35)).otherwise(delimited_field(rec, 1))
+    bytes_sent = F.when(is_traffic, bigint_or_null(delimited_field(rec, 32)))
+    bytes_received = F.when(is_traffic, bigint_or_null(delimited_field(rec, 33)))
+    mentions = F.col("value").contains(TRAFFIC.name) | F.col("value").contains(THREAT.name)
+    return (lines.where(mentions)
+            .select(split_record(F.col("value"), needed).alias("_record"))
+            .select(log_type.alias("type"),
+                    attribute_host(delimited_field(rec, 7), delimited_field(rec, 8), internal)
+                    .alias("host"),
+                    parse_time(event_time, RECORD_TIME_FORMAT).alias("event_ts"),
+                    bytes_sent.alias("bytes_sent"), bytes_received.alias("bytes_received"))
+            .where(F.col("type").isin(*LOG_TYPES)))
+
+
 def parse_traffic(lines: DataFrame, internal: str = DEFAULT_INTERNAL_NETWORK,
                   carry: tuple[str, ...] = ("line_id",)) -> DataFrame:
     return parse_events(lines, TRAFFIC, internal, carry)

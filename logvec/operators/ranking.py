@@ -17,7 +17,10 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "index",
     count of all earlier ranges plus its place in its own range. Only one row
     per range passes through the small offsets table.
     """
+    from logvec.session import ensure_context_checkpoint_dir
+
     spark = df.sparkSession
+    ensure_context_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order)
               .withColumn("_range", F.spark_partition_id())

@@ -9,28 +9,21 @@ from logvec.operators.ranking import top_k
 from logvec.operators.vectors import severity_vector
 
 
-def host_daily_profile(traffic: DataFrame, threat: DataFrame) -> DataFrame:
+def host_daily_profile(events: DataFrame) -> DataFrame:
     """Per host and UTC day: traffic events and bytes both ways, threat events.
 
-    Both sides are aggregated first and then outer-joined on (host, day), so
-    the join sees one row per host and day, not one per event.
+    ``events`` holds both log types (``type``, ``host``, ``event_ts`` and the
+    byte counters), so one aggregation with conditional counts replaces two
+    aggregations and an outer join.
     """
-    t = (traffic.where(F.col("start_time_timestamp").isNotNull())
-         .groupBy("host", F.to_date("start_time_timestamp").alias("day"))
-         .agg(F.count(F.lit(1)).alias("traffic_events"),
-              F.sum("bytes_sent").alias("bytes_sent"),
-              F.sum("bytes_received").alias("bytes_received")))
-    h = (threat.where(F.col("receive_time_timestamp").isNotNull())
-         .groupBy("host", F.to_date("receive_time_timestamp").alias("day"))
-         .agg(F.count(F.lit(1)).alias("threat_events")))
-    joined = t.join(h, [t["host"].eqNullSafe(h["host"]), t["day"] == h["day"]], "full")
+    traffic = F.col("type") == "TRAFFIC"
     zero = F.lit(0).cast("bigint")
-    return joined.select(
-        F.coalesce(t["host"], h["host"]).alias("host"), F.coalesce(t["day"], h["day"]).alias("day"),
-        F.coalesce("traffic_events", zero).alias("traffic_events"),
-        F.coalesce("bytes_sent", zero).alias("bytes_sent"),
-        F.coalesce("bytes_received", zero).alias("bytes_received"),
-        F.coalesce("threat_events", zero).alias("threat_events"))
+    return (events.where(F.col("event_ts").isNotNull())
+            .groupBy("host", F.to_date("event_ts").alias("day"))
+            .agg(F.count_if(traffic).alias("traffic_events"),
+                 F.coalesce(F.sum("bytes_sent"), zero).alias("bytes_sent"),
+                 F.coalesce(F.sum("bytes_received"), zero).alias("bytes_received"),
+                 F.count_if(~traffic).alias("threat_events")))
 
 
 def daily_severity_vectors(threat: DataFrame) -> DataFrame:

@@ -88,18 +88,21 @@ def parse_ldap_events(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "
 
 def _segments(events: DataFrame) -> DataFrame:
     """Cut each id's events after every close: a segment ends with its close."""
-    by_id = Window.partitionBy("connection_id").orderBy("seq", "_kind_no") \
+    by_id = Window.partitionBy("connection_id").orderBy("_pos") \
         .rowsBetween(Window.unboundedPreceding, -1)
     closes_before = F.coalesce(F.sum(F.when(F.col("kind") == "close", 1)).over(by_id), F.lit(0))
     return events.withColumn("_segment", closes_before)
 
 
 def _segment_summary(events: DataFrame) -> DataFrame:
-    """Per (id, segment): the first open, the last bind and the close, if any."""
-    kind_no = F.when(F.col("kind") == "open", 0).when(F.col("kind") == "bind", 1).otherwise(2)
-    seg = _segments(events.withColumn("_kind_no", kind_no))
+    """Per (id, segment): the first open, the last bind and the close, if any.
+
+    ``_pos`` orders a connection's events: oldest file first, then line, then
+    open before bind before close on the same line.
+    """
+    seg = _segments(events)
     is_open, is_bind, is_close = [F.col("kind") == k for k in ("open", "bind", "close")]
-    pos = F.struct("seq", "_kind_no")
+    pos = F.col("_pos")
     return (seg.groupBy("connection_id", "_segment")
             .agg(F.min_by(F.struct("source_ip", "source_port", F.col("event_time").alias("t"),
                                    pos.alias("p")), F.when(is_open, pos)).alias("_open"),
@@ -144,8 +147,20 @@ def unclosed_from_events(events: DataFrame) -> DataFrame:
 
 
 def ordered_events(lines: DataFrame) -> DataFrame:
-    """Recognised events of rotated logs with their global line position ``seq``."""
-    return parse_ldap_events(rotated_log_scan(lines), carry=("seq", "file_name", "line_no"))
+    """Recognised events of rotated logs with ``_pos``, their order within a connection.
+
+    Only the relative order of one connection's events matters, so no global
+    line numbering (and no extra shuffle) is needed: the position is
+    (collector, rotation number descending, line, kind).
+    """
+    collector, rotation = rotation_order(F.col("file_name"))
+    events = parse_ldap_events(lines, carry=("file_name", "line_no"))
+    kind_no = F.when(F.col("kind") == "open", 0).when(F.col("kind") == "bind", 1).otherwise(2)
+    rot = F.substring_index("file_name", ".", -1).try_cast("bigint")
+    pos = F.struct(F.regexp_extract("file_name", r"^(.*)/[^/]*$", 1).alias("c"),
+                   F.coalesce(-rot, F.lit(2 ** 63 - 1)).alias("r"),
+                   F.col("line_no").alias("l"), kind_no.alias("k"))
+    return events.withColumn("_pos", pos)
 
 
 def ldap_sessions(lines: DataFrame) -> DataFrame:

@@ -50,8 +50,7 @@ def syslog_lookback_vectors(spark: SparkSession, data_dir: str,
 
 def host_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host and day: traffic events and bytes both ways, threat events."""
-    return reports.host_daily_profile(traffic_events(spark, data_dir),
-                                      threat_events(spark, data_dir))
+    return reports.host_daily_profile(firewall.parse_mixed_events(_lines(spark, data_dir)))
 
 
 def daily_severity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/logvec/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write under the shared checkpoint folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/logvec/checkpoints")
