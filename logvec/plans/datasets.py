@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from logvec.operators import datasets
 from logvec.plans import flows as flow_jobs
 from logvec.session import run_folder, use_utc
-from logvec.specs import FLOW_FEATURES
 
 COHORT_TEST_DAYS = (date(2018, 11, 28), date(2018, 11, 29))
 DISCOVERY_TEST_DAYS = (date(2019, 10, 30), date(2019, 10, 31))

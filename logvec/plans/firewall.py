@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logvec.operators import firewall, reports, rollup, vectors
 from logvec.session import run_folder, use_utc

@@ -5,7 +5,7 @@ Runs on the smallest scale and on the odd tables (nulls, repeats, junk).
 
 import pytest
 
-from logvec.plans import datasets, directory, firewall, flows, landed, streams
+from logvec.plans import directory, firewall, flows, landed, streams
 from tests.compare import assert_same, duck
 
 CASES = {
