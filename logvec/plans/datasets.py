@@ -179,3 +179,91 @@ def abnormal_host_classifier(spark: SparkSession, data_dir: str, out: str | None
     model = classify.fit_abnormal(features.where(F.col("split") == "train"))
     model.write().overwrite().save(f"{out}/abnormal_model")
     return classify.score_abnormal(model, _active_test_samples(spark, data_dir, features))
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs return.
+
+def _daily_vectors_sql(points_sql: str, grid_sql: str, index_sql: str, test_days: tuple,
+                       label_cols: str) -> str:
+    days = ", ".join(f"DATE '{d.isoformat()}'" for d in test_days)
+    return f"""
+WITH pts AS ({points_sql}),
+grid AS (SELECT g.*, s.range AS slot FROM ({grid_sql}) g, range(0, 1440) s),
+filled AS (SELECT grid.*, coalesce(p.appearance, 0)::DOUBLE AS appearance,
+                  coalesce(p.byte_receive, 0)::DOUBLE AS byte_receive,
+                  coalesce(p.byte_send, 0)::DOUBLE AS byte_send
+           FROM grid LEFT JOIN pts p USING (host, day, slot)),
+long AS (UNPIVOT filled ON appearance, byte_receive, byte_send INTO NAME feature VALUE v),
+b AS (SELECT host, day, feature, min(v) AS lo, max(v) AS hi FROM long GROUP BY ALL)
+SELECT CASE WHEN day IN ({days}) THEN 'test' ELSE 'train' END AS split, feature, day, host,
+       CAST(host_index AS INT) AS host_index{label_cols},
+       list(CASE WHEN hi = lo THEN 0.0 ELSE (v - lo) / (hi - lo) END ORDER BY slot) AS vector
+FROM long JOIN b USING (host, day, feature) JOIN ({index_sql}) i USING (host)
+GROUP BY ALL"""
+
+
+def _cohort_dataset_sql() -> str:
+    from logvec.plans.flows import COHORT_GRID_SQL, CREDITED_COHORT_RECORDS_SQL
+
+    points = f"""
+  SELECT host, day, hour(start_time) * 60 + minute(start_time) AS slot, count(*) AS appearance,
+         coalesce(sum(byte_receive), 0) AS byte_receive, coalesce(sum(byte_send), 0) AS byte_send
+  FROM ({CREDITED_COHORT_RECORDS_SQL}) c GROUP BY ALL"""
+    index = """
+  SELECT host, CASE WHEN cohort = 'abnormal' THEN member_no - 1
+                    ELSE (SELECT count(*) FROM host_roster WHERE cohort = 'abnormal') + member_no - 1
+               END AS host_index
+  FROM host_roster"""
+    return _daily_vectors_sql(points, COHORT_GRID_SQL, index, COHORT_TEST_DAYS, ", cohort")
+
+
+def _discovered_dataset_sql() -> str:
+    from logvec.plans.flows import DISTINCT_INTERNAL_HOSTS_SQL, FILE_DAYS_SQL, FLOW_CSV_SCAN_SQL
+
+    points = f"""
+  SELECT e.host, d.day, hour(r.start_time) * 60 + minute(r.start_time) AS slot,
+         count(*) AS appearance, coalesce(sum(r.byte_receive), 0) AS byte_receive,
+         coalesce(sum(r.byte_send), 0) AS byte_send
+  FROM ({FLOW_CSV_SCAN_SQL}) r JOIN ({FILE_DAYS_SQL}) d USING (file_name)
+  CROSS JOIN LATERAL (SELECT unnest(list_distinct([r.source_ip, r.dest_ip])) AS host) e
+  JOIN ({DISTINCT_INTERNAL_HOSTS_SQL}) h ON h.host = e.host
+  WHERE d.folder = 'v6' AND d.day IS NOT NULL AND r.start_time IS NOT NULL
+    AND CAST(r.start_time AS DATE) = d.day
+  GROUP BY ALL"""
+    grid = f"""
+  SELECT h.host, d.day FROM ({DISTINCT_INTERNAL_HOSTS_SQL}) h,
+    (SELECT DISTINCT day FROM ({FILE_DAYS_SQL}) f WHERE folder = 'v6' AND day IS NOT NULL) d"""
+    index = f"""
+  SELECT host, row_number() OVER (ORDER BY host) - 1 AS host_index
+  FROM ({DISTINCT_INTERNAL_HOSTS_SQL}) h"""
+    return _daily_vectors_sql(points, grid, index, DISCOVERY_TEST_DAYS, "")
+
+
+COHORT_DAILY_DATASET_SQL = _cohort_dataset_sql()
+DISCOVERED_DAILY_DATASET_SQL = _discovered_dataset_sql()
+
+DATASET_COVERAGE_AUDIT_SQL = f"""
+WITH s AS ({COHORT_DAILY_DATASET_SQL}),
+e AS (SELECT split, count(DISTINCT day) AS expected FROM s GROUP BY split),
+frame AS (SELECT r.host, sp.split, f.feature FROM host_roster r,
+          (VALUES ('train'), ('test')) sp(split),
+          (VALUES ('appearance'), ('byte_receive'), ('byte_send')) f(feature)),
+a AS (SELECT split, feature, host, count(*) AS actual FROM s GROUP BY ALL)
+SELECT split, feature, host, coalesce(expected, 0) AS expected, coalesce(actual, 0) AS actual,
+       coalesce(expected, 0) = coalesce(actual, 0) AS ok
+FROM frame LEFT JOIN e USING (split) LEFT JOIN a USING (split, feature, host)"""
+
+VECTOR_QUALITY_AUDIT_SQL = f"""
+SELECT split, feature, count(*) AS sample_count,
+       count(*) FILTER (WHERE len(vector) <> 1440) AS bad_length,
+       count(*) FILTER (WHERE list_count(vector) < len(vector)
+                        OR len(list_filter(vector, lambda x: isnan(x))) > 0) AS with_nan,
+       count(*) FILTER (WHERE len(list_filter(vector, lambda x: x < 0 OR x > 1)) > 0) AS out_of_range,
+       0 AS bad_one_hot
+FROM ({COHORT_DAILY_DATASET_SQL}) s GROUP BY ALL"""
+
+DATASET_SPLIT_LOADER_SQL = f"""
+SELECT host, day, vector,
+       list_transform(range(0, (SELECT count(*) FROM host_roster)),
+                      lambda i: CASE WHEN i = host_index THEN 1 ELSE 0 END) AS condition
+FROM ({COHORT_DAILY_DATASET_SQL}) s WHERE split = 'test' AND feature = 'appearance'"""

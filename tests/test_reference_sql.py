@@ -5,7 +5,7 @@ Runs on the smallest scale and on the odd tables (nulls, repeats, junk).
 
 import pytest
 
-from logvec.plans import directory, firewall, flows, landed, streams
+from logvec.plans import datasets, directory, firewall, flows, landed, streams
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -73,6 +73,12 @@ CASES = {
     "raw_line_landing": (streams.raw_line_landing, streams.RAW_LINE_LANDING_SQL),
     "flow_line_stream": (streams.flow_line_stream, streams.FLOW_LINE_STREAM_SQL),
     "rollup_landing": (streams.rollup_landing, streams.ROLLUP_LANDING_SQL),
+    "cohort_daily_dataset": (datasets.cohort_daily_dataset, datasets.COHORT_DAILY_DATASET_SQL),
+    "discovered_daily_dataset": (datasets.discovered_daily_dataset,
+                                 datasets.DISCOVERED_DAILY_DATASET_SQL),
+    "dataset_coverage_audit": (datasets.dataset_coverage_audit, datasets.DATASET_COVERAGE_AUDIT_SQL),
+    "vector_quality_audit": (datasets.vector_quality_audit, datasets.VECTOR_QUALITY_AUDIT_SQL),
+    "dataset_split_loader": (datasets.dataset_split_loader, datasets.DATASET_SPLIT_LOADER_SQL),
 }
 
 
@@ -82,10 +88,29 @@ def test_matches_reference_sql_smallest_scale(spark, sf001, name):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-ODD_CASES = sorted(n for n in CASES if not n.endswith(("_stream", "_feed", "_landing")))
+ODD_CASES = sorted(n for n in CASES
+                   if not n.endswith(("_stream", "_feed", "_landing", "_dataset", "_audit", "_loader")))
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_approximate_peer_fanout_within_bounds(spark, sf01):
+    exact = {(r.host, r.day): (r.peer_count, r.event_count)
+             for r in firewall.host_peer_fanout(spark, sf01).collect()}
+    approx = {(r.host, r.day): (r.peer_count, r.event_count)
+              for r in firewall.approx_host_peer_fanout(spark, sf01).collect()}
+    assert set(exact) == set(approx)
+    for key, (peers, events) in exact.items():
+        est, n = approx[key]
+        assert n == events
+        assert abs(est - peers) <= (2 if peers < 40 else 0.05 * peers)
+
+
+def test_approximate_internal_host_count_within_two_percent(spark, sf01):
+    exact = flows.distinct_internal_hosts(spark, sf01).count()
+    est = flows.approx_internal_host_count(spark, sf01).first().host_count
+    assert abs(est - exact) <= 0.02 * exact
