@@ -16,9 +16,13 @@ DATED_FOLDERS = {
 }
 
 
-def parse_flow_fields(line: Column) -> list[Column]:
-    """The 15 typed flow columns of a line split on every comma (no quoting)."""
-    parts = F.split(trim_trailing_space(line), ",")
+def flow_parts(line: Column) -> Column:
+    """A line split on every comma after trailing white space is removed."""
+    return F.split(trim_trailing_space(line), ",")
+
+
+def parse_flow_fields(parts: Column) -> list[Column]:
+    """The 15 typed flow columns from a split line."""
     cols = []
     for i, name in enumerate(FLOW_COLUMNS):
         text = F.nullif(F.get(parts, i), F.lit(""))
@@ -30,20 +34,18 @@ def parse_flow_fields(line: Column) -> list[Column]:
     return cols
 
 
-def flow_field_count(line: Column) -> Column:
-    return F.size(F.split(trim_trailing_space(line), ","))
-
-
 def flow_csv_scan(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed flow records, one per line with at least 15 comma-separated fields.
 
     Trailing spaces, tabs and carriage returns are dropped first; extra fields
     are ignored; times are ``yyyy/MM/dd HH:mm:ss`` UTC or null; counters are
     bigint or null; empty text is null; ``occurance`` is 1. A header line
-    gives a row of nulls, and repeated lines give separate rows.
+    gives a row of nulls, and repeated lines give separate rows. The line is
+    split once and every field read from that array.
     """
-    return (lines.where(flow_field_count(F.col("line")) >= len(FLOW_COLUMNS))
-            .select(*carry, *parse_flow_fields(F.col("line")), F.lit(1).alias("occurance")))
+    return (lines.select(*carry, flow_parts(F.col("line")).alias("_parts"))
+            .where(F.size("_parts") >= len(FLOW_COLUMNS))
+            .select(*carry, *parse_flow_fields(F.col("_parts")), F.lit(1).alias("occurance")))
 
 
 def file_folder(file_name: Column) -> Column:
@@ -72,14 +74,21 @@ def dated_file_scan(lines: DataFrame) -> DataFrame:
                     "line_count"))
 
 
+FILE_TABLE_BROADCAST_ROWS = 1_000_000
+
+
 def dated_flows(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame:
     """Flow records of the dated files in ``folders``, with ``folder`` and file ``day``.
 
-    The date comes from the file name on each row, so no join to a file table
-    is needed and files of the same folder and day simply merge.
+    File names are dated once per distinct file (a small table, broadcast
+    after its size is checked) rather than once per line, and files of the
+    same folder and day simply merge.
     """
-    folder, day = file_folder(F.col("file_name")), file_day(F.col("file_name"))
-    return (lines.where(folder.isin(*folders))
-            .select("*", folder.alias("folder"), day.alias("day"))
-            .where(F.col("day").isNotNull())
-            .transform(lambda d: flow_csv_scan(d, ("file_name", "line_no", "folder", "day"))))
+    in_folders = lines.where(file_folder(F.col("file_name")).isin(*folders))
+    files = (in_folders.select("file_name").distinct()
+             .select("file_name", file_folder(F.col("file_name")).alias("folder"),
+                     file_day(F.col("file_name")).alias("day"))
+             .where(F.col("day").isNotNull()))
+    if files.count() <= FILE_TABLE_BROADCAST_ROWS:
+        files = F.broadcast(files)
+    return flow_csv_scan(in_folders).join(files, "file_name", "inner")
