@@ -32,13 +32,15 @@ def build_cohort_dataset(spark: SparkSession, data_dir: str, out: str,
     roster = datasets.cohort_roster(flow_jobs.roster(spark, data_dir))
     roster.write.mode("overwrite").parquet(f"{out}/roster")
     roster = spark.read.parquet(f"{out}/roster")
-    points = datasets.minute_points(flow_jobs.cohort_records(spark, data_dir), ["host"])
-    days = flow_jobs.cohort_days(spark, data_dir)
+    files = flow_jobs.cohort_files(spark, data_dir)
+    points = datasets.minute_points(flow_jobs.cohort_records(spark, data_dir, files), ["host"])
+    days = flow_jobs.cohort_days(spark, data_dir, files=files)
     grid = datasets.day_grid(roster.select("host", "host_index", "cohort"), days)
     samples = datasets.daily_vectors(points, grid, test_days)
     samples.select(*SAMPLE_COLUMNS).write.mode("overwrite") \
         .partitionBy("split", "feature").parquet(f"{out}/samples")
     _check_coverage(spark, out, roster, days, test_days)
+    files.unpersist()
     return out
 
 
@@ -122,7 +124,8 @@ def build_discovered_dataset(spark: SparkSession, data_dir: str, out: str,
     from logvec.operators.ranking import dense_index
 
     use_utc(spark)
-    records = flow_jobs.discovery_records(spark, data_dir)
+    files = flow_jobs.cohort_files(spark, data_dir, flow_jobs.DISCOVERY_FOLDERS)
+    records = flow_jobs.discovery_records(spark, data_dir, files)
     hosts = datasets.distinct_marked_hosts(records)
     indexed = dense_index(hosts, [F.col("host").asc()], "host_index")
     indexed.select("host", F.col("host_index").cast("int")).write.mode("overwrite") \
@@ -130,11 +133,12 @@ def build_discovered_dataset(spark: SparkSession, data_dir: str, out: str,
     roster = spark.read.parquet(f"{out}/roster")
     credited = datasets.credit_endpoints(datasets.on_file_day(records), roster, match_cohort=False)
     points = datasets.minute_points(credited, ["host"])
-    days = flow_jobs.cohort_days(spark, data_dir, flow_jobs.DISCOVERY_FOLDERS)
+    days = flow_jobs.cohort_days(spark, data_dir, files=files)
     grid = datasets.day_grid(roster, days)
     samples = datasets.daily_vectors(points, grid, test_days)
     samples.select("split", "feature", "day", "host", "host_index", "vector") \
         .write.mode("overwrite").partitionBy("split", "feature").parquet(f"{out}/samples")
+    files.unpersist()
     return out
 
 

@@ -48,10 +48,15 @@ def first_minutes(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return network_minute_totals(spark, data_dir).orderBy("window_start").limit(n)
 
 
-def cohort_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_files(spark: SparkSession, data_dir: str, folders: tuple = COHORT_FOLDERS) -> DataFrame:
+    """Dated files of the cohort (or other) folders, cached: one row per file."""
+    return flows.dated_files(_lines(spark, data_dir), folders)
+
+
+def cohort_records(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
     """Records of dated cohort files, on their file's day, credited to roster hosts
     of the file's cohort (once per distinct host on either end)."""
-    records = flows.dated_flows(_lines(spark, data_dir), COHORT_FOLDERS)
+    records = flows.dated_flows(_lines(spark, data_dir), COHORT_FOLDERS, files)
     return datasets.credit_endpoints(datasets.on_file_day(records),
                                      roster(spark, data_dir), match_cohort=True)
 
@@ -75,16 +80,16 @@ def attribute_host_list(spark: SparkSession, data_dir: str) -> DataFrame:
                          .otherwise(F.col("dest_ip")).alias("host"))
 
 
-def cohort_days(spark: SparkSession, data_dir: str, folders: tuple = COHORT_FOLDERS) -> list:
+def cohort_days(spark: SparkSession, data_dir: str, folders: tuple = COHORT_FOLDERS,
+                files: DataFrame | None = None) -> list:
     """Dated days of files in ``folders`` (one per calendar day, so few)."""
-    files = flows.dated_file_scan(
-        _lines(spark, data_dir).where(flows.file_folder(F.col("file_name")).isin(*folders)))
-    return [r.day for r in files.where("dated").select("day").distinct().orderBy("day").collect()]
+    return flows.file_days(files if files is not None else cohort_files(spark, data_dir, folders))
 
 
 def user_daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per roster host and dated day: records, active minutes, bytes, first and last seen."""
-    credited = cohort_records(spark, data_dir)
+    files = cohort_files(spark, data_dir)
+    credited = cohort_records(spark, data_dir, files)
     per_day = (credited.groupBy("host", "day")
                .agg(F.count(F.lit(1)).alias("records"),
                     F.countDistinct(F.date_trunc("minute", "start_time")).alias("active_minutes"),
@@ -92,7 +97,7 @@ def user_daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame
                     F.sum("byte_send").alias("byte_send"),
                     F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen")))
     grid = datasets.day_grid(roster(spark, data_dir).select("host", "cohort"),
-                             cohort_days(spark, data_dir))
+                             cohort_days(spark, data_dir, files=files))
     zero = F.lit(0).cast("bigint")
     return (grid.join(per_day, ["host", "day"], "left")
             .select("host", "cohort", "day",
@@ -105,19 +110,21 @@ def user_daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def roster_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster host on every dated cohort day, with its active minutes."""
-    minutes = (cohort_host_minute_totals(spark, data_dir)
-               .groupBy("host", "day").agg(F.count(F.lit(1)).alias("active_minutes")))
+    files = cohort_files(spark, data_dir)
+    points = datasets.minute_points(cohort_records(spark, data_dir, files), ["host", "cohort"])
+    minutes = points.groupBy("host", "day").agg(F.count(F.lit(1)).alias("active_minutes"))
     grid = datasets.day_grid(roster(spark, data_dir).select("host", "cohort"),
-                             cohort_days(spark, data_dir))
+                             cohort_days(spark, data_dir, files=files))
     active = F.coalesce("active_minutes", F.lit(0)).cast("bigint")
     return (grid.join(minutes, ["host", "day"], "left")
             .select("host", "cohort", "day", active.alias("active_minutes"),
                     (active == 0).alias("silent")))
 
 
-def discovery_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def discovery_records(spark: SparkSession, data_dir: str, files: DataFrame | None = None
+                      ) -> DataFrame:
     """Records of the dated discovery (v6) files, whatever their times."""
-    return flows.dated_flows(_lines(spark, data_dir), DISCOVERY_FOLDERS)
+    return flows.dated_flows(_lines(spark, data_dir), DISCOVERY_FOLDERS, files)
 
 
 def distinct_internal_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,18 +77,35 @@ def dated_file_scan(lines: DataFrame) -> DataFrame:
 FILE_TABLE_BROADCAST_ROWS = 1_000_000
 
 
-def dated_flows(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame:
+def dated_files(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame:
+    """The dated files of ``folders``: one small, cached row per file with its day.
+
+    Built in one pass over the file names (partial aggregation keeps only the
+    distinct names per task), then reused for the record join and day lists.
+    """
+    return (lines.where(file_folder(F.col("file_name")).isin(*folders))
+            .select("file_name").distinct()
+            .select("file_name", file_folder(F.col("file_name")).alias("folder"),
+                    file_day(F.col("file_name")).alias("day"))
+            .where(F.col("day").isNotNull())
+            .persist())
+
+
+def file_days(files: DataFrame) -> list:
+    """Distinct days of a dated file table (one per calendar day, so few)."""
+    return [r.day for r in files.select("day").distinct().orderBy("day").collect()]
+
+
+def dated_flows(lines: DataFrame, folders: tuple[str, ...],
+                files: DataFrame | None = None) -> DataFrame:
     """Flow records of the dated files in ``folders``, with ``folder`` and file ``day``.
 
     File names are dated once per distinct file (a small table, broadcast
     after its size is checked) rather than once per line, and files of the
     same folder and day simply merge.
     """
-    in_folders = lines.where(file_folder(F.col("file_name")).isin(*folders))
-    files = (in_folders.select("file_name").distinct()
-             .select("file_name", file_folder(F.col("file_name")).alias("folder"),
-                     file_day(F.col("file_name")).alias("day"))
-             .where(F.col("day").isNotNull()))
+    files = dated_files(lines, folders) if files is None else files
     if files.count() <= FILE_TABLE_BROADCAST_ROWS:
         files = F.broadcast(files)
+    in_folders = lines.where(file_folder(F.col("file_name")).isin(*folders))
     return flow_csv_scan(in_folders).join(files, "file_name", "inner")
