@@ -14,8 +14,11 @@ def build_session(app: str = "logvec", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job relies on.
 
-    Times are UTC throughout, adaptive execution re-plans joins and coalesces
-    small shuffle partitions at run time, and the web UI stays off.
+    Times are UTC throughout, adaptive execution re-plans joins, splits
+    skewed partitions and coalesces small ones at run time, streaming state
+    lives in RocksDB (off the JVM heap, with changelog checkpoints) so large
+    per-host or per-connection state does not pressure executors, and the web
+    UI stays off.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -26,6 +29,9 @@ def build_session(app: str = "logvec", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
