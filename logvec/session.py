@@ -51,14 +51,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep stream checkpoints, landed tables and lineage cuts under it, so
-    it must be a folder every executor can reach (HDFS, object store, NFS).
+    on a cluster it must be a folder every executor can reach (HDFS, object
+    store, NFS) and is required. A local-mode session without one (a laptop or
+    a test run) gets a fresh temporary folder, set on the session.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a shared folder before running logvec jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a shared folder before running logvec jobs")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="logvec-")
+        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
