@@ -87,11 +87,34 @@ def parse_ldap_events(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "
 
 
 def _segments(events: DataFrame) -> DataFrame:
-    """Cut each id's events after every close: a segment ends with its close."""
-    by_id = Window.partitionBy("connection_id").orderBy("_pos") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    closes_before = F.coalesce(F.sum(F.when(F.col("kind") == "close", 1)).over(by_id), F.lit(0))
-    return events.withColumn("_segment", closes_before)
+    """Cut each id's events after every close: ``_segment`` counts earlier closes of the id.
+
+    A running count per id would put all of one id's events in one task. The
+    events are instead range-partitioned on (id, position) and pinned with a
+    checkpoint, so a busy id spans many ranges; each range counts its closes
+    locally, and a small per-(id, range) table of close totals supplies the
+    offset of every range.
+    """
+    from logvec.session import ensure_context_checkpoint_dir
+
+    spark = events.sparkSession
+    ensure_context_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (events.repartitionByRange(n, "connection_id", "_pos")
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    close = (F.col("kind") == "close").cast("long")
+    earlier = (Window.partitionBy("connection_id", "_range").orderBy("_pos")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("_local", F.coalesce(F.sum(close).over(earlier), F.lit(0)))
+    totals = ranged.groupBy("connection_id", "_range").agg(F.sum(close).alias("_closes"))
+    before = (Window.partitionBy("connection_id").orderBy("_range")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("connection_id", "_range",
+                            F.coalesce(F.sum("_closes").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["connection_id", "_range"])
+            .withColumn("_segment", F.col("_offset") + F.col("_local"))
+            .drop("_range", "_local", "_offset"))
 
 
 def _segment_summary(events: DataFrame) -> DataFrame:

@@ -112,3 +112,18 @@ def test_matches_brute_force_state_machine(spark, scale):
     assert got == want
     unclosed = {r.connection_id for r in sessions.unclosed_connections(lines).collect()}
     assert unclosed == set(live)
+
+
+def test_hot_connection_id_spread_over_ranges(spark):
+    lines = []
+    for i in range(600):
+        t = f"Dec 30 {i // 60:02d}:{i % 60:02d}:00"
+        lines += [OPEN.format(t=t, c=42, ip=i % 9), BIND.format(t=t, c=42, cn=f"u{i}", ou="staff"),
+                  CLOSE.format(t=t, c=42)]
+        if i % 50 == 0:
+            lines += [OPEN.format(t=t, c=1000 + i, ip=1), CLOSE.format(t=t, c=1000 + i)]
+    half = len(lines) // 2
+    files = {"c/slapd.log.2": lines[:half], "c/slapd.log.1": lines[half:]}
+    want, _ = brute_force_sessions(lines)
+    got = sorted((tuple(r) for r in sessions.ldap_sessions(log(spark, files)).collect()), key=str)
+    assert got == want and len(got) == 612
