@@ -1,0 +1,20 @@
+"""Broadcast hints that are only given after the size is known."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (rosters, file lists, per-minute watermarks) up to this many
+# rows are broadcast; larger ones are joined by shuffle.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs first (the tables passed here are small dimensions, often
+    cached), so a table that grows past the bound falls back to a shuffle join
+    instead of overwhelming executors.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -10,18 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logvec.functions.sizing import broadcast_if_small
 from logvec.operators.vectors import slot_vectors
 from logvec.specs import FLOW_FEATURES, INTERNAL_MARKER
 
 DAY_SLOTS = 1440
-ROSTER_BROADCAST_ROWS = 1_000_000
-
-
-def sized_for_broadcast(df: DataFrame, max_rows: int = ROSTER_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting: a roster over ``max_rows`` is shuffled."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def cohort_roster(roster: DataFrame) -> DataFrame:
     """Configured roster with its label index: abnormal hosts first, by member number."""
     n_abnormal = roster.where(F.col("cohort") == "abnormal").count()
@@ -43,7 +36,7 @@ def credit_endpoints(records: DataFrame, roster: DataFrame, match_cohort: bool)
     keys = ["host", "cohort"] if match_cohort else ["host"]
     if match_cohort:
         ends = ends.withColumn("cohort", F.col("folder"))
-    return ends.join(sized_for_broadcast(roster.select(*keys).distinct()), keys, "inner")
+    return ends.join(broadcast_if_small(roster.select(*keys).distinct()), keys, "inner")
 
 
 def on_file_day(records: DataFrame) -> DataFrame:

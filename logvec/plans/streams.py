@@ -177,13 +177,26 @@ def rollup_landing(spark: SparkSession, data_dir: str, folder: str | None = None
     return tables[0].unionByName(tables[1]).unionByName(tables[2])
 
 
-def flow_line_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Stream flow lines, type their fields and write them as self-describing Parquet."""
+def start_flow_transcode(lines: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"):
+    """Type streamed flow lines and write them in a schema-carrying format.
+
+    ``fmt`` is ``parquet`` (default), ``json``, or ``avro`` when the Avro
+    module is on the classpath; readers then need no header file.
+    """
+    return sinks.start(flows.flow_csv_scan(lines), checkpoint, path=path, fmt=fmt)
+
+
+def flow_line_stream(spark: SparkSession, data_dir: str, folder: str | None = None,
+                     fmt: str = "parquet") -> DataFrame:
+    """Stream flow lines, type their fields and write them as self-describing records."""
     use_utc(spark)
     folder = folder or run_folder(spark, "flow_records")
-    records = flows.flow_csv_scan(stream_table(spark, data_dir, "flow_logs"))
-    _run(sinks.start(records, f"{folder}/checkpoint", path=f"{folder}/records"))
-    return spark.read.parquet(f"{folder}/records").select(
+    _run(start_flow_transcode(stream_table(spark, data_dir, "flow_logs"), f"{folder}/records",
+                              f"{folder}/checkpoint", fmt))
+    reader = spark.read.format(fmt)
+    if fmt == "json":
+        reader = reader.schema(flows.flow_csv_scan(read_table(spark, data_dir, "flow_logs")).schema)
+    return reader.load(f"{folder}/records").select(
         "file_name", "line_no", "receive_time", "source_ip", "dest_ip", "byte_receive",
         "byte_send", "start_time")
 
@@ -290,10 +303,8 @@ FROM ({_replay_sql(events_sql, ts, sums)}) r WHERE counted GROUP BY ALL"""
 def _events_with_arrival(kind: str) -> str:
     from logvec.plans import firewall as fw
 
-    parsed = fw.PARSED_TRAFFIC_SQL if kind == "traffic" else fw.PARSED_THREAT_SQL
     events = fw.TRAFFIC_EVENTS_SQL if kind == "traffic" else fw.THREAT_EVENTS_SQL
-    return events.replace("SELECT * EXCLUDE (arrival_ts),", "SELECT *,").replace(
-        f"FROM ({parsed}) p", f"FROM ({parsed}) p")
+    return events.replace("SELECT * EXCLUDE (arrival_ts),", "SELECT *,")
 
 
 TRAFFIC_MINUTE_ROLLUP_STREAM_SQL = _rollup_sql(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvec.functions import bigint_or_null, parse_time, trim_trailing_space
+from logvec.functions.sizing import broadcast_if_small
 from logvec.specs import FLOW_COLUMNS, FLOW_COUNTERS, FLOW_TIME_FORMAT, FLOW_TIMES
 
 # Daily file naming per folder: (pattern with the month-day group, separator, year).
@@ -74,9 +75,6 @@ def dated_file_scan(lines: DataFrame) -> DataFrame:
                     "line_count"))
 
 
-FILE_TABLE_BROADCAST_ROWS = 1_000_000
-
-
 def dated_files(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame:
     """The dated files of ``folders``: one small, cached row per file with its day.
 
@@ -104,8 +102,6 @@ def dated_flows(lines: DataFrame, folders: tuple[str, ...],
     after its size is checked) rather than once per line, and files of the
     same folder and day simply merge.
     """
-    files = dated_files(lines, folders) if files is None else files
-    if files.count() <= FILE_TABLE_BROADCAST_ROWS:
-        files = F.broadcast(files)
+    files = broadcast_if_small(dated_files(lines, folders) if files is None else files)
     in_folders = lines.where(file_folder(F.col("file_name")).isin(*folders))
     return flow_csv_scan(in_folders).join(files, "file_name", "inner")

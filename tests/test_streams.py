@@ -100,3 +100,11 @@ def test_vector_feed_redelivers_rewritten_period(spark, scratch):
     feed = streams.vector_feed(spark, sf, folder=scratch)
     per_write = {r.write_no: r.n for r in feed.groupBy("write_no").agg(F.count("*").alias("n")).collect()}
     assert set(per_write) == {1, 2, 3} and per_write[2] == per_write[3]
+
+
+def test_flow_transcode_round_trips_through_json(spark, scratch):
+    sf = f"{data_root()}/sf0.001"
+    as_json = streams.flow_line_stream(spark, sf, folder=f"{scratch}/json", fmt="json")
+    as_parquet = streams.flow_line_stream(spark, sf, folder=f"{scratch}/parquet")
+    assert sorted(map(tuple, as_json.collect()), key=str) == \
+        sorted(map(tuple, as_parquet.collect()), key=str)

@@ -70,3 +70,36 @@ def test_collapse_takes_each_maximum(spark):
     row = rollup.collapse_changelog(df).collect()[0]
     assert (row.appearance, row.bytes_received, row.bytes_sent) == (3, 450, None)
     assert row.window_start == datetime(1970, 1, 1, 0, 1)
+
+
+def test_random_series_match_numpy_grid(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    n_slots, rows, want = 60, [], {}
+    for k in range(150):
+        count = int(rng.integers(1, n_slots + 1))
+        slots = rng.choice(n_slots, size=count, replace=False)
+        values = rng.integers(-5, 50, size=count)
+        grid = np.zeros(n_slots)
+        for s_, v in zip(slots, values):
+            if k % 7 == 0 and s_ % 3 == 0:
+                rows.append((f"k{k}", int(s_), None))
+            else:
+                rows.append((f"k{k}", int(s_), int(v)))
+                grid[s_] = v
+        lo, hi = grid.min(), grid.max()
+        want[f"k{k}"] = np.zeros(n_slots) if hi == lo else (grid - lo) / (hi - lo)
+    got = dense(spark, rows, n_slots)
+    assert set(got) == set(want)
+    for key, v in got.items():
+        assert len(v) == n_slots and all(0.0 <= x <= 1.0 for x in v)
+        assert np.allclose(v, want[key], atol=1e-12)
+
+
+def test_top_k_is_limited_before_the_shuffle(spark):
+    from logvec.operators.ranking import top_k
+
+    df = spark.range(0, 1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    plan = top_k(df, ["g"], [F.desc("v")], 5)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
