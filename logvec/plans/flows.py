@@ -72,7 +72,7 @@ def cohort_host_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_host_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort-file record attributed to its source if listed, else its destination."""
     records = flows.flow_csv_scan(
-        _lines(spark, data_dir).where(flows.file_folder(F.col("file_name")).isin(*COHORT_FOLDERS)))
+        _lines(spark, data_dir).where(flows.in_folders(F.col("file_name"), COHORT_FOLDERS)))
     listed = broadcast_if_small(
         roster(spark, data_dir).select(F.col("host").alias("_listed")).distinct())
     joined = records.join(listed, records["source_ip"] == listed["_listed"], "left")

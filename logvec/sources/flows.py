@@ -53,6 +53,18 @@ def file_folder(file_name: Column) -> Column:
     return F.substring_index(file_name, "/", 1)
 
 
+def in_folders(file_name: Column, folders: tuple[str, ...]) -> Column:
+    """True for files whose folder (text before the first ``/``) is one of ``folders``.
+
+    Written as prefix and equality tests, which reach the Parquet reader and
+    let it skip row groups of other folders.
+    """
+    test = F.lit(False)
+    for folder in folders:
+        test = test | file_name.startswith(folder + "/") | (file_name == folder)
+    return test
+
+
 def file_day(file_name: Column, folders: dict = DATED_FOLDERS) -> Column:
     """Date of a flow file from its name, with the folder's fixed year; null if undated."""
     folder = file_folder(file_name)
@@ -81,7 +93,7 @@ def dated_files(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame:
     Built in one pass over the file names (partial aggregation keeps only the
     distinct names per task), then reused for the record join and day lists.
     """
-    return (lines.where(file_folder(F.col("file_name")).isin(*folders))
+    return (lines.where(in_folders(F.col("file_name"), folders))
             .select("file_name").distinct()
             .select("file_name", file_folder(F.col("file_name")).alias("folder"),
                     file_day(F.col("file_name")).alias("day"))
@@ -103,5 +115,5 @@ def dated_flows(lines: DataFrame, folders: tuple[str, ...],
     same folder and day simply merge.
     """
     files = broadcast_if_small(dated_files(lines, folders) if files is None else files)
-    in_folders = lines.where(file_folder(F.col("file_name")).isin(*folders))
-    return flow_csv_scan(in_folders).join(files, "file_name", "inner")
+    selected = lines.where(in_folders(F.col("file_name"), folders))
+    return flow_csv_scan(selected).join(files, "file_name", "inner")
