@@ -75,7 +75,7 @@ def dataset_coverage_audit(spark: SparkSession, data_dir: str, out: str | None =
                                    _split_days(spark, days, COHORT_TEST_DAYS))
 
 
-def _with_condition(spark: SparkSession, out: str) -> DataFrame:
+def _with_condition(spark: SparkSession, out: str) -> tuple[DataFrame, int]:
     roster = spark.read.parquet(f"{out}/roster")
     size = roster.count()
     return load_samples(spark, out).withColumn(

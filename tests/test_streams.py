@@ -108,3 +108,20 @@ def test_flow_transcode_round_trips_through_json(spark, scratch):
     as_parquet = streams.flow_line_stream(spark, sf, folder=f"{scratch}/parquet")
     assert sorted(map(tuple, as_json.collect()), key=str) == \
         sorted(map(tuple, as_parquet.collect()), key=str)
+
+
+def test_vector_feed_messages_round_trip(spark, scratch):
+    import json
+
+    sf = f"{data_root()}/sf0.01"
+    feed = streams.vector_feed(spark, sf, folder=scratch).where("write_no = 2").collect()
+    table = {r.host: r for r in spark.read.parquet(f"{scratch}/vectors")
+             .where("end = TIMESTAMP'2026-03-10 12:00:00'").collect()}
+    assert len(feed) == len(table) > 0
+    for msg in feed:
+        key, value = json.loads(msg.msg_key), json.loads(msg.msg_value)
+        row = table[msg.host]
+        assert key == {"host": row.host, "start": "2026-03-10T06:00:00.000Z",
+                       "end": "2026-03-10T12:00:00.000Z"}
+        for f in ("appearance", "bytes_received", "bytes_sent"):
+            assert value[f] == list(row[f])
