@@ -35,41 +35,52 @@ def ordered_stream_events(lines: DataFrame) -> DataFrame:
         F.col("line_no").alias("_line_no"), kind_no.alias("_kind_no"))
 
 
-def advance_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                     ) -> Iterator[pd.DataFrame]:
-    """Apply one connection id's new events in line order; emit sessions as they close.
+def session_advancer(idle_timeout_ms: int = 0):
+    """The per-connection state function, with an optional idle timeout."""
 
-    First open wins, the last bind after it sets cn and ou, a close emits the
-    live session and frees the id; binds and closes with nothing live are
-    ignored. The live session, if any, is kept as state for later batches.
-    """
-    live = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
-    chunks = [b for b in batches if len(b)]
-    if not chunks:
-        return
-    events = pd.concat(chunks, ignore_index=True)
-    events = events.sort_values(["_collector", "_rotation", "_line_no", "_kind_no"],
-                                kind="stable", na_position="last")
-    closed = []
-    for row in events.itertuples(index=False):
-        if row.kind == "open":
-            if live is None:
-                live = {"source_ip": row.source_ip, "source_port": row.source_port,
-                        "started_time": row.event_time, "cn": None, "ou": None}
-        elif row.kind == "bind":
-            if live is not None:
-                live["cn"], live["ou"] = row.cn, row.ou
-        elif row.kind == "close" and live is not None:
-            closed.append({"connection_id": key[0], **live, "finished_time": row.event_time})
-            live = None
-    if live is None:
-        if state.exists:
+    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+                ) -> Iterator[pd.DataFrame]:
+        """Apply one connection id's new events in line order; emit sessions as they close.
+
+        First open wins, the last bind after it sets cn and ou, a close emits
+        the live session and frees the id; binds and closes with nothing live
+        are ignored. The live session, if any, is kept as state for later
+        batches.
+        """
+        if state.hasTimedOut:
             state.remove()
-    else:
-        state.update(tuple(live[f] for f in _STATE_FIELDS))
-    columns = ["connection_id", "source_ip", "source_port", "started_time", "finished_time",
-               "cn", "ou"]
-    yield pd.DataFrame(closed, columns=columns)
+            return
+        live = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
+        chunks = [b for b in batches if len(b)]
+        if not chunks:
+            return
+        events = pd.concat(chunks, ignore_index=True)
+        events = events.sort_values(["_collector", "_rotation", "_line_no", "_kind_no"],
+                                    kind="stable", na_position="last")
+        closed = []
+        for row in events.itertuples(index=False):
+            if row.kind == "open":
+                if live is None:
+                    live = {"source_ip": row.source_ip, "source_port": row.source_port,
+                            "started_time": row.event_time, "cn": None, "ou": None}
+            elif row.kind == "bind":
+                if live is not None:
+                    live["cn"], live["ou"] = row.cn, row.ou
+            elif row.kind == "close" and live is not None:
+                closed.append({"connection_id": key[0], **live, "finished_time": row.event_time})
+                live = None
+        if live is None:
+            if state.exists:
+                state.remove()
+        else:
+            state.update(tuple(live[f] for f in _STATE_FIELDS))
+            if idle_timeout_ms:
+                state.setTimeoutDuration(idle_timeout_ms)
+        columns = ["connection_id", "source_ip", "source_port", "started_time",
+                   "finished_time", "cn", "ou"]
+        yield pd.DataFrame(closed, columns=columns)
+
+    return advance
 
 
 # The state function travels to the Python workers by value, so executors
@@ -77,13 +88,21 @@ def advance_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def session_stream(lines: DataFrame) -> DataFrame:
+def session_stream(lines: DataFrame, idle_timeout_ms: int = 0) -> DataFrame:
     """Closed sessions, appended once each when the close line is read.
 
     Files must arrive oldest first and whole; live connections carry over
-    between micro-batches and files in the state store.
+    between micro-batches and files in the state store. By default a live
+    connection stays until it closes, as in batch. ``idle_timeout_ms`` bounds
+    the state instead: a connection with no new line for that long (processing
+    time) is dropped without output, so a close arriving later is ignored.
+    Timeouts are checked on every trigger, so run such a query with a
+    processing-time trigger (an ``availableNow`` run would keep firing empty
+    batches while timeouts are pending).
     """
+    timeout = (GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms
+               else GroupStateTimeout.NoTimeout)
     events = ordered_stream_events(lines)
     return (events.groupBy("connection_id")
-            .applyInPandasWithState(advance_sessions, SESSION_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(session_advancer(int(idle_timeout_ms)), SESSION_SCHEMA,
+                                    STATE_SCHEMA, "append", timeout))

@@ -1,6 +1,7 @@
 """Streaming semantics: watermark replay, restarts and state across files."""
 
 import os
+import time
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -125,3 +126,36 @@ def test_vector_feed_messages_round_trip(spark, scratch):
                        "end": "2026-03-10T12:00:00.000Z"}
         for f in ("appearance", "bytes_received", "bytes_sent"):
             assert value[f] == list(row[f])
+
+
+def test_session_idle_timeout_drops_silent_connections(spark, scratch):
+    from tests.test_sessions import CLOSE, OPEN
+
+    landing = f"{scratch}/landing"
+    files = [[OPEN.format(t="Dec 30 01:00:00", c=5, ip=1), OPEN.format(t="Dec 30 01:00:00", c=6, ip=2)],
+             [CLOSE.format(t="Dec 30 01:00:05", c=6)],
+             [CLOSE.format(t="Dec 30 01:00:09", c=5)]]
+    for i, lines in enumerate(files):
+        part = f"{landing}/f{i:03d}"
+        rows = [(f"c/slapd.log.{9 - i}", n + 1, line) for n, line in enumerate(lines)]
+        spark.createDataFrame(rows, "file_name string, line_no bigint, line string") \
+            .coalesce(1).write.parquet(part)
+        for f in os.listdir(part):
+            t = 1_700_000_000 + 10 * i
+            os.utime(os.path.join(part, f), (t, t))
+
+    def run(timeout_ms, name):
+        stream = (spark.readStream.schema("file_name string, line_no bigint, line string")
+                  .option("maxFilesPerTrigger", 1).parquet(f"{landing}/*"))
+        q = sinks.start(session_stream(stream, timeout_ms), f"{scratch}/ck_{name}",
+                        path=f"{scratch}/{name}", available_now=False,
+                        processing_time="200 milliseconds")
+        deadline = time.time() + 120
+        while time.time() < deadline and sum(p["numInputRows"] for p in q.recentProgress) < 4:
+            time.sleep(0.5)
+        time.sleep(1)
+        q.stop()
+        return sorted(r.connection_id for r in spark.read.parquet(f"{scratch}/{name}").collect())
+
+    assert run(0, "kept") == ["5", "6"]
+    assert run(1, "idle") == ["6"]
