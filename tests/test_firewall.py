@@ -102,3 +102,26 @@ def test_time_is_utc_regardless_of_zone(spark):
     row = firewall.parse_events(df, TRAFFIC).select(
         F.date_format("start_time_timestamp", "HH:mm:ss").alias("t")).collect()[0]
     assert row.t == "00:00:10"
+
+
+def test_random_records_split_back_to_their_fields(spark):
+    import random
+
+    from logvec.functions import delimited_field, split_record
+
+    rng = random.Random(5)
+    alphabet = "ab c,.:/-_()=?&xyz0123"
+    records = []
+    for _ in range(300):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12)))
+                  for _ in range(rng.randint(1, 50))]
+        line = ",".join(f'"{f}"' if "," in f else f for f in fields)
+        records.append((line, fields))
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(records)],
+                               "line_id bigint, value string")
+    width = max(len(f) for _, f in records)
+    got = df.select("line_id", *[delimited_field(split_record(F.col("value")), i).alias(f"f{i}")
+                                 for i in range(width + 1)]).orderBy("line_id").collect()
+    for row, (_, fields) in zip(got, records):
+        want = [f or None for f in fields] + [None] * (width + 1 - len(fields))
+        assert list(row)[1:] == want
