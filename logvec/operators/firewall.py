@@ -179,3 +179,29 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     return (totals.join(per_value, totals["relay"].eqNullSafe(per_value["relay"]), "left")
             .select(totals["relay"], "line_count",
                     F.coalesce("repeated_lines", F.lit(0)).cast("bigint").alias("repeated_lines")))
+
+
+def relay_delays(lines: DataFrame, lateness_s: int = 600, accuracy: int = 10_000) -> DataFrame:
+    """Per relay and UTC hour of arrival: how long lines took to arrive.
+
+    Delay is arrival time minus the record's receive time (field 1, present in
+    every record type). Reports the lines with a readable receive time, the
+    approximate median and 95th percentile delay (fixed-size sketches, so a
+    busy relay needs no more memory than a quiet one), the maximum, and the
+    lines delayed by more than ``lateness_s`` that a watermarked rollup on
+    receive time would likely leave out.
+    """
+    needed = 3
+    received = parse_time(delimited_field(split_record(F.col("value"), needed), 1),
+                          RECORD_TIME_FORMAT)
+    delayed = (lines.select("relay", "arrival_ts", received.alias("_received"))
+               .where(F.col("_received").isNotNull())
+               .select("relay", F.date_trunc("hour", "arrival_ts").alias("hour_start"),
+                       (F.unix_seconds("arrival_ts") - F.unix_seconds("_received"))
+                       .alias("_delay")))
+    return (delayed.groupBy("relay", "hour_start")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.percentile_approx("_delay", 0.5, accuracy).alias("p50_delay_s"),
+                 F.percentile_approx("_delay", 0.95, accuracy).alias("p95_delay_s"),
+                 F.max("_delay").alias("max_delay_s"),
+                 F.count_if(F.col("_delay") > lateness_s).alias("late_lines")))

@@ -266,3 +266,19 @@ FROM ({grid_scaled_sql(rows, 'host', features, 360)}) v"""
 
 
 SYSLOG_LOOKBACK_VECTORS_SQL = _syslog_lookback_sql()
+
+
+def relay_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per relay and arrival hour: lines, median/95th/max delay, lines over 10 minutes late."""
+    return firewall.relay_delays(_lines(spark, data_dir))
+
+
+RELAY_DELAY_EXACT_SQL = f"""
+SELECT relay, date_trunc('hour', arrival_ts AT TIME ZONE 'UTC') AS hour_start, count(*) AS lines,
+       quantile_disc(d, 0.5) AS p50_delay_s, quantile_disc(d, 0.95) AS p95_delay_s,
+       max(d) AS max_delay_s, count(*) FILTER (WHERE d > 600) AS late_lines
+FROM (SELECT relay, arrival_ts,
+             CAST(floor(epoch(arrival_ts)) AS BIGINT)
+               - CAST(epoch(try_strptime({_field_sql(1)}, '%Y/%m/%d %H:%M:%S')) AS BIGINT) AS d
+      FROM ({SPLIT_LINES_SQL}) s) x
+WHERE d IS NOT NULL GROUP BY ALL"""

@@ -125,3 +125,18 @@ def test_random_records_split_back_to_their_fields(spark):
     for row, (_, fields) in zip(got, records):
         want = [f or None for f in fields] + [None] * (width + 1 - len(fields))
         assert list(row)[1:] == want
+
+
+def test_relay_delay_report_close_to_exact(spark, sf01):
+    from logvec.plans import firewall as firewall_jobs
+    from tests.compare import duck
+
+    got = {(r.relay, r.hour_start): r for r in firewall_jobs.relay_delay_report(spark, sf01).collect()}
+    con = duck(sf01)
+    want = con.sql(firewall_jobs.RELAY_DELAY_EXACT_SQL).fetchall()
+    assert len(got) == len(want) > 0
+    for relay, hour, lines, p50, p95, mx, late in want:
+        row = got[(relay, hour)]
+        assert (row.lines, row.max_delay_s, row.late_lines) == (lines, mx, late)
+        for approx, exact in ((row.p50_delay_s, p50), (row.p95_delay_s, p95)):
+            assert abs(approx - exact) <= max(1, 0.01 * abs(exact))
