@@ -57,7 +57,9 @@ def parse_ldap_events(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "
     """One row per recognised (line, kind): open, bind or close, with typed fields.
 
     Opens and closes with an unreadable time are not recognised. A line can be
-    more than one kind.
+    more than one kind. Each pattern runs only on lines holding a literal it
+    requires (``IP=``, ``dn="cn=``, ``closed``), so most lines skip the
+    regular expressions.
     """
     line = F.col("line")
 
@@ -67,15 +69,15 @@ def parse_ldap_events(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "
     open_time, close_time = syslog_time(group(OPEN_PATTERN, 1)), syslog_time(group(CLOSE_PATTERN, 1))
     null_s, null_t = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
     kinds = F.array(
-        F.when(line.rlike(OPEN_PATTERN) & open_time.isNotNull(), F.struct(
+        F.when(line.contains("IP=") & line.rlike(OPEN_PATTERN) & open_time.isNotNull(), F.struct(
             F.lit("open").alias("kind"), group(OPEN_PATTERN, 2).alias("connection_id"),
             open_time.alias("event_time"), group(OPEN_PATTERN, 3).alias("source_ip"),
             group(OPEN_PATTERN, 4).alias("source_port"), null_s.alias("cn"), null_s.alias("ou"))),
-        F.when(line.rlike(BIND_PATTERN), F.struct(
+        F.when(line.contains('dn="cn=') & line.rlike(BIND_PATTERN), F.struct(
             F.lit("bind").alias("kind"), group(BIND_PATTERN, 1).alias("connection_id"),
             null_t.alias("event_time"), null_s.alias("source_ip"), null_s.alias("source_port"),
             group(BIND_PATTERN, 2).alias("cn"), group(BIND_PATTERN, 3).alias("ou"))),
-        F.when(line.rlike(CLOSE_PATTERN) & close_time.isNotNull(), F.struct(
+        F.when(line.contains("closed") & line.rlike(CLOSE_PATTERN) & close_time.isNotNull(), F.struct(
             F.lit("close").alias("kind"), group(CLOSE_PATTERN, 2).alias("connection_id"),
             close_time.alias("event_time"), null_s.alias("source_ip"), null_s.alias("source_port"),
             null_s.alias("cn"), null_s.alias("ou"))),
