@@ -1,4 +1,4 @@
-"""Time parsing and vector scaling expressions."""
+"""Time parsing expressions."""
 
 from __future__ import annotations
 
@@ -14,10 +14,3 @@ def parse_time(text: Column, fmt: str) -> Column:
 def unix_seconds(ts: Column) -> Column:
     """Epoch seconds of a timestamp as bigint."""
     return F.unix_seconds(ts)
-
-
-def scaled_array(values: Column) -> Column:
-    """Min-max scale an array of doubles to [0, 1]; a constant array becomes zeros."""
-    lo, hi = F.array_min(values), F.array_max(values)
-    return F.transform(
-        values, lambda x: F.coalesce(F.try_divide(x - lo, hi - lo), F.lit(0.0)))
