@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from logvec.sources.tables import read_table
 
-from . import (line_dedup, passage_tiling, pieces, secret_scan, shards, simhash, toxicity,
-               vector_search)
+from . import (line_dedup, passage_tiling, pieces, pitman_yor, secret_scan, shards, simhash,
+               suffix_dedup, toxicity, vector_search)
 from .rows import prepare
 
 
@@ -60,3 +60,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark, 10_000)
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a language model of the corpus."""
+    prepare(spark)
+    return pitman_yor.corpus_scores(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once strings of 400 bytes that occur twice are cut."""
+    prepare(spark)
+    return suffix_dedup.repeated_string_report(read_table(spark, data_dir, "documents"))
