@@ -43,6 +43,8 @@ WORD_PRIOR = (0.7, 20.0)
 
 TOKENS_PER_BLOCK = 1_000_000
 TOKENS_PER_BUCKET = 4_000_000
+TOKENS_PER_GROUP = 16_000_000  # of documents whose sums are added together
+UNIT = 2.0 ** -24  # log probabilities travel as multiples of this
 END = b" "  # no word holds a space
 
 
@@ -272,7 +274,10 @@ def add_sweep(restaurants: DataFrame, totals: Totals) -> None:
 
 
 def score(batches: Iterator[pd.DataFrame], totals: Totals) -> Iterator[pd.DataFrame]:
-    """Each document's share of tokens in a bucket, with their summed log probabilities."""
+    """Each document's tokens in a bucket: their number and summed log probabilities.
+
+    The sums are packed for groups of documents. There are at most as many as tokens.
+    """
     for batch in batches:
         for row in batch.itertuples():
             own = Restaurants(row, totals)
@@ -282,10 +287,22 @@ def score(batches: Iterator[pd.DataFrame], totals: Totals) -> Iterator[pd.DataFr
             counts = own.counts[own.word]
             base = np.log10((counts + 1) / (totals.tokens + totals.vocabulary + 1))
             docs, doc = np.unique(unpack(row.docs, np.int64), return_inverse=True)
-            sums = lambda x: np.bincount(doc, np.repeat(x, uses), len(docs))
-            yield pd.DataFrame({"doc_id": docs, "n_tokens": np.bincount(doc).astype(np.int64),
-                                "n_known": sums(counts > 0).astype(np.int64), "base_score": sums(base),
-                                "score": sums(np.log10(chance))})
+            sums = [np.bincount(doc, np.repeat(x, uses), len(docs)) for x in
+                    (np.ones(len(uses)), counts > 0, base / UNIT, np.log10(chance) / UNIT)]
+            table = np.rint(np.stack([docs, *sums])).astype(np.int64)
+            table[0] = docs
+            group = (mixed(docs.view(np.uint64)) % np.uint64(1 + totals.tokens // TOKENS_PER_GROUP)).astype(np.int32)
+            yield pd.DataFrame([(g, pack(table[:, group == g].ravel())) for g in np.unique(group).tolist()],
+                               columns=["docs", "sums"])
+
+
+def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+    """Documents' sums from all buckets that hold tokens of theirs."""
+    table = np.concatenate([unpack(p, np.int64).reshape(5, -1) for p in parts["sums"]], axis=1)
+    docs, doc = np.unique(table[0], return_inverse=True)
+    tokens, known, base, own = (np.bincount(doc, x, len(docs)) for x in table[1:])
+    return pd.DataFrame({"doc_id": docs, "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64),
+                         "base_score": base * UNIT, "score": own * UNIT})
 
 
 def corpus_totals(docs: DataFrame) -> Totals:
@@ -323,9 +340,9 @@ def language_scores(docs: DataFrame, held: Column | None = None) -> DataFrame:
     for _ in range(SWEEPS):
         add_sweep(restaurants, totals)
     last = context.broadcast(totals)
-    parts = restaurants.mapInPandas(lambda b: score(b, last.value), "doc_id bigint, n_tokens bigint, "
-                                    "n_known bigint, base_score double, score double")
-    return (parts.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in parts.columns[1:]])
+    parts = restaurants.mapInPandas(lambda b: score(b, last.value), "docs int, sums binary")
+    return (parts.groupBy("docs").applyInPandas(add_up, "doc_id bigint, n_tokens bigint, n_known bigint, "
+                                                "base_score double, score double")
             .withColumns({"doc_id": F.nullif("doc_id", F.lit(none)), "train_tokens": F.lit(totals.tokens).cast("bigint")}))
 
 
