@@ -40,7 +40,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of each document, and its text as decoded from them."""
-    prepare(spark, 2500)
+    prepare(spark)
     return pieces.encoded(docs, pieces.tokenizer_path(), with_text=True)
 
 

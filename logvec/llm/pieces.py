@@ -31,7 +31,7 @@ LONGEST = 64
 SHARPNESS = 1.5
 # Log weight of a single byte, far below that of any piece.
 LAST_RESORT = -30.0
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 
 
 class Pieces:

@@ -44,7 +44,7 @@ WORD_PRIOR = (0.7, 20.0)
 TOKENS_PER_BLOCK = 1_000_000
 TOKENS_PER_BUCKET = 4_000_000
 TOKENS_PER_GROUP = 16_000_000  # of documents whose sums are added together
-UNIT = 2.0 ** -24  # log probabilities travel as multiples of this
+UNITS = np.array([1.0, 1.0, 2.0 ** -32, 2.0 ** -24])  # sums travel as multiples of these
 END = b" "  # no word holds a space
 
 
@@ -288,9 +288,8 @@ def score(batches: Iterator[pd.DataFrame], totals: Totals) -> Iterator[pd.DataFr
             base = np.log10((counts + 1) / (totals.tokens + totals.vocabulary + 1))
             docs, doc = np.unique(unpack(row.docs, np.int64), return_inverse=True)
             sums = [np.bincount(doc, np.repeat(x, uses), len(docs)) for x in
-                    (np.ones(len(uses)), counts > 0, base / UNIT, np.log10(chance) / UNIT)]
-            table = np.rint(np.stack([docs, *sums])).astype(np.int64)
-            table[0] = docs
+                    (np.ones(len(uses)), counts > 0, base, np.log10(chance))]
+            table = np.stack([docs, *np.rint(sums / UNITS[:, None]).astype(np.int64)])
             group = (mixed(docs.view(np.uint64)) % np.uint64(1 + totals.tokens // TOKENS_PER_GROUP)).astype(np.int32)
             yield pd.DataFrame([(g, pack(table[:, group == g].ravel())) for g in np.unique(group).tolist()],
                                columns=["docs", "sums"])
@@ -300,9 +299,9 @@ def add_up(parts: pd.DataFrame) -> pd.DataFrame:
     """Documents' sums from all buckets that hold tokens of theirs."""
     table = np.concatenate([unpack(p, np.int64).reshape(5, -1) for p in parts["sums"]], axis=1)
     docs, doc = np.unique(table[0], return_inverse=True)
-    tokens, known, base, own = (np.bincount(doc, x, len(docs)) for x in table[1:])
+    tokens, known, base, own = (np.bincount(doc, x, len(docs)) * u for x, u in zip(table[1:], UNITS))
     return pd.DataFrame({"doc_id": docs, "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64),
-                         "base_score": base * UNIT, "score": own * UNIT})
+                         "base_score": base, "score": own})
 
 
 def corpus_totals(docs: DataFrame) -> Totals:

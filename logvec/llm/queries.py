@@ -40,7 +40,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut into sampled vocabulary pieces, as model input."""
-    prepare(spark, 2500)
+    prepare(spark)
     return pieces.encoded(read_table(spark, data_dir, "documents"), pieces.tokenizer_path())
 
 
