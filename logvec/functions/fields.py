@@ -44,3 +44,8 @@ def bigint_or_null(text: Column) -> Column:
 def trim_trailing_space(text: Column) -> Column:
     """Remove trailing spaces, tabs, carriage returns and newlines."""
     return F.regexp_replace(text, r"[ \t\r\n]+\z", "")
+
+
+def safe_sum(column: str | Column) -> Column:
+    """Aggregate: sum of 64-bit counters that stops at the largest value instead of failing."""
+    return F.coalesce(F.try_sum(column), F.when(F.count(column) > 0, F.lit(2**63 - 1)))

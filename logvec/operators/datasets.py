@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logvec.functions.sizing import broadcast_if_small
 from logvec.operators.vectors import slot_vectors
 from logvec.specs import FLOW_FEATURES, INTERNAL_MARKER
 
@@ -36,7 +35,7 @@ def credit_endpoints(records: DataFrame, roster: DataFrame, match_cohort: bool)
     keys = ["host", "cohort"] if match_cohort else ["host"]
     if match_cohort:
         ends = ends.withColumn("cohort", F.col("folder"))
-    return ends.join(broadcast_if_small(roster.select(*keys).distinct()), keys, "inner")
+    return ends.join(roster.select(*keys).distinct(), keys, "inner")
 
 
 def on_file_day(records: DataFrame) -> DataFrame:

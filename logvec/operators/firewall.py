@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logvec.functions import (bigint_or_null, delimited_field, ipv4_in_network,
                               parse_time, split_record, unix_seconds)
-from logvec.specs import (DEFAULT_INTERNAL_NETWORK, RECORD_TIME_FORMAT, THREAT,
+from logvec.specs import (DEFAULT_INTERNAL_NETWORK, KEEP_NULLS, RECORD_TIME_FORMAT, THREAT,
                           TRAFFIC, LogSpec)
 
 LOG_TYPES = (TRAFFIC.name, THREAT.name)
@@ -96,22 +96,12 @@ def parse_mixed_events(lines: DataFrame, internal: str = DEFAULT_INTERNAL_NETWOR
             .where(F.col("type").isin(*LOG_TYPES)))
 
 
-def parse_traffic(lines: DataFrame, internal: str = DEFAULT_INTERNAL_NETWORK,
-                  carry: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    return parse_events(lines, TRAFFIC, internal, carry)
-
-
-def parse_threat(lines: DataFrame, internal: str = DEFAULT_INTERNAL_NETWORK,
-                 carry: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    return parse_events(lines, THREAT, internal, carry)
-
-
 def event_message(events: DataFrame) -> DataFrame:
     """Keyed JSON envelope of parsed events: key ``{host}``, value all columns."""
     return events.select(
         "*",
-        F.to_json(F.struct("host")).alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in events.columns])).alias("value"))
+        F.to_json(F.struct("host"), KEEP_NULLS).alias("key"),
+        F.to_json(F.struct(*[F.col(c) for c in events.columns]), KEEP_NULLS).alias("value"))
 
 
 def _line_checks(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logvec.functions.fields import safe_sum
 from logvec.operators.ranking import top_k
 from logvec.operators.vectors import severity_vector
 
@@ -21,8 +22,8 @@ def host_daily_profile(events: DataFrame) -> DataFrame:
     return (events.where(F.col("event_ts").isNotNull())
             .groupBy("host", F.to_date("event_ts").alias("day"))
             .agg(F.count_if(traffic).alias("traffic_events"),
-                 F.coalesce(F.sum("bytes_sent"), zero).alias("bytes_sent"),
-                 F.coalesce(F.sum("bytes_received"), zero).alias("bytes_received"),
+                 F.coalesce(safe_sum("bytes_sent"), zero).alias("bytes_sent"),
+                 F.coalesce(safe_sum("bytes_received"), zero).alias("bytes_received"),
                  F.count_if(~traffic).alias("threat_events")))
 
 
@@ -39,10 +40,11 @@ def daily_severity_vectors(threat: DataFrame) -> DataFrame:
 
 def top_talkers_hourly(traffic: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC hour, the ``k`` hosts with the most bytes sent plus received."""
-    moved = F.coalesce(F.col("bytes_sent"), F.lit(0)) + F.coalesce(F.col("bytes_received"), F.lit(0))
+    sent, received = F.coalesce("bytes_sent", F.lit(0)), F.coalesce("bytes_received", F.lit(0))
+    moved = F.coalesce(F.try_add(sent, received), F.lit(2**63 - 1))
     totals = (traffic.where(F.col("start_time_timestamp").isNotNull())
               .groupBy(F.date_trunc("hour", "start_time_timestamp").alias("hour_start"), "host")
-              .agg(F.sum(moved).alias("total_bytes")))
+              .agg(safe_sum(moved).alias("total_bytes")))
     ranked = top_k(totals, ["hour_start"], [F.col("total_bytes").desc(), F.col("host").asc()], k)
     return ranked.select("hour_start", F.col("rank").cast("int"), "host",
                          F.col("total_bytes").cast("bigint"))

@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 
 from logvec.operators.ranking import dense_index
 
-# Line patterns, in the order tried: open (time, id, client address, port),
-# bind (id, cn, ou) and close (time, id). ``(?U)`` gives \d and \s their
-# Unicode meaning and ``(?d)`` lets ``.`` match a carriage return.
-OPEN_PATTERN = r"(?dU)^(.*)\sproxy1.*\sconn=(\d+)\s.*\sfrom\sIP=(.*):(\d+)\s\(.*"
-BIND_PATTERN = r'(?dU)^.*\sconn=(\d+)\s.*dn="cn=([^,]*).*,ou=([^\d]+),o=.*".*'
-CLOSE_PATTERN = r"(?dU)^(.*)\sproxy1.*\sconn=(\d+)\s.*\sclosed.*"
+# Opens and closes count from this server only.
+SERVER = "proxy1"
 # Yearless times: this year for every month but those listed, which get the next.
 BASE_YEAR = 2019
 NEXT_YEAR_MONTHS = ("Jan",)
@@ -56,36 +52,43 @@ def parse_ldap_events(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "
                       ) -> DataFrame:
     """One row per recognised (line, kind): open, bind or close, with typed fields.
 
-    Opens and closes with an unreadable time are not recognised. A line can be
-    more than one kind. Each pattern runs only on lines holding a literal it
-    requires (``IP=``, ``dn="cn=``, ``closed``), so most lines skip the
-    regular expressions.
+    A line is cut once at ``conn=``. The part before has the time and the server;
+    what follows the connection id decides the kind: a client address, a
+    distinguished name with an ``ou`` free of digits, or the word ``closed``. Opens
+    and closes with an unreadable time are not recognised. A line can be more than
+    one kind.
     """
-    line = F.col("line")
+    head = F.split(F.substring_index("line", " conn=", 1), r"\s+")
+    rest = F.substring_index("line", " conn=", -1)
+    cut = lines.where(F.col("line").contains(" conn=")).select(
+        *carry, F.get(head, F.lit(3)).alias("_server"),
+        syslog_time(F.array_join(F.slice(head, 1, 3), " ")).alias("_time"),
+        F.regexp_extract(rest, r"^[0-9]+(?=\s)", 0).alias("connection_id"), rest.alias("_rest"))
+
+    rest = F.col("_rest")
+    served = (F.col("_server") == SERVER) & F.col("_time").isNotNull()
+    client = F.substring_index(F.substring_index(rest, " from IP=", -1), " (", 1)
+    port = F.substring_index(client, ":", -1)
+    name = F.substring_index(rest, 'dn="cn=', -1)
+    unit = F.substring_index(name, ",ou=", -1)
+    ou = F.substring_index(unit, ",o=", 1)
+
+    def event(kind: str, **fields: Column) -> Column:
+        types = {"event_time": "timestamp", "source_ip": "string", "source_port": "string",
+                 "cn": "string", "ou": "string"}
+        return F.struct(F.lit(kind).alias("kind"), "connection_id",
+                        *[fields.get(n, F.lit(None)).cast(t).alias(n) for n, t in types.items()])
 
-    def group(pattern: str, i: int) -> Column:
-        return F.regexp_extract(line, pattern, i)
-
-    open_time, close_time = syslog_time(group(OPEN_PATTERN, 1)), syslog_time(group(CLOSE_PATTERN, 1))
-    null_s, null_t = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
     kinds = F.array(
-        F.when(line.contains("IP=") & line.rlike(OPEN_PATTERN) & open_time.isNotNull(), F.struct(
-            F.lit("open").alias("kind"), group(OPEN_PATTERN, 2).alias("connection_id"),
-            open_time.alias("event_time"), group(OPEN_PATTERN, 3).alias("source_ip"),
-            group(OPEN_PATTERN, 4).alias("source_port"), null_s.alias("cn"), null_s.alias("ou"))),
-        F.when(line.contains('dn="cn=') & line.rlike(BIND_PATTERN), F.struct(
-            F.lit("bind").alias("kind"), group(BIND_PATTERN, 1).alias("connection_id"),
-            null_t.alias("event_time"), null_s.alias("source_ip"), null_s.alias("source_port"),
-            group(BIND_PATTERN, 2).alias("cn"), group(BIND_PATTERN, 3).alias("ou"))),
-        F.when(line.contains("closed") & line.rlike(CLOSE_PATTERN) & close_time.isNotNull(), F.struct(
-            F.lit("close").alias("kind"), group(CLOSE_PATTERN, 2).alias("connection_id"),
-            close_time.alias("event_time"), null_s.alias("source_ip"), null_s.alias("source_port"),
-            null_s.alias("cn"), null_s.alias("ou"))),
-    )
-    prefilter = line.contains("conn=")
-    return (lines.where(prefilter)
-            .select(*carry, F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("_e"))
-            .select(*carry, "_e.*"))
+        F.when(served & rest.contains(" from IP=") & port.rlike("^[0-9]+$"),
+               event("open", event_time=F.col("_time"), source_port=port,
+                     source_ip=F.left(client, F.length(client) - F.length(port) - 1))),
+        F.when(rest.contains('dn="cn=') & name.contains(",ou=") & unit.contains(",o=")
+               & (ou != "") & ~ou.rlike(r"(?U)\d"),
+               event("bind", cn=F.substring_index(name, ",", 1), ou=ou)),
+        F.when(served & rest.contains(" closed"), event("close", event_time=F.col("_time"))))
+    return (cut.where(F.col("connection_id") != "")
+            .select(*carry, F.explode(F.array_compact(kinds)).alias("_e")).select(*carry, "_e.*"))
 
 
 def _segments(events: DataFrame) -> DataFrame:

@@ -35,11 +35,15 @@ def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ldap_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Closed connections, written as CSV with a header, one folder per finish date."""
+    """Closed connections, written as CSV with a header, one folder per finish date.
+
+    A rerun replaces the dates it writes.
+    """
     path = out or run_folder(spark, "ldap_sessions")
     closed = session_table(spark, data_dir)
     (closed.withColumn("finish_date", F.to_date("finished_time"))
-     .write.mode("append").partitionBy("finish_date").options(**CSV_OPTIONS).csv(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("finish_date").options(**CSV_OPTIONS).csv(path))
     schema = ("connection_id STRING, source_ip STRING, source_port STRING, "
               "started_time TIMESTAMP, finished_time TIMESTAMP, cn STRING, ou STRING")
     return (spark.read.options(**CSV_OPTIONS).schema(schema + ", finish_date DATE").csv(path)
@@ -75,33 +79,32 @@ SELECT row_number() OVER (ORDER BY regexp_extract(file_name, '^(.*)/[^/]*$', 1),
                                    line_no) AS seq, file_name, line_no, line
 FROM ldap_logs"""
 
-_OPEN = r"^(.*)\sproxy1.*\sconn=(\d+)\s.*\sfrom\sIP=(.*):(\d+)\s\(.*"
-_BIND = r'^.*\sconn=(\d+)\s.*dn="cn=([^,]*).*,ou=([^\d]+),o=.*".*'
-_CLOSE = r"^(.*)\sproxy1.*\sconn=(\d+)\s.*\sclosed.*"
-
-
-def _time_sql(group: str) -> str:
-    clean = f"regexp_replace(trim({group}), '\\s+', ' ', 'g')"
-    year = f"CASE WHEN lower(split_part({clean}, ' ', 1)) = 'jan' THEN '2020' ELSE '2019' END"
-    return f"try_strptime({year} || ' ' || {clean}, '%Y %b %d %H:%M:%S')"
-
-
-LDAP_EVENTS_SQL = f"""
-SELECT * FROM (
-  SELECT file_name, line_no, 'open' AS kind, regexp_extract(line, '{_OPEN}', 2) AS connection_id,
-         {_time_sql(f"regexp_extract(line, '{_OPEN}', 1)")} AS event_time,
-         regexp_extract(line, '{_OPEN}', 3) AS source_ip, regexp_extract(line, '{_OPEN}', 4) AS source_port,
-         NULL AS cn, NULL AS ou
-  FROM ldap_logs WHERE regexp_matches(line, '{_OPEN}')
-  UNION ALL
-  SELECT file_name, line_no, 'bind', regexp_extract(line, '{_BIND}', 1), NULL, NULL, NULL,
-         regexp_extract(line, '{_BIND}', 2), regexp_extract(line, '{_BIND}', 3)
-  FROM ldap_logs WHERE regexp_matches(line, '{_BIND}')
-  UNION ALL
-  SELECT file_name, line_no, 'close', regexp_extract(line, '{_CLOSE}', 2),
-         {_time_sql(f"regexp_extract(line, '{_CLOSE}', 1)")}, NULL, NULL, NULL, NULL
-  FROM ldap_logs WHERE regexp_matches(line, '{_CLOSE}')) e
-WHERE kind = 'bind' OR event_time IS NOT NULL"""
+# Each line cut at conn=: time and server before it, the connection id and the rest after it.
+LDAP_EVENTS_SQL = r"""
+WITH cut AS (
+  SELECT file_name, line_no, regexp_split_to_array(split_part(line, ' conn=', 1), '\s+') AS head,
+         string_split(line, ' conn=')[-1] AS rest
+  FROM ldap_logs WHERE contains(line, ' conn=')),
+typed AS (
+  SELECT file_name, line_no, rest, head[4] = 'proxy1' AS served, regexp_extract(rest, '^[0-9]+') AS connection_id,
+         try_strptime(CASE WHEN head[1] = 'Jan' THEN '2020 ' ELSE '2019 ' END || array_to_string(head[1:3], ' '),
+                      '%Y %b %d %H:%M:%S') AS event_time,
+         split_part(string_split(rest, ' from IP=')[-1], ' (', 1) AS client,
+         string_split(rest, 'dn="cn=')[-1] AS name
+  FROM cut)
+SELECT file_name, line_no, 'open' AS kind, connection_id, event_time,
+       array_to_string(string_split(client, ':')[:-2], ':') AS source_ip,
+       string_split(client, ':')[-1] AS source_port, NULL AS cn, NULL AS ou
+FROM typed WHERE served AND event_time IS NOT NULL AND contains(rest, ' from IP=')
+UNION ALL
+SELECT file_name, line_no, 'bind', connection_id, NULL, NULL, NULL, split_part(name, ',', 1),
+       split_part(string_split(name, ',ou=')[-1], ',o=', 1)
+FROM typed
+WHERE contains(rest, 'dn="cn=') AND contains(name, ',ou=') AND contains(string_split(name, ',ou=')[-1], ',o=')
+  AND NOT regexp_matches(split_part(string_split(name, ',ou=')[-1], ',o=', 1), '[0-9]')
+UNION ALL
+SELECT file_name, line_no, 'close', connection_id, event_time, NULL, NULL, NULL, NULL
+FROM typed WHERE served AND event_time IS NOT NULL AND contains(rest, ' closed')"""
 
 PARSE_LDAP_EVENTS_SQL = LDAP_EVENTS_SQL
 

@@ -96,8 +96,9 @@ def syslog_reject_lines(spark: SparkSession, data_dir: str,
     """
     path = quarantine or run_folder(spark, "syslog_quarantine")
     rejected = firewall.reject_lines(_lines(spark, data_dir))
-    rejected.write.mode("append").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("line_id", "reason")
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reason").parquet(path))
+    return spark.read.schema(rejected.schema).parquet(path).select("line_id", "reason")
 
 
 # Reference SQL (DuckDB, raw tables as views) stating what the jobs return.

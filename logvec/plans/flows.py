@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvec.functions.sizing import broadcast_if_small
 from logvec.operators import datasets
 from logvec.operators.ranking import top_k
 from logvec.session import use_utc
@@ -73,8 +72,7 @@ def attribute_host_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort-file record attributed to its source if listed, else its destination."""
     records = flows.flow_csv_scan(
         _lines(spark, data_dir).where(flows.in_folders(F.col("file_name"), COHORT_FOLDERS)))
-    listed = broadcast_if_small(
-        roster(spark, data_dir).select(F.col("host").alias("_listed")).distinct())
+    listed = roster(spark, data_dir).select(F.col("host").alias("_listed")).distinct()
     joined = records.join(listed, records["source_ip"] == listed["_listed"], "left")
     return joined.select("file_name", "line_no",
                          F.when(F.col("_listed").isNotNull(), F.col("source_ip"))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvec.functions import bigint_or_null, parse_time, trim_trailing_space
-from logvec.functions.sizing import broadcast_if_small
 from logvec.specs import FLOW_COLUMNS, FLOW_COUNTERS, FLOW_TIME_FORMAT, FLOW_TIMES
 
 # Daily file naming per folder: (pattern with the month-day group, separator, year).
@@ -110,10 +109,9 @@ def dated_flows(lines: DataFrame, folders: tuple[str, ...],
                 files: DataFrame | None = None) -> DataFrame:
     """Flow records of the dated files in ``folders``, with ``folder`` and file ``day``.
 
-    File names are dated once per distinct file (a small table, broadcast
-    after its size is checked) rather than once per line, and files of the
+    File names are dated once per distinct file (a small table) rather than once per line, and files of the
     same folder and day simply merge.
     """
-    files = broadcast_if_small(dated_files(lines, folders) if files is None else files)
+    files = dated_files(lines, folders) if files is None else files
     selected = lines.where(in_folders(F.col("file_name"), folders))
     return flow_csv_scan(selected).join(files, "file_name", "inner")

@@ -69,3 +69,6 @@ FLOW_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss"
 FLOW_FEATURES = ("appearance", "byte_receive", "byte_send")
 # Substring that marks an internal address in discovery flow files.
 INTERNAL_MARKER = "lan_ip"
+
+# Options of JSON messages: a null column stays in the message.
+KEEP_NULLS = {"ignoreNullFields": "false"}

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logvec.functions.fields import safe_sum
 from logvec.operators import firewall, rollup
 from logvec.specs import DEFAULT_INTERNAL_NETWORK, TRAFFIC, LogSpec
 from logvec.streaming import sinks
 
 LATENESS = "10 minutes"
+# Line ids combine offset and partition; a topic may have this many partitions.
+MAX_PARTITIONS = 1 << 14
 
 
 def kafka_lines(spark: SparkSession, servers: str, topic: str,
@@ -27,19 +30,24 @@ def kafka_lines(spark: SparkSession, servers: str, topic: str,
            .option("subscribe", topic).option("startingOffsets", starting_offsets)
            .option("failOnDataLoss", "false").load())
     return raw.select(F.concat_ws("-", "partition", "offset").alias("line_key"),
-                      F.col("offset").alias("line_id"), F.col("timestamp").alias("arrival_ts"),
+                      (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("line_id"),
+                      F.col("timestamp").alias("arrival_ts"),
                       F.col("value").cast("string").alias("value"))
 
 
 def text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
                ) -> DataFrame:
-    """Raw lines from text files landing in ``folder`` (arrival = processing time)."""
-    reader = spark.readStream.format("text")
+    """Raw lines from text files landing in ``folder`` (arrival = processing time).
+
+    Files are read whole; ``line_id`` comes from the file's path and the line's place in it.
+    """
+    reader = spark.readStream.format("text").option("wholetext", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.current_timestamp().alias("arrival_ts"), "value")
+    lines = F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n"))
+    return (reader.load(folder).select(F.col("_metadata.file_path").alias("file"), lines.alias("place", "value"))
+            .select(F.xxhash64("file", "place").alias("line_id"),
+                    F.current_timestamp().alias("arrival_ts"), "value"))
 
 
 def event_feed(lines: DataFrame, spec: LogSpec = TRAFFIC,
@@ -67,7 +75,7 @@ def minute_rollup(events: DataFrame, spec: LogSpec = TRAFFIC, lateness: str = LA
     closed windows is evicted, so it stays bounded.
     """
     ts = F.col(spec.ts_col)
-    sums = [F.sum(f).alias(f) for f in spec.features if f != "appearance"]
+    sums = [safe_sum(f).alias(f) for f in spec.features if f != "appearance"]
     agg = (events.where(ts.isNotNull()).withWatermark(spec.ts_col, lateness)
            .groupBy(F.window(ts, "1 minute"), "host")
            .agg(F.count(F.lit(1)).alias("appearance"), *sums))
@@ -85,6 +93,8 @@ def start_rollup_changelog(lines: DataFrame, path: str, checkpoint: str, spec: L
     of all columns, plus the columns themselves. ``debug`` runs one batch to
     the console instead.
     """
+    # With one stateful step, late rows are measured against the batch before, not the one before that.
+    lines.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     events = firewall.parse_events(lines, spec, internal)
     changes = rollup.rollup_message(minute_rollup(events, spec, lateness))
     if debug:
@@ -106,12 +116,16 @@ def sliding_counts(events: DataFrame, ts_col: str = "start_time_timestamp",
 
 
 def arrival_counts(events: DataFrame, length: str = "10 seconds", slide: str = "1 second",
-                   lateness: str = "1 minute") -> DataFrame:
+                   lateness: str | None = None) -> DataFrame:
     """Events per host over the last ``length`` of arrival time, every ``slide``.
 
-    Only windows holding events exist, so no zero count is emitted.
+    Only windows holding events exist, so no zero count is emitted. Every event
+    counts, whenever its file is read; a live stream may give a ``lateness`` that
+    bounds the state and leaves out events that arrived longer ago.
     """
-    return (events.withWatermark("arrival_ts", lateness)
+    if lateness:
+        events = events.withWatermark("arrival_ts", lateness)
+    return (events
             .groupBy(F.window("arrival_ts", length, slide), "host")
             .agg(F.count(F.lit(1)).alias("event_count"))
             .select("host", F.col("window.start").alias("window_start"), "event_count"))

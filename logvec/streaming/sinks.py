@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 def batch_writer(path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet"
                  ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending each micro-batch under ``batch_id=<id>``.
+    """``foreachBatch`` function appending each micro-batch under its own ``batch_id=<id>`` folders.
 
     Replaying a batch after a failure overwrites only that batch's folder
     (dynamic partition overwrite), so the table holds every batch exactly once.
@@ -19,7 +19,7 @@ def batch_writer(path: str, partition_by: tuple[str, ...] = (), fmt: str = "parq
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", *partition_by).format(fmt).save(path))
+         .partitionBy(*partition_by, "batch_id").format(fmt).save(path))
     return write
 
 

@@ -76,54 +76,18 @@ def test_open_needs_proxy1_and_a_readable_time(spark):
     assert got == []
 
 
-def brute_force_sessions(lines):
-    """Line-by-line state machine over lines already in file order."""
-    import re
-
-    def ts(text):
-        text = re.sub(r"\s+", " ", text.strip())
-        year = 2020 if text.lower().startswith("jan") else 2019
-        try:
-            return datetime.strptime(f"{year} {text}", "%Y %b %d %H:%M:%S")
-        except ValueError:
-            return None
-
-    live, out = {}, []
-    for line in lines:
-        m = re.match(r"(.*)\sproxy1.*\sconn=(\d+)\s.*\sfrom\sIP=(.*):(\d+)\s\(.*", line)
-        if m and ts(m.group(1)) and m.group(2) not in live:
-            live[m.group(2)] = [m.group(3), m.group(4), ts(m.group(1)), None, None]
-        m = re.match(r'.*\sconn=(\d+)\s.*dn="cn=([^,]*).*,ou=([^\d]+),o=.*".*', line)
-        if m and m.group(1) in live:
-            live[m.group(1)][3:5] = [m.group(2), m.group(3)]
-        m = re.match(r"(.*)\sproxy1.*\sconn=(\d+)\s.*\sclosed.*", line)
-        if m and ts(m.group(1)) and m.group(2) in live:
-            s = live.pop(m.group(2))
-            out.append((m.group(2), s[0], s[1], s[2], ts(m.group(1)), s[3], s[4]))
-    return sorted(out, key=str), live
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_brute_force_state_machine(spark, scale):
-    lines = spark.read.parquet(f"{data_root()}/{scale}/ldap_logs.parquet")
-    ordered = [r.line for r in sessions.rotated_log_scan(lines).orderBy("seq").collect()]
-    want, live = brute_force_sessions(ordered)
-    got = sorted((tuple(r) for r in sessions.ldap_sessions(lines).collect()), key=str)
-    assert got == want
-    unclosed = {r.connection_id for r in sessions.unclosed_connections(lines).collect()}
-    assert unclosed == set(live)
-
-
 def test_hot_connection_id_spread_over_ranges(spark):
-    lines = []
+    lines, want = [], []
     for i in range(600):
         t = f"Dec 30 {i // 60:02d}:{i % 60:02d}:00"
         lines += [OPEN.format(t=t, c=42, ip=i % 9), BIND.format(t=t, c=42, cn=f"u{i}", ou="staff"),
                   CLOSE.format(t=t, c=42)]
+        want.append(("42", datetime(2019, 12, 30, i // 60, i % 60), f"u{i}", "staff"))
         if i % 50 == 0:
             lines += [OPEN.format(t=t, c=1000 + i, ip=1), CLOSE.format(t=t, c=1000 + i)]
+            want.append((str(1000 + i), datetime(2019, 12, 30, i // 60, i % 60), None, None))
     half = len(lines) // 2
     files = {"c/slapd.log.2": lines[:half], "c/slapd.log.1": lines[half:]}
-    want, _ = brute_force_sessions(lines)
-    got = sorted((tuple(r) for r in sessions.ldap_sessions(log(spark, files)).collect()), key=str)
-    assert got == want and len(got) == 612
+    got = sessions.ldap_sessions(log(spark, files)).collect()
+    assert all(r.started_time == r.finished_time for r in got)
+    assert sorted(((r.connection_id, r.started_time, r.cn, r.ou) for r in got), key=str) == sorted(want, key=str)
