@@ -42,7 +42,7 @@ CONTEXT_PRIOR = (0.8, 4.0)
 WORD_PRIOR = (0.7, 20.0)
 
 TOKENS_PER_BLOCK = 1_000_000
-TOKENS_PER_BUCKET = 4_000_000
+TOKENS_PER_BUCKET = 3_000_000
 TOKENS_PER_GROUP = 16_000_000  # of documents whose sums are added together
 UNITS = np.array([1.0, 1.0, 2.0 ** -32, 2.0 ** -24])  # sums travel as multiples of these
 END = b" "  # no word holds a space
@@ -147,9 +147,10 @@ def merge(bucket: pd.DataFrame) -> pd.DataFrame:
     word = np.concatenate([np.repeat(unpack(w, np.uint64), r) for w, r in zip(bucket["words"], runs)])
     words, word = np.unique(word, return_inverse=True)
     context = np.concatenate([unpack(c, np.uint16) for c in bucket["contexts"]])
+    pairs, pair = np.unique(word * CONTEXTS + context, return_inverse=True)
+    del word, context  # a bucket's arrays are large; no more of them than needed at a time
     held = np.repeat(bucket["held"].to_numpy(bool), [r.sum() for r in runs])
     doc = np.concatenate([unpack(d, np.int64) for d in bucket["docs"]])
-    pairs, pair = np.unique(word * CONTEXTS + context, return_inverse=True)
     order = np.lexsort((doc, pair))
     return pd.DataFrame({
         "bucket": bucket["bucket"].iloc[:1], "words": pack(words), "pairs": pack(np.diff(pairs, prepend=0)),
