@@ -18,7 +18,7 @@ from logvec.operators import firewall, rollup
 from logvec.plans import landed
 from logvec.session import run_folder, use_utc
 from logvec.sources import bus, flows, read_table, stream_table
-from logvec.specs import THREAT, TRAFFIC
+from logvec.specs import THREAT, TRAFFIC, LogSpec
 from logvec.streaming import feeds, sinks
 from logvec.streaming.sessions import session_stream
 
@@ -56,27 +56,32 @@ def threat_event_feed(spark: SparkSession, data_dir: str, folder: str | None = N
     return _event_feed(spark, data_dir, THREAT, THREAT_COLUMNS, folder)
 
 
-def _replayed(spark, data_dir, spec):
-    use_utc(spark)
-    lines = read_table(spark, data_dir, "fw_syslog")
-    events = firewall.parse_events(lines, spec, carry=("line_id", "arrival_ts"))
-    return rollup.replay_watermark(events, spec)
+def rollup_totals(lines: DataFrame, folder: str, spec: LogSpec = TRAFFIC) -> DataFrame:
+    """Roll streamed lines up per host and minute; return the last total of each.
 
+    Two streams in a row, each with its own checkpoint: the first leaves out late
+    events by minute of arrival and lands the rest, the second keeps running totals of
+    these and appends every changed total to ``<folder>/changelog``. Called again with the
+    same folder, both go on where they stopped.
+    """
+    spark = lines.sparkSession
+    events = feeds.rollup_events(lines, spec)
+    _run(feeds.start_on_time_events(events, f"{folder}/on_time", f"{folder}/on_time_checkpoint",
+                                    spec))
+    # The changelog exists even if no event was on time.
+    empty = rollup.rollup_message(feeds.minute_rollup(spark.createDataFrame([], events.schema), spec))
+    empty = empty.withColumn("batch_id", F.lit(0).cast("bigint"))
+    empty.write.mode("append").partitionBy("batch_id").parquet(f"{folder}/changelog")
+    landed_events = spark.readStream.schema(events.schema).parquet(f"{folder}/on_time/events")
+    _run(feeds.start_changelog(landed_events, f"{folder}/changelog",
+                               f"{folder}/changelog_checkpoint", spec))
+    return rollup.final_totals(spark.read.schema(empty.schema).parquet(f"{folder}/changelog"), spec)
 
-def _rollup_stream(spark, data_dir, spec, folder):
-    """Replay the live rollup in arrival order, one micro-batch per arrival minute.
 
-    Lands the changelog the stream publishes (key and JSON value per changed
-    total) to an append-only table and returns the final total per window.
-    """
+def _rollup_stream(spark, data_dir, spec, folder):
+    use_utc(spark)
     folder = folder or run_folder(spark, f"{spec.rollup_topic}_changelog")
-    changelog = rollup.replay_changelog(_replayed(spark, data_dir, spec), spec)
-    keyed = changelog.withColumn("window", F.col("window_start")).select(
-        "*", F.to_json(F.struct("host", "window", "window_unix_ts")).alias("key"),
-        F.to_json(F.struct("host", "window_start", "window_unix_ts",
-                           *spec.features)).alias("value")).drop("window")
-    keyed.write.mode("append").parquet(f"{folder}/changelog")
-    return rollup.final_totals(spark.read.parquet(f"{folder}/changelog"), spec)
+    return rollup_totals(stream_table(spark, data_dir, "fw_syslog"), folder, spec)
 
 
 def traffic_minute_rollup_stream(spark: SparkSession, data_dir: str,
@@ -93,9 +98,11 @@ def threat_minute_rollup_stream(spark: SparkSession, data_dir: str,
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log type: events the rollup stream left out as late, and events it counted."""
+    use_utc(spark)
     parts = []
     for spec in (TRAFFIC, THREAT):
-        marked = _replayed(spark, data_dir, spec).where(F.col(spec.ts_col).isNotNull())
+        marked = rollup.mark_late(feeds.rollup_events(read_table(spark, data_dir, "fw_syslog"), spec),
+                                  spec)
         parts.append(marked.agg(F.count_if(~F.col("counted")).alias("late_rows"),
                                 F.count_if("counted").alias("counted_rows"))
                      .select(F.lit(spec.name).alias("log_type"), "late_rows", "counted_rows"))
@@ -278,8 +285,8 @@ def live_fanout(spark: SparkSession, data_dir: str, folder: str | None = None,
 
 # Reference SQL (DuckDB, raw tables as views) stating what the jobs return.
 
-def _replay_sql(events_sql: str, ts: str, sums: tuple[str, ...]) -> str:
-    """Events with ``counted``: one micro-batch per arrival minute, 10 minutes' lateness."""
+def _counted_sql(events_sql: str, ts: str, sums: tuple[str, ...]) -> str:
+    """Events with ``counted``: not over 10 minutes late, by minute of arrival."""
     return f"""
 WITH e AS (SELECT *, date_trunc('minute', arrival_ts AT TIME ZONE 'UTC') AS batch
            FROM ({events_sql}) x),
@@ -297,7 +304,7 @@ def _rollup_sql(events_sql: str, ts: str, sums: tuple[str, ...]) -> str:
 SELECT host, date_trunc('minute', {ts}) AS window_start,
        CAST(epoch(date_trunc('minute', {ts})) AS BIGINT) AS window_unix_ts,
        count(*) AS appearance{sum_cols}
-FROM ({_replay_sql(events_sql, ts, sums)}) r WHERE counted GROUP BY ALL"""
+FROM ({_counted_sql(events_sql, ts, sums)}) r WHERE counted GROUP BY ALL"""
 
 
 def _events_with_arrival(kind: str) -> str:
@@ -315,11 +322,11 @@ THREAT_MINUTE_ROLLUP_STREAM_SQL = _rollup_sql(
 LATE_ROWS_REPORT_SQL = f"""
 SELECT 'TRAFFIC' AS log_type, count(*) FILTER (WHERE NOT counted) AS late_rows,
        count(*) FILTER (WHERE counted) AS counted_rows
-FROM ({_replay_sql(_events_with_arrival('traffic'), 'start_time_timestamp', ())}) t
+FROM ({_counted_sql(_events_with_arrival('traffic'), 'start_time_timestamp', ())}) t
 WHERE start_time_timestamp IS NOT NULL
 UNION ALL
 SELECT 'THREAT', count(*) FILTER (WHERE NOT counted), count(*) FILTER (WHERE counted)
-FROM ({_replay_sql(_events_with_arrival('threat'), 'receive_time_timestamp', ())}) t
+FROM ({_counted_sql(_events_with_arrival('threat'), 'receive_time_timestamp', ())}) t
 WHERE receive_time_timestamp IS NOT NULL"""
 
 SLIDING_HOST_COUNTS_SQL = f"""

@@ -15,7 +15,8 @@ from logvec.operators import firewall, rollup
 from logvec.specs import DEFAULT_INTERNAL_NETWORK, TRAFFIC, LogSpec
 from logvec.streaming import sinks
 
-LATENESS = "10 minutes"
+LATENESS_SECONDS = 600
+LATENESS = f"{LATENESS_SECONDS} seconds"
 # Line ids combine offset and partition; a topic may have this many partitions.
 MAX_PARTITIONS = 1 << 14
 
@@ -93,9 +94,47 @@ def start_rollup_changelog(lines: DataFrame, path: str, checkpoint: str, spec: L
     of all columns, plus the columns themselves. ``debug`` runs one batch to
     the console instead.
     """
+    return start_changelog(firewall.parse_events(lines, spec, internal), path, checkpoint, spec,
+                           lateness, debug, **kw)
+
+
+def rollup_events(lines: DataFrame, spec: LogSpec = TRAFFIC,
+                  internal: str = DEFAULT_INTERNAL_NETWORK) -> DataFrame:
+    """What a minute rollup needs of each event that has an event time, and its arrival."""
+    events = firewall.parse_events(lines, spec, internal, carry=("arrival_ts",))
+    return events.where(F.col(spec.ts_col).isNotNull()).select(
+        "host", spec.ts_col, "arrival_ts", *[f for f in spec.features if f != "appearance"])
+
+
+def start_on_time_events(events: DataFrame, path: str, checkpoint: str, spec: LogSpec = TRAFFIC,
+                         lateness_s: int = LATENESS_SECONDS, **kw) -> StreamingQuery:
+    """Land the rollup events that are not late under ``<path>/events``.
+
+    Lateness follows arrival minutes (:func:`logvec.operators.rollup.mark_late`), so it
+    does not depend on how the lines are cut into micro-batches, as long as these come
+    in arrival order and none splits a minute. Each batch leaves the greatest event time
+    so far, one row, under ``<path>/greatest``; the next batch, or a restart, goes on from it.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        seen = None
+        if batch_id:
+            seen = (batch.sparkSession.read.parquet(f"{path}/greatest")
+                    .where(F.col("batch_id") == batch_id - 1).agg(F.max("micros")).first()[0])
+        batch = batch.persist()
+        on_time = rollup.mark_late(batch, spec, lateness_s, seen_micros=seen).where("counted")
+        sinks.batch_writer(f"{path}/events")(on_time.select(*batch.columns), batch_id)
+        newest = F.greatest(F.max(F.unix_micros(spec.ts_col)), F.lit(seen).cast("bigint"))
+        sinks.batch_writer(f"{path}/greatest")(batch.agg(newest.alias("micros")), batch_id)
+        batch.unpersist()
+
+    return sinks.start(events, checkpoint, foreach_batch=land, **kw)
+
+
+def start_changelog(events: DataFrame, path: str, checkpoint: str, spec: LogSpec = TRAFFIC,
+                    lateness: str = LATENESS, debug: bool = False, **kw) -> StreamingQuery:
+    """:func:`start_rollup_changelog` over events that are parsed already."""
     # With one stateful step, late rows are measured against the batch before, not the one before that.
-    lines.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    events = firewall.parse_events(lines, spec, internal)
+    events.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     changes = rollup.rollup_message(minute_rollup(events, spec, lateness))
     if debug:
         return sinks.start(changes, kw.pop("checkpoint_debug", checkpoint), output_mode="update",

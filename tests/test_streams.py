@@ -1,4 +1,4 @@
-"""Streaming semantics: watermark replay, restarts and state across files."""
+"""Streaming semantics: late rows, restarts and state across files."""
 
 import os
 import time
@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from logvec.operators import firewall, rollup
+from logvec.operators import rollup
 from logvec.plans import directory, streams
 from logvec.specs import TRAFFIC
 from logvec.streaming import feeds, sinks
@@ -26,6 +26,8 @@ def land_minutes(spark, folder, batches):
             rows.append((line_id, arrival, "r", traffic_line("10.20.0.1", "x", start=s)))
             line_id += 1
         part = f"{folder}/b{i:03d}"
+        if os.path.exists(part):
+            continue
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(part)
         for f in os.listdir(part):
             t = 1_700_000_000 + 10 * i
@@ -40,7 +42,7 @@ LATE_CASE = [  # (arrival, event times): one key, the late-data walk-through
 ]
 
 
-def test_stream_changelog_equals_replay(spark, scratch):
+def test_live_changelog_leaves_out_late_rows(spark, scratch):
     landing = f"{scratch}/landing"
     land_minutes(spark, landing, LATE_CASE)
     lines = (spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1)
@@ -51,14 +53,62 @@ def test_stream_changelog_equals_replay(spark, scratch):
     got = sorted((r.window_start.strftime("%H:%M"), r.appearance, r.batch_id) for r in live.collect())
     assert got == [("00:00", 2, 0), ("00:00", 3, 1), ("00:15", 1, 3), ("00:20", 1, 1), ("00:21", 1, 2)]
 
-    events = firewall.parse_events(spark.read.parquet(f"{landing}/*"), TRAFFIC,
-                                   carry=("line_id", "arrival_ts"))
-    marked = rollup.replay_watermark(events, TRAFFIC)
-    assert marked.where("NOT counted").count() == 1
-    replayed = rollup.final_totals(rollup.replay_changelog(marked, TRAFFIC), TRAFFIC)
-    final_live = live.groupBy("window_start").agg(F.max("appearance").alias("a"))
-    assert sorted(map(tuple, replayed.select("window_start", "appearance").collect())) == \
-        sorted(map(tuple, final_live.collect()))
+
+def totals(frame):
+    return sorted((r.window_start.strftime("%H:%M"), r.appearance, r.bytes_sent) for r in frame.collect())
+
+
+def test_resumed_rollup_equals_one_run(spark, scratch):
+    """The third file has a late row right after the second moved the limit."""
+    files = [*LATE_CASE[:2], (datetime(2024, 1, 1, 0, 3), ["2024/01/01 00:00:50", "2024/01/01 00:21:00"]),
+             LATE_CASE[3]]
+
+    def lines(folder):
+        return spark.readStream.schema(SCHEMA).parquet(f"{folder}/*")
+
+    land_minutes(spark, f"{scratch}/all", files)
+    once = totals(streams.rollup_totals(lines(f"{scratch}/all"), f"{scratch}/once"))
+    assert [t[:2] for t in once] == [("00:00", 3), ("00:15", 1), ("00:20", 1), ("00:21", 1)]
+
+    for end in (1, 2, 3, 4, 4):
+        land_minutes(spark, f"{scratch}/parts", files[:end])
+        resumed = streams.rollup_totals(lines(f"{scratch}/parts"), f"{scratch}/resumed")
+    assert totals(resumed) == once
+    changes = spark.read.parquet(f"{scratch}/resumed/changelog")
+    assert changes.count() == changes.select("key", "value").distinct().count() == 5
+
+
+def test_rollup_without_events_is_empty(spark, scratch):
+    spark.createDataFrame([(1, datetime(2024, 1, 1), "r", "no record")], SCHEMA) \
+        .write.parquet(f"{scratch}/landing")
+    lines = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/landing")
+    for _ in range(2):
+        assert streams.rollup_totals(lines, f"{scratch}/rollup").collect() == []
+
+
+def test_late_rows_are_marked_by_arrival_minute(spark, scratch):
+    land_minutes(spark, f"{scratch}/landing", LATE_CASE)
+    events = feeds.rollup_events(spark.read.parquet(f"{scratch}/landing/*"), TRAFFIC)
+    late = rollup.mark_late(events, TRAFFIC).where("NOT counted").collect()
+    assert [r.start_time_timestamp for r in late] == [datetime(2024, 1, 1, 0, 0, 40)]
+
+
+def test_event_feed_resumes_with_new_lines(spark, scratch):
+    for end in (2, 4):
+        land_minutes(spark, f"{scratch}/landing", LATE_CASE[:end])
+        lines = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/landing/*")
+        feeds.start_event_feed(lines, f"{scratch}/events", f"{scratch}/checkpoint").awaitTermination()
+    ids = [r.line_id for r in spark.read.parquet(f"{scratch}/events").collect()]
+    assert sorted(ids) == list(range(7))
+
+
+def test_live_fanout_runs_every_query(spark, sf001, scratch):
+    rows = {r["query"]: r["rows"] for r in streams.live_fanout(spark, sf001, f"{scratch}/live").collect()}
+    assert set(rows) == {"traffic_log", "threat_log", "traffic_windowed_appearance",
+                         "threat_windowed_appearance"} and min(rows.values()) > 0
+    debug = streams.live_fanout(spark, sf001, f"{scratch}/debug", debug=True)
+    assert {r["query"]: r["rows"] for r in debug.collect()} == {
+        n: rows[n] for n in ("traffic_log", "threat_log")}
 
 
 def test_event_feed_restart_adds_nothing(spark, scratch):
