@@ -95,11 +95,11 @@ def distinct_marked_hosts(records: DataFrame, marker: str = INTERNAL_MARKER,
             .distinct())
 
 
-def host_appearance(records: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Per host: records it takes part in, once per record even if on both ends."""
+def host_appearance(records: DataFrame, marker: str = INTERNAL_MARKER) -> DataFrame:
+    """Per host carrying ``marker``: records it takes part in, once even if on both ends."""
     ends = records.select(F.explode(F.array_distinct(F.array("source_ip", "dest_ip"))).alias("host"))
-    counts = ends.groupBy("host").agg(F.count(F.lit(1)).alias("appearance"))
-    return hosts.join(counts, "host", "inner")
+    return (ends.where(F.col("host").contains(marker))
+            .groupBy("host").agg(F.count(F.lit(1)).alias("appearance")))
 
 
 def one_hot(index: Column, size: Column | int) -> Column:

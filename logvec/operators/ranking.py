@@ -10,28 +10,28 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "index",
                 partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, ... in ``order`` across the whole DataFrame.
 
-    A global ``row_number`` would pull every row into one task. Instead rows
-    are range-partitioned on the order, the range partitions are pinned with a
-    reliable checkpoint (cutting lineage, so a lost executor cannot reshuffle
-    rows into other ranges), each range is counted, and a row's number is the
-    count of all earlier ranges plus its place in its own range. Only one row
-    per range passes through the small offsets table.
+    A global ``row_number`` would pull every row into one task. Instead rows are
+    range-partitioned and sorted, and their places are pinned with a reliable
+    checkpoint (a lost executor cannot reshuffle rows into other ranges). A row's number
+    is its place in its range plus the rows of all earlier ranges; only that small
+    table of range sizes, one row each, is joined back.
     """
     from logvec.session import ensure_context_checkpoint_dir
 
     spark = df.sparkSession
     ensure_context_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_range", F.spark_partition_id())
-              .checkpoint(eager=True))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # The id holds the partition number above its lowest 33 bits and the row's place in them.
+    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True)
+              .withColumn("_range", F.shiftright("_id", 33)))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset"))
-    within = Window.partitionBy("_range").orderBy(*order)
-    return (ranged.join(F.broadcast(offsets), "_range")
-            .withColumn(name, F.col("_offset") + F.row_number().over(within) - 1)
-            .drop("_range", "_offset"))
+    return (placed.join(F.broadcast(offsets), "_range")
+            .withColumn(name, F.col("_offset") + F.col("_id").bitwiseAND(F.lit(2**33 - 1)))
+            .drop("_id", "_range", "_offset"))
 
 
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvec.functions.fields import safe_sum
@@ -73,17 +73,15 @@ def host_peer_fanout(traffic: DataFrame) -> DataFrame:
                     F.col("event_count").cast("bigint")))
 
 
-def approx_host_peer_fanout(traffic: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`host_peer_fanout`, with peers estimated by HyperLogLog++.
+def approx_host_peer_fanout(traffic: DataFrame, log_registers: int = 13) -> DataFrame:
+    """As :func:`host_peer_fanout`, with peers estimated by HyperLogLog sketches.
 
-    One aggregation with fixed-size sketches per (host, day), so memory per
-    group is bounded however many peers a host has.
+    One aggregation. A sketch holds up to ``2 ** log_registers`` registers (about 1%
+    standard error at 13), but stays small, and nearly exact, for a host with few peers.
     """
+    peers = F.hll_sketch_estimate(F.hll_sketch_agg("peer", log_registers))
     return (_peers(traffic).groupBy("host", "day")
-            .agg(F.approx_count_distinct("peer", rsd).alias("peer_count"),
-                 F.count(F.lit(1)).alias("event_count"))
-            .select("host", "day", F.col("peer_count").cast("bigint"),
-                    F.col("event_count").cast("bigint")))
+            .agg(peers.alias("peer_count"), F.count(F.lit(1)).alias("event_count")))
 
 
 def threat_signature_daily_top(threat: DataFrame, k: int = 20) -> DataFrame:
@@ -116,14 +114,20 @@ def ou_daily_summary(sessions: DataFrame) -> DataFrame:
 def concurrent_sessions_per_minute(sessions: DataFrame) -> DataFrame:
     """Sessions open in each minute m: started before m + 1 minute, finished at or after m.
 
-    Each session is expanded to the minutes it spans and counted; the
-    expansion is linear in session length, which the minute grid bounds.
+    A session counts +1 in its first minute and -1 after its last, whatever its length.
+    The running sum goes over the minutes with a change only, which the time span bounds.
     """
     first = F.unix_seconds(F.date_trunc("minute", "started_time"))
     last = F.unix_seconds(F.date_trunc("minute", "finished_time"))
-    minutes = F.sequence(first, last, F.lit(60).cast("bigint"))
-    return (sessions.where(F.col("started_time").isNotNull() & F.col("finished_time").isNotNull()
-                           & (F.col("finished_time") >= F.date_trunc("minute", "started_time")))
-            .select(F.explode(minutes).alias("_m"))
-            .groupBy("_m").agg(F.count(F.lit(1)).alias("active_sessions"))
+    changes = (sessions.select(first.alias("_first"), last.alias("_last")).where("_last >= _first")
+               .select(F.inline(F.array(
+                   F.struct(F.col("_first").alias("_m"), F.lit(1).alias("_change")),
+                   F.struct((F.col("_last") + 60).alias("_m"), F.lit(-1).alias("_change")))))
+               .groupBy("_m").agg(F.sum("_change").alias("_change")))
+    in_time = Window.orderBy("_m")
+    steady = changes.select("_m", F.lead("_m").over(in_time).alias("_next"),
+                            F.sum("_change").over(in_time).alias("active_sessions"))
+    minutes = F.sequence("_m", F.col("_next") - 60, F.lit(60).cast("bigint"))
+    return (steady.where("active_sessions > 0")
+            .select(F.explode(minutes).alias("_m"), "active_sessions")
             .select(F.timestamp_seconds("_m").alias("minute_start"), "active_sessions"))

@@ -126,7 +126,11 @@ def severity_vector(severity: Column, levels: tuple[str, ...] = SEVERITY_LEVELS)
 
 
 def write_period_table(vectors: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write vectors partitioned by period ``end``, replacing only the periods written."""
-    (vectors.write.mode("overwrite")
+    """Write vectors partitioned by period ``end``, replacing only the periods written.
+
+    Rows of a period are brought together first, in several parts if there are many,
+    so that a period gets few files.
+    """
+    (vectors.hint("rebalance", F.col("end")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("end").format(fmt).save(path))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logvec.operators import firewall, reports, rollup, vectors
 from logvec.session import run_folder, use_utc
@@ -43,8 +46,15 @@ def host_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def syslog_lookback_vectors(spark: SparkSession, data_dir: str,
                             end: datetime = SYSLOG_LOOKBACK_END) -> DataFrame:
-    """Six-hour 360-slot scaled traffic vectors per host, straight from raw lines."""
-    return vectors.lookback_vectors(host_minute_totals(spark, data_dir), end)
+    """Six-hour 360-slot scaled traffic vectors per host, straight from raw lines.
+
+    A line of the period holds its date as text, so all other lines go before parsing.
+    """
+    dates = {f"{t:%Y/%m/%d}" for t in (end - timedelta(hours=6), end)}
+    lines = _lines(spark, data_dir).where(
+        reduce(or_, [F.col("value").contains(d) for d in sorted(dates)]))
+    minutes = rollup.host_minute_totals(firewall.parse_events(lines, TRAFFIC), TRAFFIC)
+    return vectors.lookback_vectors(minutes, end)
 
 
 def host_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:

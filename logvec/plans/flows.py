@@ -147,8 +147,7 @@ def approx_internal_host_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hosts(spark: SparkSession, data_dir: str, n: int = TOP_HOSTS) -> DataFrame:
     """The ``n`` discovered hosts taking part in the most records (ties by host)."""
-    records = discovery_records(spark, data_dir)
-    counts = datasets.host_appearance(records, datasets.distinct_marked_hosts(records))
+    counts = datasets.host_appearance(discovery_records(spark, data_dir))
     ranked = top_k(counts, [], [F.col("appearance").desc(), F.col("host").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "host", "appearance")
 
