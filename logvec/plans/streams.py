@@ -109,6 +109,27 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def rollup_corrections(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Complete totals of the host minutes whose streamed rollup misses late events.
+
+    Published as keyed messages to a table partitioned by rollup topic. Put in place of
+    the streamed totals, they make every minute complete.
+    """
+    use_utc(spark)
+    folder = folder or run_folder(spark, "rollup_corrections")
+    parts = []
+    for spec in (TRAFFIC, THREAT):
+        events = feeds.rollup_events(read_table(spark, data_dir, "fw_syslog"), spec)
+        late = rollup.late_corrections(rollup.mark_late(events, spec), spec)
+        parts.append(rollup.rollup_message(late).withColumn("topic", F.lit(spec.rollup_topic)))
+    messages = parts[0].unionByName(parts[1])
+    (messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic").parquet(f"{folder}/corrections"))
+    return spark.read.schema(messages.schema).parquet(f"{folder}/corrections").select(
+        "topic", "host", "window_start", "streamed_appearance", "appearance", "bytes_received",
+        "bytes_sent")
+
+
 def _final_by_batch(changelog: DataFrame, keys: list[str], value: str) -> DataFrame:
     return (changelog.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value)))
 
@@ -329,6 +350,22 @@ SELECT 'THREAT', count(*) FILTER (WHERE NOT counted), count(*) FILTER (WHERE cou
 FROM ({_counted_sql(_events_with_arrival('threat'), 'receive_time_timestamp', ())}) t
 WHERE receive_time_timestamp IS NOT NULL"""
 
+
+def _corrections_sql(topic: str, kind: str, ts: str, received: str, sent: str) -> str:
+    return f"""
+SELECT '{topic}' AS topic, host, date_trunc('minute', {ts}) AS window_start,
+       count(*) FILTER (WHERE counted) AS streamed_appearance, count(*) AS appearance,
+       CAST({received} AS DECIMAL(38,0)) AS bytes_received, CAST({sent} AS DECIMAL(38,0)) AS bytes_sent
+FROM ({_counted_sql(_events_with_arrival(kind), ts, ())}) r WHERE {ts} IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE counted) < count(*)"""
+
+
+ROLLUP_CORRECTIONS_SQL = (
+    _corrections_sql("traffic_windowed_appearance", "traffic", "start_time_timestamp",
+                     "sum(bytes_received)", "sum(bytes_sent)") + "\nUNION ALL"
+    + _corrections_sql("threat_windowed_appearance", "threat", "receive_time_timestamp",
+                       "NULL", "NULL"))
+
 SLIDING_HOST_COUNTS_SQL = f"""
 SELECT host, make_timestamp(s * 1000000) AS window_start, s AS window_unix_ts, count(*) AS event_count
 FROM (SELECT host, unnest([start_time_unix_ts // 300 * 300, start_time_unix_ts // 300 * 300 - 300]) AS s

@@ -67,6 +67,7 @@ CASES = {
     "threat_minute_rollup_stream": (streams.threat_minute_rollup_stream,
                                     streams.THREAT_MINUTE_ROLLUP_STREAM_SQL),
     "late_rows_report": (streams.late_rows_report, streams.LATE_ROWS_REPORT_SQL),
+    "rollup_corrections": (streams.rollup_corrections, streams.ROLLUP_CORRECTIONS_SQL),
     "sliding_host_counts": (streams.sliding_host_counts, streams.SLIDING_HOST_COUNTS_SQL),
     "recent_host_counts": (streams.recent_host_counts, streams.RECENT_HOST_COUNTS_SQL),
     "running_host_counts": (streams.running_host_counts, streams.RUNNING_HOST_COUNTS_SQL),
