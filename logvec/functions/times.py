@@ -14,3 +14,9 @@ def parse_time(text: Column, fmt: str) -> Column:
 def unix_seconds(ts: Column) -> Column:
     """Epoch seconds of a timestamp as bigint."""
     return F.unix_seconds(ts)
+
+
+def epoch_time(seconds: str | Column) -> Column:
+    """Seconds since the epoch as a UTC timestamp; null past the year 9999, either way."""
+    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.when(F.abs(seconds) < 253_402_300_800, F.timestamp_seconds(seconds))

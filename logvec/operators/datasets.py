@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logvec.operators.vectors import slot_vectors
+from logvec.operators.vectors import gather_slots, lay_out_slots
 from logvec.specs import FLOW_FEATURES, INTERNAL_MARKER
 
 DAY_SLOTS = 1440
+
+
 def cohort_roster(roster: DataFrame) -> DataFrame:
     """Configured roster with its label index: abnormal hosts first, by member number."""
     n_abnormal = roster.where(F.col("cohort") == "abnormal").count()
@@ -67,19 +69,16 @@ def daily_vectors(points: DataFrame, grid: DataFrame, split_days: tuple,
     day with any label columns. ``split`` is test for ``split_days``, else train.
     """
     slot = (F.hour("window_start") * 60 + F.minute("window_start"))
-    vectors = slot_vectors(points.withColumn("_slot", slot), ["host", "day"], "_slot",
-                           DAY_SLOTS, features)
-    zeros = F.array_repeat(F.lit(0.0), DAY_SLOTS)
-    joined = grid.join(vectors, ["host", "day"], "left")
+    gathered = gather_slots(points.withColumn("_slot", slot), ["host", "day"], "_slot",
+                            DAY_SLOTS, features)
+    vectors = lay_out_slots(grid.join(gathered, ["host", "day"], "left"), grid.columns,
+                            DAY_SLOTS, features)
     labels = [c for c in grid.columns if c not in ("host", "day")]
     split = F.when(F.col("day").isin(*[F.lit(d) for d in split_days]), "test").otherwise("train")
-    long = joined.select(
+    return vectors.select(
         split.alias("split"), "day", "host", *labels,
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"),
-                                     F.coalesce(F.col(f), zeros).alias("vector"))
-                            for f in features])).alias("_fv"))
-    return long.select("split", F.col("_fv.feature").alias("feature"), "day", "host",
-                       *labels, F.col("_fv.vector").alias("vector"))
+        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("vector"))
+                           for f in features])))
 
 
 def distinct_marked_hosts(records: DataFrame, marker: str = INTERNAL_MARKER,

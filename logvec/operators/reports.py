@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvec.functions.fields import safe_sum
@@ -50,12 +50,16 @@ def top_talkers_hourly(traffic: DataFrame, k: int = 10) -> DataFrame:
                          F.col("total_bytes").cast("bigint"))
 
 
+def traffic_peer() -> Column:
+    """The other end of an event than its host; null if both ends are the same."""
+    return (F.when(F.col("source_address") == F.col("destination_address"), F.lit(None))
+            .when(F.col("host") == F.col("source_address"), F.col("destination_address"))
+            .otherwise(F.col("source_address")))
+
+
 def _peers(traffic: DataFrame) -> DataFrame:
-    peer = F.when(F.col("source_address") == F.col("destination_address"), F.lit(None)) \
-        .when(F.col("host") == F.col("source_address"), F.col("destination_address")) \
-        .otherwise(F.col("source_address"))
     return (traffic.where(F.col("start_time_timestamp").isNotNull())
-            .select("host", F.to_date("start_time_timestamp").alias("day"), peer.alias("peer")))
+            .select("host", F.to_date("start_time_timestamp").alias("day"), traffic_peer().alias("peer")))
 
 
 def host_peer_fanout(traffic: DataFrame) -> DataFrame:

@@ -136,42 +136,64 @@ def _segment_summary(events: DataFrame) -> DataFrame:
                                    pos.alias("p")), F.when(is_open, pos)).alias("_open"),
                  F.max_by(F.struct("cn", "ou", pos.alias("p")), F.when(is_bind, pos)).alias("_bind"),
                  F.max_by(F.struct(F.col("event_time").alias("t")), F.when(is_close, pos))
-                  .alias("_close")))
+                  .alias("_close"), F.max("event_time").alias("_latest")))
 
 
-def _session_columns(summary: DataFrame) -> list[Column]:
-    bound = F.col("_bind").isNotNull() & (F.col("_bind.p") > F.col("_open.p"))
-    return [F.col("connection_id"), F.col("_open.source_ip").alias("source_ip"),
-            F.col("_open.source_port").alias("source_port"),
-            F.col("_open.t").alias("started_time")]
+SESSION_COLUMNS = ("connection_id", "source_ip", "source_port", "started_time", "finished_time",
+                   "cn", "ou")
+
+
+def _all_sessions(events: DataFrame) -> DataFrame:
+    """A row for each segment; one without an open has no ``started_time`` and is no session.
+
+    In a segment the first open starts the session, the last bind after that open
+    sets cn and ou, and the close ends it. ``finished_time`` is null while it is live.
+    """
+    bound = F.col("_bind.p") > F.col("_open.p")
+    return _segment_summary(events).select(
+        "connection_id", "_open.source_ip", "_open.source_port", F.col("_open.t").alias("started_time"),
+        F.col("_close.t").alias("finished_time"), F.when(bound, F.col("_bind.cn")).alias("cn"),
+        F.when(bound, F.col("_bind.ou")).alias("ou"), "_latest")
 
 
 def sessions_from_events(events: DataFrame) -> DataFrame:
-    """Closed sessions from ordered events (``seq`` gives the line order).
+    """Closed sessions from events ordered by ``_pos``.
 
-    Per connection id, events are cut into segments ending at each close. In a
-    segment the first open starts the session, the last bind after that open
-    sets cn and ou, and the close emits it. A segment without an open (a close
-    or bind with nothing live) emits nothing, and the last, unclosed segment
-    emits nothing either.
+    Per connection id, events are cut into segments ending at each close. A segment
+    without an open (a close or bind with nothing live) emits nothing, and the last,
+    unclosed segment emits nothing either.
     """
-    s = _segment_summary(events)
-    bound = F.col("_bind").isNotNull() & (F.col("_bind.p") > F.col("_open.p"))
-    return (s.where(F.col("_open").isNotNull() & F.col("_close").isNotNull())
-            .select(*_session_columns(s),
-                    F.col("_close.t").alias("finished_time"),
-                    F.when(bound, F.col("_bind.cn")).alias("cn"),
-                    F.when(bound, F.col("_bind.ou")).alias("ou")))
+    return (_all_sessions(events).where("started_time IS NOT NULL AND finished_time IS NOT NULL")
+            .select(*SESSION_COLUMNS))
 
 
 def unclosed_from_events(events: DataFrame) -> DataFrame:
     """Connections live after the last line: an open in the last segment, no close."""
-    s = _segment_summary(events)
-    bound = F.col("_bind").isNotNull() & (F.col("_bind.p") > F.col("_open.p"))
-    return (s.where(F.col("_open").isNotNull() & F.col("_close").isNull())
-            .select(*_session_columns(s),
-                    F.when(bound, F.col("_bind.cn")).alias("cn"),
-                    F.when(bound, F.col("_bind.ou")).alias("ou")))
+    return (_all_sessions(events).where("started_time IS NOT NULL AND finished_time IS NULL")
+            .select(*[c for c in SESSION_COLUMNS if c != "finished_time"]))
+
+
+def duration_outliers(lines: DataFrame, least_sessions: int = 10, least_seconds: int = 3600,
+                      factor: float = 10) -> DataFrame:
+    """Sessions, closed or live, that last much longer than their identity's usual ones.
+
+    Usual is the median of the identity's closed sessions, if it has at least
+    ``least_sessions``. A live session lasts until the latest open or close in the logs.
+    An outlier lasts over ``least_seconds`` and over ``factor`` times the usual.
+    """
+    found = _all_sessions(ordered_events(lines)).checkpoint()
+    latest = found.agg(F.max("_latest")).first()[0]
+    until = F.coalesce("finished_time", F.lit(latest).cast("timestamp"))
+    timed = (found.where("started_time IS NOT NULL AND cn IS NOT NULL")
+             .select("connection_id", "cn", "source_ip", "started_time", "finished_time",
+                     F.col("finished_time").isNull().alias("still_open"),
+                     (F.unix_seconds(until) - F.unix_seconds("started_time")).alias("seconds")))
+    usual = (timed.where("NOT still_open").groupBy("cn")
+             .agg(F.percentile("seconds", 0.5).alias("usual_seconds"), F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") >= least_sessions).drop("_n"))
+    long = timed.where(F.col("seconds") > least_seconds)
+    return (long.join(usual, "cn").where(F.col("seconds") > factor * F.col("usual_seconds"))
+            .select(*timed.columns, "usual_seconds"))
 
 
 def ordered_events(lines: DataFrame) -> DataFrame:

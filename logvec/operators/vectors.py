@@ -12,29 +12,30 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logvec.specs import SEVERITY_LEVELS
+from logvec.functions.times import epoch_time
+from logvec.specs import SEVERITY_LEVELS, THREAT, TRAFFIC
 
 
 def _dense(points: str, value: str, filler: str, n_slots: int) -> str:
     """SQL laying sorted points ``(s, ...)`` on slots 0..n-1 in one linear pass.
 
-    ``value`` maps a point ``p`` to its slot value; empty slots get ``filler``.
+    ``value`` maps a point ``p`` to its slot value; empty slots get ``filler``, and
+    so does every slot when there are no points.
     """
-    return (f"if(size({points}) = 0, array_repeat({filler}, {n_slots}), concat("
+    return (f"if(size({points}) > 0, concat("
             f"flatten(transform({points}, (p, j) -> concat("
             f"array_repeat({filler}, p.s - if(j = 0, 0, {points}[j - 1].s + 1)), array({value})))), "
-            f"array_repeat({filler}, {n_slots} - 1 - try_element_at({points}, -1).s)))")
+            f"array_repeat({filler}, {n_slots} - 1 - try_element_at({points}, -1).s)), "
+            f"array_repeat({filler}, {n_slots}))")
 
 
-def slot_vectors(points: DataFrame, keys: list[str], slot: str, n_slots: int,
-                 features: tuple[str, ...], scale: bool = True) -> DataFrame:
-    """One row per key with a ``n_slots`` double array per feature.
+def gather_slots(points: DataFrame, keys: list[str], slot: str, n_slots: int,
+                 features: tuple[str, ...]) -> DataFrame:
+    """One row per key with its non-empty slots and each feature's bounds, still sparse.
 
     ``points`` holds at most one row per key and slot, with ``0 <= slot <
-    n_slots``; null feature values count as 0. With ``scale`` each array is
-    min-max scaled over all its slots, zeros included; a constant one becomes
-    all zeros. The bounds come from the same aggregation that gathers the
-    points (an empty slot widens them to 0), so scaling costs O(1) per slot.
+    n_slots``; null feature values count as 0. An empty slot widens the bounds to 0.
+    Join such rows to others before :func:`lay_out_slots`, not after.
     """
     values = {f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features}
     entry = F.struct(F.col(slot).cast("int").alias("s"), *[v.alias(f) for f, v in values.items()])
@@ -49,7 +50,16 @@ def slot_vectors(points: DataFrame, keys: list[str], slot: str, n_slots: int,
         lo = F.when(gap, F.least(F.col(f"_lo_{f}"), F.lit(0.0))).otherwise(F.col(f"_lo_{f}"))
         hi = F.when(gap, F.greatest(F.col(f"_hi_{f}"), F.lit(0.0))).otherwise(F.col(f"_hi_{f}"))
         bounds += [lo.alias(f"_lo_{f}"), hi.alias(f"_hi_{f}")]
-    bounded = gathered.select(*keys, "_points", *bounds)
+    return gathered.select(*keys, "_points", *bounds)
+
+
+def lay_out_slots(gathered: DataFrame, others: list[str], n_slots: int,
+                  features: tuple[str, ...], scale: bool = True) -> DataFrame:
+    """``others`` and a ``n_slots`` double array per feature from gathered slots.
+
+    With ``scale`` each array is min-max scaled over all its slots, zeros included; a
+    constant one becomes all zeros. Rows without points (an outer join) are all zeros.
+    """
     arrays = []
     for f in features:
         if scale:
@@ -59,7 +69,14 @@ def slot_vectors(points: DataFrame, keys: list[str], slot: str, n_slots: int,
         else:
             value, filler = f"p.`{f}`", "0D"
         arrays.append(F.expr(_dense("_points", value, filler, n_slots)).alias(f))
-    return bounded.select(*keys, *arrays)
+    return gathered.select(*others, *arrays)
+
+
+def slot_vectors(points: DataFrame, keys: list[str], slot: str, n_slots: int,
+                 features: tuple[str, ...], scale: bool = True) -> DataFrame:
+    """One row per key with a ``n_slots`` double array per feature."""
+    return lay_out_slots(gather_slots(points, keys, slot, n_slots, features),
+                         keys, n_slots, features, scale)
 
 
 def _ts(value) -> Column:
@@ -134,3 +151,35 @@ def write_period_table(vectors: DataFrame, path: str, fmt: str = "parquet") -> N
     (vectors.hint("rebalance", F.col("end")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("end").format(fmt).save(path))
+
+
+def scheduled_inputs(rollups: DataFrame, threats: DataFrame, hop_hours: int = 3,
+                     length_hours: int = 6) -> DataFrame:
+    """What a run at each period end would have built, from what was published by then.
+
+    ``rollups`` are landed changelog messages of both topics and ``threats`` landed
+    threat events, both with ``publish_ts``. One row per end and host with either:
+    the scaled traffic and threat vectors and the severity counts, zeros where the host
+    lacks one. A message counts at an end only if published before it. Messages
+    without a host or an event time are left out.
+    """
+    def known(messages: DataFrame, seconds: str) -> DataFrame:
+        timed = messages.where(F.col("host").isNotNull()).withColumn("_at", epoch_time(seconds))
+        return (with_hopping_ends(timed, "_at", hop_hours, length_hours)
+                .where(F.col("publish_ts") < F.col("end")))
+
+    threat = F.col("topic") == THREAT.rollup_topic
+    totals = {"threat_appearance": F.when(threat, F.col("appearance"))}
+    totals |= {f: F.when(~threat, F.col(f)) for f in TRAFFIC.features}
+    minutes = (known(rollups, "window_unix_ts").groupBy("host", "start", "end", "window_unix_ts")
+               .agg(*[F.max(total).alias(f) for f, total in totals.items()])
+               .withColumn("_slot", F.floor((F.col("window_unix_ts") - F.unix_seconds("start")) / 60)))
+    slots = length_hours * 60
+    gathered = gather_slots(minutes, ["end", "host"], "_slot", slots, tuple(totals))
+    counts = (known(threats, "receive_time_unix_ts").groupBy("end", "host")
+              .agg(severity_vector(F.col("severity")).alias("severity")))
+    none = F.array_repeat(F.lit(0).cast("bigint"), len(SEVERITY_LEVELS))
+    both = (gathered.join(counts, ["end", "host"], "full")
+            .withColumn("severity", F.coalesce("severity", none)))
+    return (lay_out_slots(both, ["end", "host", "severity"], slots, tuple(totals))
+            .select("end", "host", *TRAFFIC.features, "threat_appearance", "severity"))

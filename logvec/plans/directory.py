@@ -56,6 +56,12 @@ def unclosed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.unclosed_connections(_lines(spark, data_dir))
 
 
+def session_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived sessions that last much longer than their identity's usual ones."""
+    use_utc(spark)
+    return sessions.duration_outliers(read_table(spark, data_dir, "ldap_archive"))
+
+
 def directory_user_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cn and day: sessions, connected seconds and distinct client addresses."""
     return reports.directory_user_daily_usage(session_table(spark, data_dir))
@@ -168,3 +174,15 @@ FROM ({LDAP_SESSIONS_SQL}) s,
                      INTERVAL 1 MINUTE) g(m)
 WHERE finished_time >= date_trunc('minute', started_time)
 GROUP BY m"""
+
+SESSION_DURATION_OUTLIERS_SQL = f"""
+WITH s AS (
+  SELECT *, close_pos IS NULL AS still_open,
+         CAST(epoch(coalesce(finished_time, (SELECT max(event_time) FROM ({LDAP_EVENTS_SQL}) e)))
+              - epoch(started_time) AS BIGINT) AS seconds
+  FROM ({_SEGMENTS_SQL}) a WHERE cn IS NOT NULL),
+u AS (SELECT cn, median(seconds) AS usual_seconds FROM s WHERE NOT still_open
+      GROUP BY cn HAVING count(*) >= 10)
+SELECT connection_id, cn, source_ip, started_time, finished_time, still_open, seconds, usual_seconds
+FROM s JOIN u USING (cn) WHERE seconds > 3600 AND seconds > 10 * usual_seconds
+""".replace("FROM ldap_logs", "FROM ldap_archive")

@@ -54,7 +54,6 @@ TRAFFIC = LogSpec("TRAFFIC", TRAFFIC_FIELDS, TRAFFIC_COUNTERS, "start_time",
                   "traffic_log", "traffic_windowed_appearance")
 THREAT = LogSpec("THREAT", THREAT_FIELDS, (), "receive_time", ("appearance",),
                  "threat_log", "threat_windowed_appearance")
-LOG_SPECS = {"traffic": TRAFFIC, "threat": THREAT}
 
 # Compact flow file columns, in file order (received bytes before sent bytes).
 FLOW_COLUMNS = (

@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("fw_syslog", "flow_logs", "ldap_logs", "bus_messages", "host_roster")
+TABLES = ("fw_syslog", "flow_logs", "ldap_logs", "bus_messages", "host_roster",
+          "fw_archive", "ldap_archive")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,7 @@ Runs on the smallest scale and on the odd tables (nulls, repeats, junk).
 
 import pytest
 
-from logvec.plans import datasets, directory, firewall, flows, landed, streams
+from logvec.plans import datasets, directory, firewall, flows, hunting, landed, streams
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -80,6 +80,12 @@ CASES = {
     "dataset_coverage_audit": (datasets.dataset_coverage_audit, datasets.DATASET_COVERAGE_AUDIT_SQL),
     "vector_quality_audit": (datasets.vector_quality_audit, datasets.VECTOR_QUALITY_AUDIT_SQL),
     "dataset_split_loader": (datasets.dataset_split_loader, datasets.DATASET_SPLIT_LOADER_SQL),
+    "scheduled_vector_run": (landed.scheduled_vector_run, landed.SCHEDULED_VECTOR_RUN_SQL),
+    "session_duration_outliers": (directory.session_duration_outliers,
+                                  directory.SESSION_DURATION_OUTLIERS_SQL),
+    "internal_scan_suspects": (hunting.internal_scan_suspects, hunting.INTERNAL_SCAN_SUSPECTS_SQL),
+    "threat_contact_trace": (hunting.threat_contact_trace, hunting.THREAT_CONTACT_TRACE_SQL),
+    "threat_traffic_context": (hunting.threat_traffic_context, hunting.THREAT_TRAFFIC_CONTEXT_SQL),
 }
 
 
@@ -89,11 +95,7 @@ def test_matches_reference_sql_smallest_scale(spark, sf001, name):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-ODD_CASES = sorted(n for n in CASES
-                   if not n.endswith(("_stream", "_feed", "_landing", "_dataset", "_audit", "_loader")))
-
-
-@pytest.mark.parametrize("name", ODD_CASES)
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), duck(odd), sql)

@@ -103,3 +103,25 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     df = spark.range(0, 1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
     plan = top_k(df, ["g"], [F.desc("v")], 5)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_lookback_jobs_read_only_the_landed_dates_they_need(spark, sf001):
+    from logvec.plans import landed
+
+    folder = landed.land(spark, sf001)
+    for job in (landed.traffic_lookback_vectors, landed.threat_lookback_vectors,
+                landed.severity_vectors, landed.recent_host_series):
+        straight, dated = job(spark, sf001), job(spark, sf001, landed=folder)
+        assert sorted(map(str, dated.collect())) == sorted(map(str, straight.collect()))
+    plan = landed.recent_host_series(spark, sf001, landed=folder)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [" in plan and "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_unreadable_event_times_do_not_end_a_job(spark):
+    from logvec.operators.rollup import collapse_changelog
+
+    landed = spark.createDataFrame(
+        [("t", "h", 2**63 - 1, 1, 1, 1), ("t", "h", 60, 2, 2, 2)],
+        "topic string, host string, window_unix_ts bigint, appearance bigint, bytes_received bigint, bytes_sent bigint")
+    assert {r.window_unix_ts: r.window_start is None for r in collapse_changelog(landed).collect()} == {
+        2**63 - 1: True, 60: False}
