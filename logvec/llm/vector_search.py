@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logvec.session import run_folder
+
 QUERIES_PER_BLOCK = 4096
 TILE_ROWS = 2048
 PAIRS_AT_ONCE = 50_000
@@ -98,7 +100,7 @@ def tiles(batch: pd.DataFrame, rows: int = TILE_ROWS) -> Iterator[Tile]:
 
 
 def query_blocks(queries: DataFrame, size: int) -> Iterator[list[Tile]]:
-    """Queries brought to the driver at most ``size`` at a time."""
+    """Queries at most ``size`` at a time; the driver never holds more than one block."""
     rows = queries.toLocalIterator(prefetchPartitions=False)
     while block := [row for _, row in zip(range(size), rows)]:
         yield list(tiles(pd.DataFrame(block, columns=["vec_id", "embedding"]), size))
@@ -113,10 +115,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5,
     is never among its results. Vectors that are null, empty, zero or hold null
     or non-finite components take no part, and vectors are only compared with
     those of their length. Rows that repeat a ``vec_id`` are vectors of their
-    own. Without usable queries the result is empty.
+    own. Without usable queries the result is empty. What a block of queries finds is
+    written to the shared work folder before the next block is read.
     """
     spark, vectors = vectors.sparkSession, vectors.select("vec_id", "embedding")
-    found = spark.createDataFrame([], FOUND)
+    path = run_folder(spark, "nearest")
+    spark.createDataFrame([], FOUND).write.parquet(path)
     for of_length in query_blocks(queries.select("vec_id", "embedding"), block):
         shared = spark.sparkContext.broadcast(of_length)
 
@@ -133,7 +137,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5,
                     [(q, -v, s) for q, heap in zip(queries.ids, heaps) for s, v in heap],
                     columns=["query_id", "vec_id", "score"])
 
-        found = found.union(vectors.mapInPandas(search, FOUND))
+        vectors.mapInPandas(search, FOUND).write.mode("append").parquet(path)
+        shared.destroy()
+    found = spark.read.schema(FOUND).parquet(path)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
