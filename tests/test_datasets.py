@@ -94,15 +94,16 @@ def test_classifiers_score_only_active_test_days(spark, sf001):
                for r in scored)
 
 
-def test_classifiers_recognise_hosts_and_cohorts(spark):
+def test_classifiers_recognise_hosts_and_cohorts(spark, scratch):
     import os
 
     from tests.conftest import data_root
 
     busy = os.path.join(data_root(), "sf0.1")
-    ident = dataset_jobs.host_identity_classifier(spark, busy)
+    out = dataset_jobs.build_cohort_dataset(spark, busy, scratch)
+    ident = dataset_jobs.host_identity_classifier(spark, busy, out)
     assert ident.agg(F.avg((F.col("host") == F.col("predicted_host")).cast("int"))).first()[0] >= 0.25
     roster = spark.read.parquet(f"{busy}/host_roster.parquet").select("host", "cohort")
-    rates = (dataset_jobs.abnormal_host_classifier(spark, busy).join(roster, "host").groupBy("cohort")
+    rates = (dataset_jobs.abnormal_host_classifier(spark, busy, out).join(roster, "host").groupBy("cohort")
              .agg(F.avg((F.col("predicted_abnormal") == (F.col("cohort") == "abnormal")).cast("int")).alias("rate")))
     assert rates.agg(F.avg("rate")).first()[0] >= 0.75
