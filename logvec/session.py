@@ -17,8 +17,8 @@ def build_session(app: str = "logvec", master: str | None = None,
     Times are UTC throughout, adaptive execution re-plans joins, splits
     skewed partitions and coalesces small ones at run time, streaming state
     lives in RocksDB (off the JVM heap, with changelog checkpoints) so large
-    per-host or per-connection state does not pressure executors, and the web
-    UI stays off.
+    per-host or per-connection state does not pressure executors, Spark deletes
+    its lineage checkpoints once nothing uses them, and the web UI stays off.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -32,6 +32,7 @@ def build_session(app: str = "logvec", master: str | None = None,
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
