@@ -4,9 +4,9 @@ The model is a hierarchy of Chinese restaurants. The word before picks one of
 ``CONTEXTS`` context restaurants; they all share one parent, the restaurant of
 single words, whose own parent is uniform over the vocabulary. A customer is a
 token; the tables that serve a word in the contexts are its customers in the
-parent. How many tables serve a word is drawn by Gibbs sampling: given the other
-restaurants' totals, each word's customers are seated anew. The probability of a
-token is averaged over several sweeps.
+parent. How many tables serve a word is drawn by Gibbs sampling, from its distribution
+given all other tables as the last sweep left them. The probability of a token is
+averaged over several sweeps.
 
 Work is dealt by word. A task holds all tokens of its words, so counts, tables and
 probabilities of a word never leave it; between sweeps only totals travel: one
@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -35,8 +36,9 @@ from .toxicity import held_out
 
 CONTEXTS = 1 << 16
 FREQUENT = 1e-5
-SWEEPS = 3
-BURN_IN = 1  # sweeps before the first that counts
+SWEEPS = 8
+BURN_IN = 4  # sweeps before the first that counts
+EXACT = 1024  # customers of a word up to which the distribution of its tables is summed in full
 # Discount and strength, of the contexts and of their parent.
 CONTEXT_PRIOR = (0.8, 4.0)
 WORD_PRIOR = (0.7, 20.0)
@@ -158,24 +160,60 @@ def merge(bucket: pd.DataFrame) -> pd.DataFrame:
         "uses": pack(np.bincount(pair, minlength=len(pairs))), "docs": pack(doc[order])})
 
 
+@lru_cache
+def seatings(discount: float) -> np.ndarray:
+    """Log weight of all ways to seat n customers at t tables, by n and t (generalized Stirling numbers)."""
+    table = np.full((EXACT + 1, EXACT + 2), -np.inf)
+    table[1, 1] = 0.0
+    t = np.arange(1, EXACT + 2)
+    for n in range(1, EXACT):
+        table[n + 1, 1:] = np.logaddexp(table[n, :-1], np.log(np.maximum(n - discount * t, 1e-300)) + table[n, 1:])
+    return table
+
+
 def seat(customers: np.ndarray, discount: float, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables after seating each word's customers one by one.
+    """Draw how many tables serve each word's customers.
 
-    With t tables and i seated, the next opens a table in proportion to
-    ``opening`` and joins one in proportion to i - discount * t. Beyond 64,
-    customers come in groups of a sixty-fourth of those seated.
+    The chance of t tables is in proportion to ``opening`` ** t times the weight of
+    all ways to seat the customers at t tables.
     """
     tables = np.minimum(customers, 1)
-    live, seated = np.flatnonzero(customers > 1), 1
-    while len(live):
-        group = np.minimum(max(1, seated // 64), customers[live] - seated)
-        weight = opening[live]
-        tables[live] += rng.binomial(group, weight / (weight + seated - discount * tables[live]))
-        seated += max(1, seated // 64)
-        live = live[customers[live] > seated]
+    some = np.flatnonzero((customers > 1) & (customers <= EXACT))
+    some = some[np.argsort(customers[some], kind="stable")]
+    for group in np.split(some, np.flatnonzero(np.diff(customers[some])) + 1):
+        if len(group):
+            n = int(customers[group[0]])
+            weight = seatings(discount)[n, 1:n + 1] + np.log(opening[group])[:, None] * np.arange(1, n + 1)
+            weight = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
+            tables[group] = 1 + (weight < (rng.random(len(group)) * weight[:, -1])[:, None]).sum(axis=1)
+    many = np.flatnonzero(customers > EXACT)
+    if len(many):
+        tables[many] = seat_many(customers[many], discount, opening[many], rng)
     return tables
 
 
+def seat_many(customers: np.ndarray, discount: float, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The same for many customers, by the limit of that distribution.
+
+    Without a fixed number of customers, the tables beside that of the first
+    customer would be a Poisson process over table sizes, thinned by x ** size. With
+    x such that the expected number of customers is the given one, fixing the number
+    leaves the mean, to about 2 %, and takes from the variance what the two numbers share.
+    """
+    low, high = np.full(len(customers), -80.0), np.zeros(len(customers))  # of log(1 - x)
+    for _ in range(60):
+        rest = np.exp((low + high) / 2)
+        expected = 1 + (1 - rest) * ((1 - discount) / rest + opening * rest ** (discount - 1))
+        low, high = (np.where(expected > customers, (low + high) / 2, low),
+                     np.where(expected > customers, high, (low + high) / 2))
+    x, rest = -np.expm1(low), np.exp(low)
+    mean = opening * -np.expm1(discount * low) / discount
+    common = opening * x * rest ** (discount - 1)
+    spread = opening * x * rest ** (discount - 2) * (1 - discount * x) + (1 - discount) * x / rest ** 2
+    share = np.clip(common ** 2 / (mean * spread), 1e-9, 1.0)
+    return np.minimum(1 + rng.binomial((mean / share + rng.random(len(mean))).astype(np.int64), share), customers)
+
+
 class Restaurants:
     """The words of one bucket, seated sweep by sweep from the same seeds in every pass."""
 
@@ -191,15 +229,18 @@ class Restaurants:
         if self.shared.any():
             self.counts[self.shared] = totals.frequent_n[self.at]
 
-    def word_probability(self, sweep: int) -> np.ndarray:
-        """The parent's probability of each word after a sweep."""
+    def word_probability(self, sweep: int, without_own: bool = False) -> np.ndarray:
+        """The parent's probability of each pair's word after a sweep, or as if the pair had no tables."""
         total = self.totals.sweeps[sweep]
-        _, customers, tables = self.seated[sweep]
+        own, customers, tables = self.seated[sweep]
         if self.shared.any():
             customers, tables = customers.copy(), tables.copy()
             customers[self.shared] = total["frequent"][self.at]
             tables[self.shared] = total["frequent_tables"][self.at]
-        return parent_probability(customers, tables, total, self.totals.vocabulary)
+        if not without_own:
+            return parent_probability(customers, tables, total, self.totals.vocabulary)[self.word]
+        others = customers[self.word] - own
+        return parent_probability(others, np.minimum(tables[self.word], others), total, self.totals.vocabulary)
 
     def run(self, sweeps: int) -> None:
         """Seat everyone ``sweeps`` times; the first time, each pair gets one table."""
@@ -208,9 +249,8 @@ class Restaurants:
             rng = np.random.default_rng((sweep, self.bucket))
             tables = np.minimum(self.n, 1)
             if sweep:
-                discount, strength = CONTEXT_PRIOR
-                opening = strength + discount * self.totals.sweeps[sweep - 1]["contexts"][self.context]
-                tables = seat(self.n, discount, opening * self.word_probability(sweep - 1)[self.word], rng)
+                opening = self.totals.sweeps[sweep - 1]["openings"][self.context]
+                tables = seat(self.n, CONTEXT_PRIOR[0], opening * self.word_probability(sweep - 1, True), rng)
             customers = np.bincount(self.word, tables, len(self.words)).astype(np.int64)
             self.seated.append((tables, customers, parent_tables(customers, sweep, self.totals, rng)))
 
@@ -219,14 +259,19 @@ class Restaurants:
         discount, strength = CONTEXT_PRIOR
         all_, tables = self.totals.customers[self.context], self.totals.sweeps[sweep]["contexts"][self.context]
         own = np.maximum(self.n - discount * self.seated[sweep][0], 0)
-        return (own + (strength + discount * tables) * self.word_probability(sweep)[self.word]) / (strength + all_)
+        return (own + (strength + discount * tables) * self.word_probability(sweep)) / (strength + all_)
 
 
 def parent_tables(customers: np.ndarray, sweep: int, totals: Totals, rng: np.random.Generator) -> np.ndarray:
     discount, strength = WORD_PRIOR
-    before = totals.sweeps[sweep - 1]["word_tables"] if sweep else totals.vocabulary
-    opening = (strength + discount * before) / (totals.vocabulary + 1)
-    return seat(customers, discount, np.full(len(customers), opening), rng)
+    opening = totals.sweeps[sweep - 1]["word_opening"] if sweep else strength + discount * totals.vocabulary
+    return seat(customers, discount, np.full(len(customers), opening / (totals.vocabulary + 1)), rng)
+
+
+def draw_opening(tables: np.ndarray | int, prior: tuple[float, float], rng: np.random.Generator) -> np.ndarray | float:
+    """A restaurant's weight of a new table. Given this draw, its words' tables do not depend on each other."""
+    discount, strength = prior
+    return discount * rng.standard_gamma(strength / discount + tables)
 
 
 def parent_probability(customers, tables, total: dict, vocabulary: int) -> np.ndarray:
@@ -268,10 +313,13 @@ def add_sweep(restaurants: DataFrame, totals: Totals) -> None:
     if not sweep:
         totals.customers = column("customers", CONTEXTS)
     frequent, rare = column("frequent", len(totals.frequent)), column("rare", 2)
-    tables = parent_tables(frequent, sweep, totals, np.random.default_rng((sweep, 1 << 40)))
+    rng = np.random.default_rng((sweep, 1 << 40))
+    tables = parent_tables(frequent, sweep, totals, rng)
+    contexts, word_tables = column("context", CONTEXTS), int(tables.sum() + rare[1])
     totals.sweeps.append({
-        "contexts": column("context", CONTEXTS), "frequent": frequent, "frequent_tables": tables,
-        "word_customers": int(frequent.sum() + rare[0]), "word_tables": int(tables.sum() + rare[1])})
+        "contexts": contexts, "openings": draw_opening(contexts, CONTEXT_PRIOR, rng),
+        "frequent": frequent, "frequent_tables": tables, "word_customers": int(frequent.sum() + rare[0]),
+        "word_tables": word_tables, "word_opening": draw_opening(word_tables, WORD_PRIOR, rng)})
 
 
 def score(batches: Iterator[pd.DataFrame], totals: Totals) -> Iterator[pd.DataFrame]:

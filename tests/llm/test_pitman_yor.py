@@ -70,18 +70,23 @@ def test_probabilities_sum_to_one(spark):
 
 
 def test_seating():
+    """Tables follow their distribution given the customers, summed here seat by seat."""
     rng = np.random.default_rng(1)
-    n = np.array([0, 1, 2, 50, 5000] * 400)
-    tables = seat(n, 0.5, np.full(len(n), 2.0), rng)
-    assert (tables <= n).all() and (tables[n > 0] >= 1).all() and (tables[n == 0] == 0).all()
-    mean = []
-    for size in (2, 50, 5000):
-        t = 1.0
-        for i in range(1, size):
-            t += 2.0 / (2.0 + i - 0.5 * t)
-        mean.append(t)
-        assert abs(tables[n == size].mean() - t) < 0.08 * t + 0.05
-    assert mean == sorted(mean)
+    for discount, opening in ((0.8, 1.0), (0.8, 0.01), (0.5, 2.0), (0.8, 40.0), (0.7, 900.0)):
+        weight = np.array([0.0, 1.0])
+        for size in range(1, 1501):
+            if size in (1, 2, 50, 1024, 1025, 1500):
+                chance, t = weight / weight.sum(), np.arange(len(weight))
+                mean = (chance * t).sum()
+                sd = math.sqrt((chance * (t - mean) ** 2).sum())
+                drawn = seat(np.full(4000, size), discount, np.full(4000, opening), rng)
+                assert 1 <= drawn.min() and drawn.max() <= size
+                assert abs(drawn.mean() - mean) < 0.08 * sd + 0.003 * mean, (discount, opening, size)
+                assert abs(drawn.std() - sd) < 0.1 * sd + 0.05, (discount, opening, size)
+            weight = np.append(weight * np.maximum(size - discount * np.arange(len(weight)), 0), 0.0) \
+                + np.append(0.0, weight * opening)
+            weight /= weight.sum()
+    assert (seat(np.array([0, 1]), 0.5, np.ones(2), rng) == [0, 1]).all()
 
 
 def test_pack_round_trip():
