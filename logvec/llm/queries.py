@@ -39,9 +39,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document cut into sampled vocabulary pieces, as model input."""
+    """Every document cut into sampled vocabulary pieces, with the digest of the text decoded from them."""
     prepare(spark)
-    return pieces.encoded(read_table(spark, data_dir, "documents"), pieces.tokenizer_path())
+    cut = pieces.encoded(read_table(spark, data_dir, "documents"), pieces.tokenizer_path(), with_text=True)
+    return cut.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter
 from itertools import combinations
@@ -6,6 +7,7 @@ import numpy as np
 import pytest
 
 from logvec.llm.pieces import Pieces, decode, decoded, encoded, sample, tokenizer_path
+from logvec.llm.queries import document_pieces
 
 from .rows import ODD, frame, prose
 
@@ -47,6 +49,12 @@ def test_lossless_and_reproducible(spark):
     assert encoded(docs.limit(0), path).count() == 0
 
 
+def test_query_decodes_every_document(spark, tmp_path):
+    frame(spark, ODD).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r.text_sha256 for r in document_pieces(spark, str(tmp_path)).collect()}
+    assert rows == {n: hashlib.sha256((t or "").encode()).hexdigest() for n, t in enumerate(ODD)}
+
+
 def test_whole_words_are_usual():
     pieces = Pieces.load(tokenizer_path())
     ids = sample(pieces, ["the house of the people"] * 200, np.arange(200))
