@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from logvec.sources.tables import read_table
 
-from . import (line_dedup, passage_tiling, pieces, pitman_yor, secret_scan, shards, simhash,
-               suffix_dedup, toxicity, vector_search)
+from . import (filter_audit, line_dedup, passage_tiling, pieces, pitman_yor, secret_scan, shards,
+               simhash, suffix_dedup, toxicity, vector_search)
 from .rows import prepare
 
 
@@ -73,3 +73,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps once strings of 400 bytes that occur twice are cut."""
     prepare(spark)
     return suffix_dedup.repeated_string_report(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every order they could run in."""
+    prepare(spark, 10_000)
+    return filter_audit.filter_audit(read_table(spark, data_dir, "documents"),
+                                     read_table(spark, data_dir, "labels"))
