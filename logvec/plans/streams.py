@@ -10,6 +10,7 @@ checkpoint and adds nothing twice.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from logvec.session import run_folder, use_utc
 from logvec.sources import bus, flows, read_table, stream_table
 from logvec.specs import THREAT, TRAFFIC, LogSpec
 from logvec.streaming import feeds, sinks
+from logvec.streaming.ledger import MinuteLedger
 from logvec.streaming.sessions import session_stream
 
 TRAFFIC_COLUMNS = ["line_id", "type", "threat_content_type", "source_address",
@@ -59,23 +61,11 @@ def threat_event_feed(spark: SparkSession, data_dir: str, folder: str | None = N
 def rollup_totals(lines: DataFrame, folder: str, spec: LogSpec = TRAFFIC) -> DataFrame:
     """Roll streamed lines up per host and minute; return the last total of each.
 
-    Two streams in a row, each with its own checkpoint: the first leaves out late
-    events by minute of arrival and lands the rest, the second keeps running totals of
-    these and appends every changed total to ``<folder>/changelog``. Called again with the
-    same folder, both go on where they stopped.
+    Called again with the same folder, the stream goes on where it stopped. However the
+    lines are cut into files and runs, the totals are those of one run.
     """
-    spark = lines.sparkSession
-    events = feeds.rollup_events(lines, spec)
-    _run(feeds.start_on_time_events(events, f"{folder}/on_time", f"{folder}/on_time_checkpoint",
-                                    spec))
-    # The changelog exists even if no event was on time.
-    empty = rollup.rollup_message(feeds.minute_rollup(spark.createDataFrame([], events.schema), spec))
-    empty = empty.withColumn("batch_id", F.lit(0).cast("bigint"))
-    empty.write.mode("append").partitionBy("batch_id").parquet(f"{folder}/changelog")
-    landed_events = spark.readStream.schema(events.schema).parquet(f"{folder}/on_time/events")
-    _run(feeds.start_changelog(landed_events, f"{folder}/changelog",
-                               f"{folder}/changelog_checkpoint", spec))
-    return rollup.final_totals(spark.read.schema(empty.schema).parquet(f"{folder}/changelog"), spec)
+    _run(feeds.start_rollup_changelog(lines, f"{folder}/totals", f"{folder}/checkpoint", spec))
+    return MinuteLedger(f"{folder}/totals", spec).totals(lines.sparkSession)
 
 
 def _rollup_stream(spark, data_dir, spec, folder):
@@ -275,33 +265,19 @@ def vector_feed(spark: SparkSession, data_dir: str, folder: str | None = None,
 
 def live_fanout(spark: SparkSession, data_dir: str, folder: str | None = None,
                 debug: bool = False) -> DataFrame:
-    """Run both event feeds and both minute rollups side by side from one line source.
+    """Feed both event tables and both minute totals from one stream of lines.
 
-    Each query has its own checkpoint; with ``debug`` the rollups run once to
-    the console. Returns the rows each query wrote.
+    Returns the rows each sink holds (with ``debug``, minute totals are only shown).
     """
     use_utc(spark)
     folder = folder or run_folder(spark, "live_fanout")
-    lines = stream_table(spark, data_dir, "fw_syslog")
-    queries = []
-    for spec in (TRAFFIC, THREAT):
-        queries.append((f"{spec.event_topic}", feeds.start_event_feed(
-            lines, f"{folder}/{spec.event_topic}", f"{folder}/ck_{spec.event_topic}", spec)))
-        queries.append((f"{spec.rollup_topic}", feeds.start_rollup_changelog(
-            lines, f"{folder}/{spec.rollup_topic}", f"{folder}/ck_{spec.rollup_topic}", spec,
-            debug=debug)))
-    for _, q in queries:
-        _run(q)
-    counts = []
-    for name, _ in queries:
-        if debug and name.endswith("appearance"):
-            continue
-        counts.append(spark.read.parquet(f"{folder}/{name}")
-                      .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("query"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    _run(feeds.start_fanout(stream_table(spark, data_dir, "fw_syslog"), folder, f"{folder}/checkpoint", debug=debug))
+    tables = {spec.event_topic: spec.event_topic for spec in feeds.FIREWALL_LOGS}
+    if not debug:
+        tables |= {spec.rollup_topic: f"{spec.rollup_topic}/changes" for spec in feeds.FIREWALL_LOGS}
+    counts = [spark.read.schema("host STRING").parquet(f"{folder}/{table}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(sink).alias("query"), "rows") for sink, table in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # Reference SQL (DuckDB, raw tables as views) stating what the jobs return.

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logvec.functions.fields import safe_sum
 from logvec.operators import firewall, rollup
-from logvec.specs import DEFAULT_INTERNAL_NETWORK, TRAFFIC, LogSpec
+from logvec.specs import DEFAULT_INTERNAL_NETWORK, THREAT, TRAFFIC, LogSpec
 from logvec.streaming import sinks
+from logvec.streaming.ledger import LATENESS_SECONDS, MinuteLedger
 
-LATENESS_SECONDS = 600
-LATENESS = f"{LATENESS_SECONDS} seconds"
+# Sinks of a fan-out that have finished a batch.
+PROGRESS = "sink STRING, batch_id BIGINT"
 # Line ids combine offset and partition; a topic may have this many partitions.
 MAX_PARTITIONS = 1 << 14
 
@@ -68,36 +68,6 @@ def start_event_feed(lines: DataFrame, path: str, checkpoint: str, spec: LogSpec
                        name=kw.pop("name", f"{spec.event_topic}_feed"), **kw)
 
 
-def minute_rollup(events: DataFrame, spec: LogSpec = TRAFFIC, lateness: str = LATENESS
-                  ) -> DataFrame:
-    """Running per-host one-minute totals with a watermark of ``lateness``.
-
-    Rows whose window ended at or before the watermark are left out; state of
-    closed windows is evicted, so it stays bounded.
-    """
-    ts = F.col(spec.ts_col)
-    sums = [safe_sum(f).alias(f) for f in spec.features if f != "appearance"]
-    agg = (events.where(ts.isNotNull()).withWatermark(spec.ts_col, lateness)
-           .groupBy(F.window(ts, "1 minute"), "host")
-           .agg(F.count(F.lit(1)).alias("appearance"), *sums))
-    return agg.select("host", F.col("window.start").alias("window_start"),
-                      F.unix_seconds("window.start").alias("window_unix_ts"),
-                      "appearance", *[f for f in spec.features if f != "appearance"])
-
-
-def start_rollup_changelog(lines: DataFrame, path: str, checkpoint: str, spec: LogSpec = TRAFFIC,
-                           internal: str = DEFAULT_INTERNAL_NETWORK, lateness: str = LATENESS,
-                           debug: bool = False, **kw) -> StreamingQuery:
-    """Publish each changed per-minute total (update mode) to an append-only changelog.
-
-    The changelog keeps key ``{host, window, window_unix_ts}`` and a JSON value
-    of all columns, plus the columns themselves. ``debug`` runs one batch to
-    the console instead.
-    """
-    return start_changelog(firewall.parse_events(lines, spec, internal), path, checkpoint, spec,
-                           lateness, debug, **kw)
-
-
 def rollup_events(lines: DataFrame, spec: LogSpec = TRAFFIC,
                   internal: str = DEFAULT_INTERNAL_NETWORK) -> DataFrame:
     """What a minute rollup needs of each event that has an event time, and its arrival."""
@@ -106,42 +76,55 @@ def rollup_events(lines: DataFrame, spec: LogSpec = TRAFFIC,
         "host", spec.ts_col, "arrival_ts", *[f for f in spec.features if f != "appearance"])
 
 
-def start_on_time_events(events: DataFrame, path: str, checkpoint: str, spec: LogSpec = TRAFFIC,
-                         lateness_s: int = LATENESS_SECONDS, **kw) -> StreamingQuery:
-    """Land the rollup events that are not late under ``<path>/events``.
+def start_rollup_changelog(lines: DataFrame, folder: str, checkpoint: str, spec: LogSpec = TRAFFIC,
+                           internal: str = DEFAULT_INTERNAL_NETWORK, lateness_s: int = LATENESS_SECONDS,
+                           **kw) -> StreamingQuery:
+    """Publish each changed per-minute total to an append-only changelog, ``<folder>/changes``.
+
+    It keeps key ``{host, window, window_unix_ts}`` and a JSON value of all columns,
+    plus the columns themselves. Late events are left out by minute of arrival
+    (:mod:`logvec.streaming.ledger`), however the lines are cut into batches.
+    """
+    return MinuteLedger(folder, spec, lateness_s).start(
+        rollup_events(lines, spec, internal), checkpoint, name=kw.pop("name", f"{spec.rollup_topic}_changelog"), **kw)
+
+
+FIREWALL_LOGS = (TRAFFIC, THREAT)
+
+
+def start_fanout(lines: DataFrame, folder: str, checkpoint: str, specs: tuple[LogSpec, ...] = FIREWALL_LOGS,
+                 internal: str = DEFAULT_INTERNAL_NETWORK, debug: bool = False, **kw) -> StreamingQuery:
+    """Feed the event tables and minute totals of several log types from one stream.
 
-    Lateness follows arrival minutes (:func:`logvec.operators.rollup.mark_late`), so it
-    does not depend on how the lines are cut into micro-batches, as long as these come
-    in arrival order and none splits a minute. Each batch leaves the greatest event time
-    so far, one row, under ``<path>/greatest``; the next batch, or a restart, goes on from it.
+    The lines of a batch are parsed once, and the events go to both sinks of their type,
+    ``<folder>/<event topic>`` and ``<folder>/<rollup topic>``. Each sink notes the
+    batches it has finished under ``<folder>/progress``: after a failure between
+    two sinks, the batch is run again only for those that lack it. ``debug`` shows
+    each batch's own minute totals instead of storing totals.
     """
-    def land(batch: DataFrame, batch_id: int) -> None:
-        seen = None
-        if batch_id:
-            seen = (batch.sparkSession.read.parquet(f"{path}/greatest")
-                    .where(F.col("batch_id") == batch_id - 1).agg(F.max("micros")).first()[0])
-        batch = batch.persist()
-        on_time = rollup.mark_late(batch, spec, lateness_s, seen_micros=seen).where("counted")
-        sinks.batch_writer(f"{path}/events")(on_time.select(*batch.columns), batch_id)
-        newest = F.greatest(F.max(F.unix_micros(spec.ts_col)), F.lit(seen).cast("bigint"))
-        sinks.batch_writer(f"{path}/greatest")(batch.agg(newest.alias("micros")), batch_id)
-        batch.unpersist()
-
-    return sinks.start(events, checkpoint, foreach_batch=land, **kw)
-
-
-def start_changelog(events: DataFrame, path: str, checkpoint: str, spec: LogSpec = TRAFFIC,
-                    lateness: str = LATENESS, debug: bool = False, **kw) -> StreamingQuery:
-    """:func:`start_rollup_changelog` over events that are parsed already."""
-    # With one stateful step, late rows are measured against the batch before, not the one before that.
-    events.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    changes = rollup.rollup_message(minute_rollup(events, spec, lateness))
-    if debug:
-        return sinks.start(changes, kw.pop("checkpoint_debug", checkpoint), output_mode="update",
-                           fmt="console", options={"truncate": "false"})
-    return sinks.start(changes, checkpoint, output_mode="update",
-                       foreach_batch=sinks.batch_writer(path),
-                       name=kw.pop("name", f"{spec.rollup_topic}_changelog"), **kw)
+    lines.sparkSession.createDataFrame([], PROGRESS).write.mode("append").partitionBy("batch_id").parquet(
+        f"{folder}/progress")
+
+    def fan_out(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = {r.sink for r in spark.read.schema(PROGRESS).parquet(f"{folder}/progress")
+                .where(F.col("batch_id") == batch_id).collect()}
+        for spec in specs:
+            events = firewall.parse_events(batch, spec, internal, carry=("line_id", "arrival_ts")).persist()
+            feed = sinks.batch_writer(f"{folder}/{spec.event_topic}")
+            totals = MinuteLedger(f"{folder}/{spec.rollup_topic}", spec)
+            writers = {spec.event_topic: lambda: feed(firewall.event_message(events.drop("arrival_ts")), batch_id),
+                       spec.rollup_topic: lambda: totals.add(events, batch_id)}
+            if debug:
+                writers[spec.rollup_topic] = lambda: rollup.host_minute_totals(events, spec).show(truncate=False)
+            for sink, write in writers.items():
+                if sink not in done:
+                    write()
+                    spark.createDataFrame([(sink, batch_id)], PROGRESS).write.mode("append").partitionBy(
+                        "batch_id").parquet(f"{folder}/progress")
+            events.unpersist()
+
+    return sinks.start(lines, checkpoint, foreach_batch=fan_out, **kw)
 
 
 def sliding_counts(events: DataFrame, ts_col: str = "start_time_timestamp",

@@ -1,15 +1,19 @@
 """Streaming semantics: late rows, restarts and state across files."""
 
 import os
+import random
 import time
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logvec.operators import rollup
 from logvec.plans import directory, streams
 from logvec.specs import TRAFFIC
 from logvec.streaming import feeds, sinks
+from logvec.streaming.ledger import MinuteLedger
 from logvec.streaming.sessions import session_stream
 from tests.conftest import data_root
 from tests.test_firewall import traffic_line
@@ -49,7 +53,7 @@ def test_live_changelog_leaves_out_late_rows(spark, scratch):
              .parquet(f"{landing}/*"))
     q = feeds.start_rollup_changelog(lines, f"{scratch}/changelog", f"{scratch}/ck")
     q.awaitTermination()
-    live = spark.read.parquet(f"{scratch}/changelog")
+    live = spark.read.parquet(f"{scratch}/changelog/changes")
     got = sorted((r.window_start.strftime("%H:%M"), r.appearance, r.batch_id) for r in live.collect())
     assert got == [("00:00", 2, 0), ("00:00", 3, 1), ("00:15", 1, 3), ("00:20", 1, 1), ("00:21", 1, 2)]
 
@@ -74,10 +78,54 @@ def test_resumed_rollup_equals_one_run(spark, scratch):
         land_minutes(spark, f"{scratch}/parts", files[:end])
         resumed = streams.rollup_totals(lines(f"{scratch}/parts"), f"{scratch}/resumed")
     assert totals(resumed) == once
-    changes = spark.read.parquet(f"{scratch}/resumed/changelog")
+    changes = spark.read.parquet(f"{scratch}/resumed/totals/changes")
     assert changes.count() == changes.select("key", "value").distinct().count() == 5
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_any_cut_of_the_lines_gives_the_same_totals(spark, scratch, seed):
+    """Arrival minutes are split over files, and files come in any order."""
+    rng = random.Random(seed)
+    rows = [(n, datetime(2024, 1, 1, 0, rng.randrange(8), rng.randrange(60)), "r",
+             traffic_line(f"10.20.0.{rng.randrange(3)}", "x", start=f"2024/01/01 00:{rng.choice([0, 1, 5, 12, 25, 40]):02}:30"))
+            for n in range(60)]
+    marked = rollup.mark_late(feeds.rollup_events(spark.createDataFrame(rows, SCHEMA)), TRAFFIC)
+    want = totals(rollup.host_minute_totals(marked.where("counted"), TRAFFIC))
+    assert 0 < marked.where("NOT counted").count() < 60
+    if seed == 0:
+        rows.sort(key=lambda r: r[1])
+    for k in range(0, 60, 15):
+        spark.createDataFrame(rows[k:k + 15], SCHEMA).write.parquet(f"{scratch}/landing/{k}")
+        lines = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/landing/*")
+        got = streams.rollup_totals(lines, f"{scratch}/rollup")
+    assert totals(got) == want
+
+
+def test_fanout_goes_on_after_a_failure_between_two_sinks(spark, scratch, monkeypatch):
+    land_minutes(spark, f"{scratch}/landing", LATE_CASE)
+
+    def run():
+        lines = (spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 2).parquet(f"{scratch}/landing/*"))
+        feeds.start_fanout(lines, scratch, f"{scratch}/checkpoint").awaitTermination()
+
+    add, calls = MinuteLedger.add, []
+
+    def fail_once(self, events, batch_id):
+        calls.append((self.spec.name, batch_id))
+        if len(calls) == 3:
+            raise OSError("made up for the test")
+        add(self, events, batch_id)
+
+    monkeypatch.setattr(MinuteLedger, "add", fail_once)
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert calls == [("TRAFFIC", 0), ("THREAT", 0), ("TRAFFIC", 1), ("TRAFFIC", 1), ("THREAT", 1)]
+    assert sorted(r.line_id for r in spark.read.parquet(f"{scratch}/traffic_log").collect()) == list(range(7))
+    got = MinuteLedger(f"{scratch}/{TRAFFIC.rollup_topic}").totals(spark)
+    assert [t[:2] for t in totals(got)] == [("00:00", 3), ("00:15", 1), ("00:20", 1), ("00:21", 1)]
+
+
 def test_rollup_without_events_is_empty(spark, scratch):
     spark.createDataFrame([(1, datetime(2024, 1, 1), "r", "no record")], SCHEMA) \
         .write.parquet(f"{scratch}/landing")
