@@ -46,6 +46,18 @@ def trim_trailing_space(text: Column) -> Column:
     return F.regexp_replace(text, r"[ \t\r\n]+\z", "")
 
 
+def exact_sum(column: str | Column) -> Column:
+    """Aggregate: sum of 64-bit counters that cannot overflow, as decimal(38,0)."""
+    column = F.col(column) if isinstance(column, str) else column
+    return F.sum(column.cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
+def capped(total: str | Column) -> Column:
+    """An exact sum as a 64-bit integer; beyond that range, the largest one."""
+    total = F.col(total) if isinstance(total, str) else total
+    return F.when(total.isNotNull(), F.coalesce(total.try_cast("bigint"), F.lit(2**63 - 1)))
+
+
 def safe_sum(column: str | Column) -> Column:
     """Aggregate: sum of 64-bit counters that stops at the largest value instead of failing."""
     return F.coalesce(F.try_sum(column), F.when(F.count(column) > 0, F.lit(2**63 - 1)))

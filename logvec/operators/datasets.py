@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logvec.functions.fields import exact_sum
 from logvec.operators.vectors import gather_slots, lay_out_slots
 from logvec.specs import FLOW_FEATURES, INTERNAL_MARKER
 
@@ -47,12 +48,18 @@ def on_file_day(records: DataFrame) -> DataFrame:
 
 
 def minute_points(credited: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, day and minute: records and byte sums (nulls as 0)."""
+    """Per key, day and minute: records and exact byte sums (nulls as 0)."""
     minute = F.date_trunc("minute", "start_time")
     return (credited.groupBy(*keys, "day", minute.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("appearance"),
-                 F.coalesce(F.sum("byte_receive"), F.lit(0)).alias("byte_receive"),
-                 F.coalesce(F.sum("byte_send"), F.lit(0)).alias("byte_send")))
+                 F.coalesce(exact_sum("byte_receive"), F.lit(0)).alias("byte_receive"),
+                 F.coalesce(exact_sum("byte_send"), F.lit(0)).alias("byte_send")))
+
+
+def credit_marked(records: DataFrame, marker: str = INTERNAL_MARKER) -> DataFrame:
+    """Each record once per distinct endpoint that carries ``marker``; no roster needed."""
+    ends = records.withColumn("host", F.explode(F.array_distinct(F.array("source_ip", "dest_ip"))))
+    return ends.where(F.col("host").contains(marker))
 
 
 def day_grid(hosts: DataFrame, days: list) -> DataFrame:

@@ -67,7 +67,8 @@ def parse_ldap_events(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "
 
     rest = F.col("_rest")
     served = (F.col("_server") == SERVER) & F.col("_time").isNotNull()
-    client = F.substring_index(F.substring_index(rest, " from IP=", -1), " (", 1)
+    peer = F.substring_index(rest, " from IP=", -1)
+    client = F.substring_index(peer, " (", 1)
     port = F.substring_index(client, ":", -1)
     name = F.substring_index(rest, 'dn="cn=', -1)
     unit = F.substring_index(name, ",ou=", -1)
@@ -80,7 +81,7 @@ def parse_ldap_events(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "
                         *[fields.get(n, F.lit(None)).cast(t).alias(n) for n, t in types.items()])
 
     kinds = F.array(
-        F.when(served & rest.contains(" from IP=") & port.rlike("^[0-9]+$"),
+        F.when(served & rest.contains(" from IP=") & peer.contains(" (") & port.rlike("^[0-9]+$"),
                event("open", event_time=F.col("_time"), source_port=port,
                      source_ip=F.left(client, F.length(client) - F.length(port) - 1))),
         F.when(rest.contains('dn="cn=') & name.contains(",ou=") & unit.contains(",o=")
@@ -136,11 +137,14 @@ def _segment_summary(events: DataFrame) -> DataFrame:
                                    pos.alias("p")), F.when(is_open, pos)).alias("_open"),
                  F.max_by(F.struct("cn", "ou", pos.alias("p")), F.when(is_bind, pos)).alias("_bind"),
                  F.max_by(F.struct(F.col("event_time").alias("t")), F.when(is_close, pos))
-                  .alias("_close"), F.max("event_time").alias("_latest")))
+                  .alias("_close"), F.max("event_time").alias("_latest"), F.max("_pos").alias("_last")))
 
 
 SESSION_COLUMNS = ("connection_id", "source_ip", "source_port", "started_time", "finished_time",
                    "cn", "ou")
+# A connection without a close so far, and when the logs last told of it.
+LIVE_SCHEMA = ("connection_id STRING, source_ip STRING, source_port STRING, started_time TIMESTAMP, "
+               "cn STRING, ou STRING, seen TIMESTAMP")
 
 
 def _all_sessions(events: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def _all_sessions(events: DataFrame) -> DataFrame:
     return _segment_summary(events).select(
         "connection_id", "_open.source_ip", "_open.source_port", F.col("_open.t").alias("started_time"),
         F.col("_close.t").alias("finished_time"), F.when(bound, F.col("_bind.cn")).alias("cn"),
-        F.when(bound, F.col("_bind.ou")).alias("ou"), "_latest")
+        F.when(bound, F.col("_bind.ou")).alias("ou"), "_latest", "_last")
 
 
 def sessions_from_events(events: DataFrame) -> DataFrame:
@@ -213,6 +217,48 @@ def ordered_events(lines: DataFrame) -> DataFrame:
     return events.withColumn("_pos", pos)
 
 
+# Place of carried connections: ahead of every line of a log.
+CARRIED = -2**63
+
+
+def carried_events(live: DataFrame) -> DataFrame:
+    """Live connections of an earlier run as the open and the bind that made them.
+
+    The bind has the time the connection was last ``seen``.
+    """
+    place = lambda k: F.struct(F.lit("").alias("c"), F.lit(CARRIED).alias("r"), F.lit(0).cast("bigint").alias("l"),
+                               F.lit(k).alias("k"))
+    none = F.lit(None).cast("string")
+    made = F.array(
+        F.struct(F.lit("open").alias("kind"), F.col("started_time").alias("event_time"), "source_ip", "source_port",
+                 none.alias("cn"), none.alias("ou"), place(0).alias("_pos")),
+        F.struct(F.lit("bind").alias("kind"), F.col("seen").alias("event_time"), none.alias("source_ip"),
+                 none.alias("source_port"), "cn", "ou", place(1).alias("_pos")))
+    return live.select("connection_id", F.explode(made).alias("_e")).select("connection_id", "_e.*")
+
+
+def advance_sessions(lines: DataFrame, live: DataFrame, idle_seconds: int | None = None
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Closed sessions and live connections after ``lines`` that follow an earlier run.
+
+    ``live`` (``LIVE_SCHEMA``) is what that run left; old lines are not read again. With
+    ``idle_seconds``, connections without a line for longer, by the time in the logs, are
+    forgotten, so a close that comes later is ignored.
+    """
+    carried = carried_events(live)
+    events = ordered_events(lines).select(*carried.columns).unionByName(carried)
+    found = _all_sessions(events).where("started_time IS NOT NULL").checkpoint()
+    closed = found.where("finished_time IS NOT NULL").select(*SESSION_COLUMNS)
+    now = F.lit(found.agg(F.max("_latest")).first()[0]).cast("timestamp")
+    # A line may lack a time, so a connection with a new line counts as seen now.
+    seen = F.when(F.col("_last.r") == CARRIED, F.col("_latest")).otherwise(now)
+    still = (found.where("finished_time IS NULL").withColumn("seen", seen)
+             .select(*[c for c in SESSION_COLUMNS if c != "finished_time"], "seen"))
+    if idle_seconds is not None:
+        still = still.where(F.unix_seconds(now) - F.unix_seconds("seen") <= idle_seconds)
+    return closed, still
+
+
 def ldap_sessions(lines: DataFrame) -> DataFrame:
     return sessions_from_events(ordered_events(lines))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvec.functions.fields import capped, safe_sum
 from logvec.operators import datasets
 from logvec.operators.ranking import top_k
 from logvec.session import use_utc
@@ -39,8 +40,8 @@ def network_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute over all hosts: records and bytes received and sent."""
     records = flow_csv_scan(spark, data_dir).where(F.col("start_time").isNotNull())
     return (records.groupBy(F.date_trunc("minute", "start_time").alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("occurance"), F.sum("byte_receive").alias("byte_receive"),
-                 F.sum("byte_send").alias("byte_send")))
+            .agg(F.count(F.lit(1)).alias("occurance"), safe_sum("byte_receive").alias("byte_receive"),
+                 safe_sum("byte_send").alias("byte_send")))
 
 
 def first_minutes(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -65,7 +66,7 @@ def cohort_host_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per roster host and minute of its cohort's files: records and byte sums."""
     points = datasets.minute_points(cohort_records(spark, data_dir), ["host", "cohort"])
     return points.select("host", "cohort", "day", "window_start", "appearance",
-                         "byte_receive", "byte_send")
+                         capped("byte_receive").alias("byte_receive"), capped("byte_send").alias("byte_send"))
 
 
 def attribute_host_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +93,8 @@ def user_daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame
     per_day = (credited.groupBy("host", "day")
                .agg(F.count(F.lit(1)).alias("records"),
                     F.countDistinct(F.date_trunc("minute", "start_time")).alias("active_minutes"),
-                    F.sum("byte_receive").alias("byte_receive"),
-                    F.sum("byte_send").alias("byte_send"),
+                    safe_sum("byte_receive").alias("byte_receive"),
+                    safe_sum("byte_send").alias("byte_send"),
                     F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen")))
     grid = datasets.day_grid(roster(spark, data_dir).select("host", "cohort"),
                              cohort_days(spark, data_dir, files=files))

@@ -19,10 +19,10 @@ from logvec.operators import firewall, rollup
 from logvec.plans import landed
 from logvec.session import run_folder, use_utc
 from logvec.sources import bus, flows, read_table, stream_table
-from logvec.specs import THREAT, TRAFFIC, LogSpec
+from logvec.specs import KEEP_NULLS, THREAT, TRAFFIC, LogSpec
 from logvec.streaming import feeds, sinks
 from logvec.streaming.ledger import MinuteLedger
-from logvec.streaming.sessions import session_stream
+from logvec.streaming.sessions import SessionLog
 
 TRAFFIC_COLUMNS = ["line_id", "type", "threat_content_type", "source_address",
                    "destination_address", "application", "source_port", "destination_port",
@@ -220,14 +220,15 @@ def flow_line_stream(spark: SparkSession, data_dir: str, folder: str | None = No
 
 
 def ldap_sessions_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Sessions rebuilt as a stream, appended to a table partitioned by finish date."""
+    """Sessions rebuilt file by file, appended to a table partitioned by finish date.
+
+    Called again with the same folder, it reads only files that have come since.
+    """
     use_utc(spark)
     folder = folder or run_folder(spark, "ldap_session_stream")
-    closed = session_stream(stream_table(spark, data_dir, "ldap_logs")).withColumn(
-        "finish_date", F.to_date("finished_time"))
-    _run(sinks.start(closed, f"{folder}/checkpoint", path=f"{folder}/sessions",
-                     partition_by=("finish_date",)))
-    return spark.read.parquet(f"{folder}/sessions").drop("finish_date")
+    log = SessionLog(folder)
+    _run(log.start(stream_table(spark, data_dir, "ldap_logs"), f"{folder}/checkpoint"))
+    return log.sessions(spark)
 
 
 VECTOR_FEED_WRITES = (datetime(2026, 3, 10, 9, 0, tzinfo=timezone.utc),
@@ -235,18 +236,33 @@ VECTOR_FEED_WRITES = (datetime(2026, 3, 10, 9, 0, tzinfo=timezone.utc),
                       datetime(2026, 3, 10, 12, 0, tzinfo=timezone.utc))
 
 
-def start_vector_feed(spark: SparkSession, table: str, out: str, checkpoint: str):
-    """Republish rows of a vector table as JSON messages as they are written.
+def record_write(vectors: DataFrame, writes: str) -> None:
+    """Append the rows of a written period to the log ``writes``, under the next write number.
+
+    The vector table itself keeps only the last write of a period; the log keeps each.
+    """
+    spark = vectors.sparkSession
+    schema = f"{vector_ddl(vectors)}, write_no INT"
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("write_no").parquet(writes)
+    last = spark.read.schema(schema).parquet(writes).agg(F.max("write_no")).first()[0] or 0
+    vectors.withColumn("write_no", F.lit(last + 1)).write.mode("append").partitionBy("write_no").parquet(writes)
+
+
+def vector_ddl(vectors: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in vectors.dtypes)
+
+
+def start_vector_feed(spark: SparkSession, writes: str, out: str, checkpoint: str):
+    """Publish every write in the log ``writes`` as JSON messages, once.
 
-    The table is read as a file stream, so a period rewritten later arrives
-    again as new files and is delivered again.
+    Writes stay apart, however many are made between two runs of the feed.
     """
-    schema = spark.read.parquet(table).schema
-    vec = spark.readStream.schema(schema).parquet(table)
-    msgs = vec.select(
-        "host", "end",
-        F.to_json(F.struct("host", "start", "end")).alias("msg_key"),
-        F.to_json(F.struct(*[F.col(c) for c in schema.names])).alias("msg_value"))
+    names = [c for c in spark.read.parquet(writes).columns if c != "write_no"]
+    rows = spark.readStream.schema(spark.read.parquet(writes).schema).parquet(writes)
+    msgs = rows.select(
+        "write_no", "host", "end",
+        F.to_json(F.struct("host", "start", "end"), KEEP_NULLS).alias("msg_key"),
+        F.to_json(F.struct(*names), KEEP_NULLS).alias("msg_value"))
     return sinks.start(msgs, checkpoint, foreach_batch=sinks.batch_writer(out))
 
 
@@ -255,12 +271,10 @@ def vector_feed(spark: SparkSession, data_dir: str, folder: str | None = None,
     """Write traffic vectors for each period end in ``writes`` and feed each write out."""
     folder = folder or run_folder(spark, "vector_feed")
     for end in writes:
-        landed.traffic_lookback_vectors(spark, data_dir, end, table=f"{folder}/vectors")
-        _run(start_vector_feed(spark, f"{folder}/vectors", f"{folder}/feed",
-                               f"{folder}/checkpoint"))
-    feed = spark.read.parquet(f"{folder}/feed")
-    return feed.select((F.col("batch_id") + 1).cast("int").alias("write_no"), "host", "end",
-                       "msg_key", "msg_value")
+        record_write(landed.traffic_lookback_vectors(spark, data_dir, end, table=f"{folder}/vectors"),
+                     f"{folder}/writes")
+    _run(start_vector_feed(spark, f"{folder}/writes", f"{folder}/feed", f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/feed").select("write_no", "host", "end", "msg_key", "msg_value")
 
 
 def live_fanout(spark: SparkSession, data_dir: str, folder: str | None = None,

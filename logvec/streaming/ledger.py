@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logvec.functions.fields import capped, exact_sum
 from logvec.operators import rollup
 from logvec.specs import TRAFFIC, LogSpec
 from logvec.streaming import sinks
@@ -57,7 +58,7 @@ class MinuteLedger:
         summed = (events.where(ts.isNotNull())
                   .groupBy("host", start.alias("window_start"), F.date_trunc("minute", "arrival_ts").alias("arrived"))
                   .agg(F.count(F.lit(1)).alias("appearance"),
-                       *[F.sum(F.col(f).cast("decimal(38,0)")).alias(f) for f in self.sums],
+                       *[exact_sum(f).alias(f) for f in self.sums],
                        F.max(ts).alias("greatest")).persist())
         sinks.batch_writer(f"{self.folder}/greatest")(
             summed.groupBy("arrived").agg(F.max("greatest").alias("greatest")), batch_id)
@@ -91,13 +92,11 @@ class MinuteLedger:
         totals = [F.sum(F.when(kept, F.col(f))).alias(f"{when}{f}")
                   for when, kept in (("", now), ("old_", before)) for f in self.spec.features]
         same = [F.col(f).eqNullSafe(F.col(f"old_{f}")) for f in self.spec.features]
-        # A sum beyond 64 bits is published as the largest number.
-        capped = [F.when(F.col(f).isNotNull(), F.coalesce(F.col(f).try_cast("bigint"), F.lit(2**63 - 1))).alias(f)
-                  for f in self.sums]
         return (minutes.where(touched).join(limits, "arrived", "left").groupBy("host", "window_start").agg(*totals)
                 .where(~reduce(and_, same))
                 .select("host", "window_start", F.unix_seconds("window_start").alias("window_unix_ts"),
-                        F.coalesce("appearance", F.lit(0)).alias("appearance"), *capped))
+                        F.coalesce("appearance", F.lit(0)).alias("appearance"),
+                        *[capped(f).alias(f) for f in self.sums]))
 
     def totals(self, spark) -> DataFrame:
         """The last published total of every host and minute."""

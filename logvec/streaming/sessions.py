@@ -1,108 +1,47 @@
-"""Directory-proxy sessions rebuilt continuously, with live connections as state."""
+"""Directory-proxy sessions rebuilt as rotated files arrive, with live connections carried on."""
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from logvec.operators import sessions
+from logvec.streaming import sinks
 
-SESSION_SCHEMA = ("connection_id STRING, source_ip STRING, source_port STRING, "
-                  "started_time TIMESTAMP, finished_time TIMESTAMP, cn STRING, ou STRING")
-# A live connection: where and when it opened and the identity bound so far.
-STATE_SCHEMA = ("source_ip STRING, source_port STRING, started_time TIMESTAMP, "
-                "cn STRING, ou STRING")
-_STATE_FIELDS = ("source_ip", "source_port", "started_time", "cn", "ou")
-
-
-def ordered_stream_events(lines: DataFrame) -> DataFrame:
-    """Recognised events with a sort key that gives line order within a connection id."""
-    order = F.struct(
-        F.regexp_extract("file_name", r"^(.*)/[^/]*$", 1).alias("collector"),
-        (-F.substring_index("file_name", ".", -1).try_cast("bigint")).alias("rotation"),
-        F.col("line_no").alias("line_no"))
-    events = sessions.parse_ldap_events(lines)
-    kind_no = F.when(F.col("kind") == "open", 0).when(F.col("kind") == "bind", 1).otherwise(2)
-    return events.select(
-        "connection_id", "kind", "event_time", "source_ip", "source_port", "cn", "ou",
-        order.collector.alias("_collector"), order.rotation.alias("_rotation"),
-        F.col("line_no").alias("_line_no"), kind_no.alias("_kind_no"))
-
-
-def session_advancer(idle_timeout_ms: int = 0):
-    """The per-connection state function, with an optional idle timeout."""
-
-    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                ) -> Iterator[pd.DataFrame]:
-        """Apply one connection id's new events in line order; emit sessions as they close.
+SESSION_SCHEMA = ("connection_id STRING, source_ip STRING, source_port STRING, started_time TIMESTAMP, "
+                  "finished_time TIMESTAMP, cn STRING, ou STRING, finish_date DATE, batch_id BIGINT")
 
-        First open wins, the last bind after it sets cn and ou, a close emits
-        the live session and frees the id; binds and closes with nothing live
-        are ignored. The live session, if any, is kept as state for later
-        batches.
-        """
-        if state.hasTimedOut:
-            state.remove()
-            return
-        live = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
-        chunks = [b for b in batches if len(b)]
-        if not chunks:
-            return
-        events = pd.concat(chunks, ignore_index=True)
-        events = events.sort_values(["_collector", "_rotation", "_line_no", "_kind_no"],
-                                    kind="stable", na_position="last")
-        closed = []
-        for row in events.itertuples(index=False):
-            if row.kind == "open":
-                if live is None:
-                    live = {"source_ip": row.source_ip, "source_port": row.source_port,
-                            "started_time": row.event_time, "cn": None, "ou": None}
-            elif row.kind == "bind":
-                if live is not None:
-                    live["cn"], live["ou"] = row.cn, row.ou
-            elif row.kind == "close" and live is not None:
-                closed.append({"connection_id": key[0], **live, "finished_time": row.event_time})
-                live = None
-        if live is None:
-            if state.exists:
-                state.remove()
-        else:
-            state.update(tuple(live[f] for f in _STATE_FIELDS))
-            if idle_timeout_ms:
-                state.setTimeoutDuration(idle_timeout_ms)
-        columns = ["connection_id", "source_ip", "source_port", "started_time",
-                   "finished_time", "cn", "ou"]
-        yield pd.DataFrame(closed, columns=columns)
 
-    return advance
+class SessionLog:
+    """Sessions closed so far, and after each run the connections still live, under ``folder``.
 
-
-# The state function travels to the Python workers by value, so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def session_stream(lines: DataFrame, idle_timeout_ms: int = 0) -> DataFrame:
-    """Closed sessions, appended once each when the close line is read.
-
-    Files must arrive oldest first and whole; live connections carry over
-    between micro-batches and files in the state store. By default a live
-    connection stays until it closes, as in batch. ``idle_timeout_ms`` bounds
-    the state instead: a connection with no new line for that long (processing
-    time) is dropped without output, so a close arriving later is ignored.
-    Timeouts are checked on every trigger, so run such a query with a
-    processing-time trigger (an ``availableNow`` run would keep firing empty
-    batches while timeouts are pending).
+    Files must come oldest first and whole. Each run reads only its own lines and the
+    live connections of the run before it. They are handled as in a batch job: a busy
+    connection id spreads over many tasks, and none of them gathers its events.
     """
-    timeout = (GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms
-               else GroupStateTimeout.NoTimeout)
-    events = ordered_stream_events(lines)
-    return (events.groupBy("connection_id")
-            .applyInPandasWithState(session_advancer(int(idle_timeout_ms)), SESSION_SCHEMA,
-                                    STATE_SCHEMA, "append", timeout))
+
+    def __init__(self, folder: str, idle_seconds: int | None = None):
+        self.folder, self.idle_seconds = folder, idle_seconds
+
+    def live(self, spark: SparkSession, run: int) -> DataFrame:
+        """Connections that were live after ``run``; none before the first, number 0."""
+        if run < 0:
+            return spark.createDataFrame([], sessions.LIVE_SCHEMA)
+        return (spark.read.schema(f"{sessions.LIVE_SCHEMA}, batch_id BIGINT").parquet(f"{self.folder}/live")
+                .where(F.col("batch_id") == run).drop("batch_id"))
+
+    def add(self, lines: DataFrame, run: int) -> None:
+        """Take in the lines of the next run. Repeating a run replaces what it wrote."""
+        closed, live = sessions.advance_sessions(lines, self.live(lines.sparkSession, run - 1), self.idle_seconds)
+        sinks.batch_writer(f"{self.folder}/sessions", ("finish_date",))(
+            closed.withColumn("finish_date", F.to_date("finished_time")), run)
+        sinks.batch_writer(f"{self.folder}/live")(live, run)
+
+    def sessions(self, spark: SparkSession) -> DataFrame:
+        return (spark.read.schema(SESSION_SCHEMA).parquet(f"{self.folder}/sessions")
+                .select(*sessions.SESSION_COLUMNS))
+
+    def start(self, lines: DataFrame, checkpoint: str, **kw) -> StreamingQuery:
+        """Add the files of a stream as they arrive, each micro-batch as one run."""
+        return sinks.start(lines, checkpoint, foreach_batch=self.add, **kw)

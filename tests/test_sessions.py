@@ -91,3 +91,8 @@ def test_hot_connection_id_spread_over_ranges(spark):
     got = sessions.ldap_sessions(log(spark, files)).collect()
     assert all(r.started_time == r.finished_time for r in got)
     assert sorted(((r.connection_id, r.started_time, r.cn, r.ou) for r in got), key=str) == sorted(want, key=str)
+
+
+def test_an_open_cut_off_after_the_port_is_none(spark):
+    cut = OPEN.format(t="Dec 30 01:00:00", c=9, ip=1).split(" (")[0]
+    assert run(spark, {"c/slapd.log.1": [cut, CLOSE.format(t="Dec 30 01:00:01", c=9)]}) == []

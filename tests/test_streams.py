@@ -1,8 +1,8 @@
 """Streaming semantics: late rows, restarts and state across files."""
 
+import json
 import os
 import random
-import time
 from datetime import datetime
 
 import pytest
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from logvec.operators import rollup
 from logvec.plans import directory, streams
 from logvec.specs import TRAFFIC
-from logvec.streaming import feeds, sinks
+from logvec.streaming import feeds
 from logvec.streaming.ledger import MinuteLedger
-from logvec.streaming.sessions import session_stream
+from logvec.streaming.sessions import SessionLog
 from tests.conftest import data_root
 from tests.test_firewall import traffic_line
 
@@ -187,9 +187,9 @@ def test_session_state_carries_across_files(spark, scratch):
             os.utime(os.path.join(part, f), (t, t))
     stream = (spark.readStream.schema("file_name string, line_no bigint, line string")
               .option("maxFilesPerTrigger", 1).parquet(f"{landing}/*"))
-    q = sinks.start(session_stream(stream), f"{scratch}/ck", path=f"{scratch}/sessions")
-    q.awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/sessions").collect()), key=str)
+    log = SessionLog(scratch)
+    log.start(stream, f"{scratch}/ck").awaitTermination()
+    got = sorted(map(tuple, log.sessions(spark).collect()), key=str)
     want = sorted(map(tuple, directory.session_table(spark, sf).collect()), key=str)
     assert got == want and len(got) > 0
 
@@ -210,8 +210,6 @@ def test_flow_transcode_round_trips_through_json(spark, scratch):
 
 
 def test_vector_feed_messages_round_trip(spark, scratch):
-    import json
-
     sf = f"{data_root()}/sf0.01"
     feed = streams.vector_feed(spark, sf, folder=scratch).where("write_no = 2").collect()
     table = {r.host: r for r in spark.read.parquet(f"{scratch}/vectors")
@@ -226,34 +224,33 @@ def test_vector_feed_messages_round_trip(spark, scratch):
             assert value[f] == list(row[f])
 
 
-def test_session_idle_timeout_drops_silent_connections(spark, scratch):
-    from tests.test_sessions import CLOSE, OPEN
-
-    landing = f"{scratch}/landing"
-    files = [[OPEN.format(t="Dec 30 01:00:00", c=5, ip=1), OPEN.format(t="Dec 30 01:00:00", c=6, ip=2)],
-             [CLOSE.format(t="Dec 30 01:00:05", c=6)],
-             [CLOSE.format(t="Dec 30 01:00:09", c=5)]]
-    for i, lines in enumerate(files):
-        part = f"{landing}/f{i:03d}"
-        rows = [(f"c/slapd.log.{9 - i}", n + 1, line) for n, line in enumerate(lines)]
-        spark.createDataFrame(rows, "file_name string, line_no bigint, line string") \
-            .coalesce(1).write.parquet(part)
-        for f in os.listdir(part):
-            t = 1_700_000_000 + 10 * i
-            os.utime(os.path.join(part, f), (t, t))
-
-    def run(timeout_ms, name):
-        stream = (spark.readStream.schema("file_name string, line_no bigint, line string")
-                  .option("maxFilesPerTrigger", 1).parquet(f"{landing}/*"))
-        q = sinks.start(session_stream(stream, timeout_ms), f"{scratch}/ck_{name}",
-                        path=f"{scratch}/{name}", available_now=False,
-                        processing_time="200 milliseconds")
-        deadline = time.time() + 120
-        while time.time() < deadline and sum(p["numInputRows"] for p in q.recentProgress) < 4:
-            time.sleep(0.5)
-        time.sleep(1)
-        q.stop()
-        return sorted(r.connection_id for r in spark.read.parquet(f"{scratch}/{name}").collect())
-
-    assert run(0, "kept") == ["5", "6"]
-    assert run(1, "idle") == ["6"]
+def test_sessions_carry_live_connections_from_run_to_run(spark, scratch):
+    """Connection 5 is silent for nine seconds; a bind of unknown time keeps 7 alive."""
+    from tests.test_sessions import BIND, CLOSE, OPEN
+
+    runs = [[OPEN.format(t="Dec 30 01:00:00", c=c, ip=c - 4) for c in (5, 6, 7)],
+            [CLOSE.format(t="Dec 30 01:00:05", c=6), BIND.format(t="Dec 30 01:00:05", c=7, cn="a", ou="x")],
+            [CLOSE.format(t="Dec 30 01:00:09", c=5), CLOSE.format(t="Dec 30 01:00:09", c=7)]]
+
+    def closed(idle_seconds, repeat=False):
+        log = SessionLog(f"{scratch}/{idle_seconds}{repeat}", idle_seconds)
+        for n, lines in enumerate(runs):
+            rows = [(f"c/slapd.log.{9 - n}", k, line) for k, line in enumerate(lines)]
+            for _ in range(1 + repeat):
+                log.add(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"), n)
+        return sorted((r.connection_id, r.cn) for r in log.sessions(spark).collect())
+
+    assert closed(None) == closed(None, repeat=True) == [("5", None), ("6", None), ("7", "a")]
+    assert closed(4) == [("6", None), ("7", "a")]
+
+
+def test_two_vector_writes_between_feeds_stay_two(spark, scratch):
+    rows = spark.createDataFrame([(None, datetime(2026, 1, 1), datetime(2026, 1, 1, 6), [0.5])],
+                                 "host string, start timestamp, end timestamp, appearance array<double>")
+    for writes in (2, 1):
+        for _ in range(writes):
+            streams.record_write(rows, f"{scratch}/writes")
+        streams.start_vector_feed(spark, f"{scratch}/writes", f"{scratch}/feed", f"{scratch}/ck").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/feed").orderBy("write_no").collect()
+    assert [r.write_no for r in got] == [1, 2, 3]
+    assert json.loads(got[0].msg_key)["host"] is None and json.loads(got[0].msg_value)["host"] is None
