@@ -34,6 +34,24 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "index",
             .drop("_id", "_range", "_offset"))
 
 
+def register(rows: DataFrame, path: str, key: str, order: list[str], name: str = "index") -> DataFrame:
+    """Give each new ``key`` the next free numbers in a lasting table; return the table.
+
+    ``rows`` (one to a key) whose key the table at ``path`` lacks are appended in
+    ``order``, numbered on from the last one. What is there never changes, so numbers can
+    serve as labels of trained models, and doing it again adds nothing.
+    """
+    spark = rows.sparkSession
+    schema = ", ".join(f"`{column}` {kind}" for column, kind in [*rows.dtypes, (name, "int")])
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    known = spark.read.schema(schema).parquet(path)
+    taken = known.count()
+    fresh = dense_index(rows.join(known.select(key), key, "left_anti"), [F.col(c).asc() for c in order], name)
+    (fresh.withColumn(name, (F.col(name) + taken).cast("int")).select(*rows.columns, name)
+     .write.mode("append").parquet(path))
+    return spark.read.schema(schema).parquet(path)
+
+
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
           rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k.

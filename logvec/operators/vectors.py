@@ -8,8 +8,10 @@ dense array is laid out in one linear pass, so zeros are never shuffled.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvec.functions.times import epoch_time
@@ -153,6 +155,46 @@ def write_period_table(vectors: DataFrame, path: str, fmt: str = "parquet") -> N
      .partitionBy("end").format(fmt).save(path))
 
 
+def _periods_of(messages: DataFrame, seconds: str, hop_hours: int, length_hours: int) -> DataFrame:
+    """Messages with a host and a time, once for each period they fall into.
+
+    ``taken`` is the run that first knows the message: the next multiple of the hop
+    after its publication.
+    """
+    hop = hop_hours * 3600
+    taken = F.timestamp_seconds((F.floor(F.unix_seconds("publish_ts") / hop) + 1) * hop)
+    timed = messages.where(F.col("host").isNotNull()).withColumn("_at", epoch_time(seconds))
+    return with_hopping_ends(timed, "_at", hop_hours, length_hours).withColumn("taken", taken)
+
+
+def _minute_maxima(rollups: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key and minute the greatest total of each model input, of both rollup topics."""
+    threat = F.col("topic") == THREAT.rollup_topic
+    totals = {f: F.when(~threat, F.col(f)) for f in TRAFFIC.features}
+    totals["threat_appearance"] = F.when(threat, F.col("appearance"))
+    return rollups.groupBy(*keys, "window_unix_ts").agg(*[F.max(total).alias(f) for f, total in totals.items()])
+
+
+INPUT_FEATURES = (*TRAFFIC.features, "threat_appearance")
+
+
+def _severity_counts(threats: DataFrame, keys: list[str]) -> DataFrame:
+    """Severity vector per key from rows of ``severity`` and their number ``n``."""
+    return threats.groupBy(*keys).agg(F.array(*[
+        F.coalesce(F.sum(F.when(F.col("severity") == level, F.col("n"))), F.lit(0).cast("bigint"))
+        for level in SEVERITY_LEVELS]).alias("severity"))
+
+
+def _inputs(minutes: DataFrame, counts: DataFrame, keys: list[str], length_hours: int) -> DataFrame:
+    """Lay out one model input per key, zeros for whatever it lacks."""
+    slots = length_hours * 60
+    at = F.floor((F.col("window_unix_ts") - F.unix_seconds("end")) / 60) + slots
+    gathered = gather_slots(minutes.withColumn("_slot", at), keys, "_slot", slots, INPUT_FEATURES)
+    none = F.array_repeat(F.lit(0).cast("bigint"), len(SEVERITY_LEVELS))
+    both = gathered.join(counts, keys, "full").withColumn("severity", F.coalesce("severity", none))
+    return lay_out_slots(both, [*keys, "severity"], slots, INPUT_FEATURES).select(*keys, *INPUT_FEATURES, "severity")
+
+
 def scheduled_inputs(rollups: DataFrame, threats: DataFrame, hop_hours: int = 3,
                      length_hours: int = 6) -> DataFrame:
     """What a run at each period end would have built, from what was published by then.
@@ -163,23 +205,49 @@ def scheduled_inputs(rollups: DataFrame, threats: DataFrame, hop_hours: int = 3,
     lacks one. A message counts at an end only if published before it. Messages
     without a host or an event time are left out.
     """
-    def known(messages: DataFrame, seconds: str) -> DataFrame:
-        timed = messages.where(F.col("host").isNotNull()).withColumn("_at", epoch_time(seconds))
-        return (with_hopping_ends(timed, "_at", hop_hours, length_hours)
-                .where(F.col("publish_ts") < F.col("end")))
+    keys, known = ["end", "host"], F.col("taken") <= F.col("end")
+    minutes = _minute_maxima(_periods_of(rollups, "window_unix_ts", hop_hours, length_hours).where(known), keys)
+    seen = _periods_of(threats, "receive_time_unix_ts", hop_hours, length_hours).where(known)
+    return _inputs(minutes, _severity_counts(seen.withColumn("n", F.lit(1)), keys), keys, length_hours)
 
-    threat = F.col("topic") == THREAT.rollup_topic
-    totals = {"threat_appearance": F.when(threat, F.col("appearance"))}
-    totals |= {f: F.when(~threat, F.col(f)) for f in TRAFFIC.features}
-    minutes = (known(rollups, "window_unix_ts").groupBy("host", "start", "end", "window_unix_ts")
-               .agg(*[F.max(total).alias(f) for f, total in totals.items()])
-               .withColumn("_slot", F.floor((F.col("window_unix_ts") - F.unix_seconds("start")) / 60)))
-    slots = length_hours * 60
-    gathered = gather_slots(minutes, ["end", "host"], "_slot", slots, tuple(totals))
-    counts = (known(threats, "receive_time_unix_ts").groupBy("end", "host")
-              .agg(severity_vector(F.col("severity")).alias("severity")))
-    none = F.array_repeat(F.lit(0).cast("bigint"), len(SEVERITY_LEVELS))
-    both = (gathered.join(counts, ["end", "host"], "full")
-            .withColumn("severity", F.coalesce("severity", none)))
-    return (lay_out_slots(both, ["end", "host", "severity"], slots, tuple(totals))
-            .select("end", "host", *TRAFFIC.features, "threat_appearance", "severity"))
+
+def restated_inputs(rollups: DataFrame, threats: DataFrame, hop_hours: int = 3,
+                    length_hours: int = 6) -> DataFrame:
+    """Model inputs of earlier periods that each later run must build again.
+
+    Takes what :func:`scheduled_inputs` takes. One row per ``run``, ``end`` before it and
+    host whose input the messages taken by that run changed or created: a minute's
+    collapsed total (none counts as 0) or a severity count. Messages are first reduced
+    to one row per run, period, host and minute; only changed inputs are then laid out.
+    """
+    period = ["end", "host"]
+    # What was known in time belongs to the scheduled run at the period's end.
+    run = F.greatest("taken", "end")
+    by_run = _minute_maxima(_periods_of(rollups, "window_unix_ts", hop_hours, length_hours)
+                            .withColumn("taken", run), [*period, "taken"]).checkpoint()
+    counts = (_periods_of(threats, "receive_time_unix_ts", hop_hours, length_hours)
+              .groupBy(*period, run.alias("taken"), "severity").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    before = (Window.partitionBy(*period, "window_unix_ts").orderBy("taken")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    none = F.lit(0).cast("bigint")
+    changed = [F.coalesce(F.greatest(F.max(f).over(before), F.col(f)), none) != F.coalesce(F.max(f).over(before), none)
+               for f in INPUT_FEATURES]
+    moved = by_run.withColumn("moved", reduce(or_, changed))
+    touched = (moved.select(*period, "taken", "moved")
+               .unionByName(counts.select(*period, "taken", F.coalesce(F.col("severity").isin(*SEVERITY_LEVELS),
+                                                                       F.lit(False)).alias("moved")))
+               .groupBy(*period, "taken").agg(F.max("moved").alias("moved")))
+    first = F.row_number().over(Window.partitionBy(*period).orderBy("taken")) == 1
+    restated = (touched.withColumn("created", first).where("taken > end AND (moved OR created)")
+                .select(*period, F.col("taken").alias("run")).checkpoint())
+    keys, known = ["run", *period], F.col("taken") <= F.col("run")
+    minutes = (by_run.join(restated, period).where(known).groupBy(*keys, "window_unix_ts")
+               .agg(*[F.max(f).alias(f) for f in INPUT_FEATURES]))
+    return _inputs(minutes, _severity_counts(counts.join(restated, period).where(known), keys), keys, length_hours)
+
+
+def latest_inputs(scheduled: DataFrame, restated: DataFrame) -> DataFrame:
+    """Each period's and host's newest model input."""
+    every = scheduled.withColumn("run", F.col("end")).unionByName(restated)
+    row = F.struct(*INPUT_FEATURES, "severity")
+    return every.groupBy("end", "host").agg(F.max_by(row, "run").alias("_r")).select("end", "host", "_r.*")

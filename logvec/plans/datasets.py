@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvec.operators import datasets
+from logvec.operators import datasets, ranking
 from logvec.plans import flows as flow_jobs
 from logvec.session import run_folder, use_utc
 
@@ -118,21 +118,17 @@ def build_discovered_dataset(spark: SparkSession, data_dir: str, out: str,
                              test_days: tuple = DISCOVERY_TEST_DAYS) -> str:
     """Build and store the discovered-roster dataset under ``out``.
 
-    The roster is every internal host of the dated discovery files, indexed
-    in ascending byte order of host, and is stored so labels stay stable.
+    The roster is every internal host of the dated discovery files, numbered in
+    ascending byte order of host. Built again with new files, the dataset keeps the
+    number of every host it knew; new ones follow.
     """
-    from logvec.operators.ranking import dense_index
-
     use_utc(spark)
     files = flow_jobs.cohort_files(spark, data_dir, flow_jobs.DISCOVERY_FOLDERS)
     records = flow_jobs.discovery_records(spark, data_dir, files)
     hosts = datasets.distinct_marked_hosts(records)
-    indexed = dense_index(hosts, [F.col("host").asc()], "host_index")
-    indexed.select("host", F.col("host_index").cast("int")).write.mode("overwrite") \
-        .parquet(f"{out}/roster")
-    roster = spark.read.parquet(f"{out}/roster")
-    credited = datasets.credit_endpoints(datasets.on_file_day(records), roster, match_cohort=False)
-    points = datasets.minute_points(credited, ["host"])
+    roster = ranking.register(hosts, f"{out}/roster", "host", ["host"], "host_index")
+    # The roster is all hosts with the internal marker, so records need not be joined to it.
+    points = datasets.minute_points(datasets.credit_marked(datasets.on_file_day(records)), ["host"])
     days = flow_jobs.cohort_days(spark, data_dir, files=files)
     grid = datasets.day_grid(roster, days)
     samples = datasets.daily_vectors(points, grid, test_days)
@@ -150,6 +146,22 @@ def discovered_daily_dataset(spark: SparkSession, data_dir: str,
         "split", "feature", "day", "host", "host_index", "vector")
 
 
+def host_label_registry(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every discovered host with a lasting number, in order of the day it first appeared.
+
+    Hosts of one day are numbered in byte order. Called again with the same folder after
+    later files have come, it appends their new hosts and changes no number.
+    """
+    use_utc(spark)
+    folder = folder or run_folder(spark, "host_labels")
+    files = flow_jobs.cohort_files(spark, data_dir, flow_jobs.DISCOVERY_FOLDERS)
+    seen = (datasets.credit_marked(flow_jobs.discovery_records(spark, data_dir, files))
+            .groupBy("host").agg(F.min("day").alias("first_day")))
+    labels = ranking.register(seen, f"{folder}/hosts", "host", ["first_day", "host"], "host_index")
+    files.unpersist()
+    return labels.select("host", "host_index", "first_day")
+
+
 def _active_test_samples(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
     from logvec.plans import flows as flow_jobs_
 
@@ -243,6 +255,17 @@ def _discovered_dataset_sql() -> str:
     return _daily_vectors_sql(points, grid, index, DISCOVERY_TEST_DAYS, "")
 
 
+def _host_labels_sql() -> str:
+    from logvec.plans.flows import DISCOVERY_ENDPOINTS_SQL
+
+    return f"""
+SELECT host, CAST(row_number() OVER (ORDER BY first_day, host) - 1 AS INT) AS host_index, first_day
+FROM (SELECT host, min(day) AS first_day
+      FROM (SELECT unnest([source_ip, dest_ip]) AS host, day FROM ({DISCOVERY_ENDPOINTS_SQL}) r) e
+      WHERE host LIKE '%lan_ip%' GROUP BY host) h"""
+
+
+HOST_LABEL_REGISTRY_SQL = _host_labels_sql()
 COHORT_DAILY_DATASET_SQL = _cohort_dataset_sql()
 DISCOVERED_DAILY_DATASET_SQL = _discovered_dataset_sql()
 

@@ -102,6 +102,7 @@ SELECT file_name, line_no, 'open' AS kind, connection_id, event_time,
        array_to_string(string_split(client, ':')[:-2], ':') AS source_ip,
        string_split(client, ':')[-1] AS source_port, NULL AS cn, NULL AS ou
 FROM typed WHERE served AND event_time IS NOT NULL AND contains(rest, ' from IP=')
+  AND contains(string_split(rest, ' from IP=')[-1], ' (')
 UNION ALL
 SELECT file_name, line_no, 'bind', connection_id, NULL, NULL, NULL, split_part(name, ',', 1),
        split_part(string_split(name, ',ou=')[-1], ',o=', 1)

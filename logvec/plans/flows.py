@@ -246,7 +246,7 @@ FROM ({COHORT_GRID_SQL}) g LEFT JOIN (
 USING (host, day)"""
 
 DISCOVERY_ENDPOINTS_SQL = f"""
-SELECT r.file_name, r.line_no, r.source_ip, r.dest_ip
+SELECT r.file_name, r.line_no, r.source_ip, r.dest_ip, d.day
 FROM ({FLOW_CSV_SCAN_SQL}) r JOIN ({FILE_DAYS_SQL}) d USING (file_name)
 WHERE d.folder = 'v6' AND d.day IS NOT NULL"""
 

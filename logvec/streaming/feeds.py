@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logvec.operators import firewall, rollup
+from logvec.sources import bus
 from logvec.specs import DEFAULT_INTERNAL_NETWORK, THREAT, TRAFFIC, LogSpec
 from logvec.streaming import sinks
 from logvec.streaming.ledger import LATENESS_SECONDS, MinuteLedger
@@ -127,6 +128,20 @@ def start_fanout(lines: DataFrame, folder: str, checkpoint: str, specs: tuple[Lo
     return sinks.start(lines, checkpoint, foreach_batch=fan_out, **kw)
 
 
+def start_message_landing(messages: DataFrame, folder: str, **kw) -> StreamingQuery:
+    """Land decoded bus messages under ``<folder>/messages``, a part for each topic and event date.
+
+    The checkpoint beside it remembers which files were taken, so a later run reads new
+    ones only.
+    """
+    write = sinks.batch_writer(f"{folder}/messages", ("topic", "event_date"))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write(bus.dated_messages(batch).hint("rebalance", F.col("topic"), F.col("event_date")), batch_id)
+
+    return sinks.start(messages, f"{folder}/checkpoint", foreach_batch=land, **kw)
+
+
 def sliding_counts(events: DataFrame, ts_col: str = "start_time_timestamp",
                    length: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
     """Events per host in sliding event-time windows (no watermark: complete mode)."""

@@ -107,3 +107,37 @@ def test_classifiers_recognise_hosts_and_cohorts(spark, scratch):
     rates = (dataset_jobs.abnormal_host_classifier(spark, busy, out).join(roster, "host").groupBy("cohort")
              .agg(F.avg((F.col("predicted_abnormal") == (F.col("cohort") == "abnormal")).cast("int")).alias("rate")))
     assert rates.agg(F.avg("rate")).first()[0] >= 0.75
+
+
+def test_host_labels_never_change(spark, scratch):
+    from logvec.operators.ranking import register
+
+    def labels(*hosts):
+        rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+        return {r.host: r.host_index for r in register(rows, scratch, "host", ["host"], "host_index").collect()}
+
+    assert labels("b", "c") == {"b": 0, "c": 1}
+    assert labels("a", "c", "B") == labels("a", "c") == labels() == {"b": 0, "c": 1, "B": 2, "a": 3}
+
+
+def test_the_largest_counters_end_no_flow_job(spark, scratch):
+    """Made-up lines whose byte counts add up beyond 64 bits."""
+    from logvec.plans import flows as flow_jobs
+
+    def lines(folder, day, source):
+        line = f"{day} 10:00:00,end,{source},1,srv-1,2,dns,allow,aged,{2**63 - 1},7,udp,1,1,{day} 10:00:00"
+        return [(folder, n, line) for n in (1, 2)]
+
+    (spark.createDataFrame(lines("normal/flows_11_19.log", "2018/11/19", "nuser1")
+                           + lines("v6/flows_v6_10-24.log", "2019/10/24", "lan_ip1"),
+                           "file_name string, line_no bigint, line string")
+     .write.parquet(f"{scratch}/flow_logs.parquet"))
+    spark.createDataFrame([("nuser1", "normal", 1, date(2018, 1, 1), None)],
+                          "host string, cohort string, member_no int, added_on date, note string") \
+        .write.parquet(f"{scratch}/host_roster.parquet")
+    for job in (flow_jobs.network_minute_totals, flow_jobs.first_minutes, flow_jobs.cohort_host_minute_totals,
+                flow_jobs.user_daily_activity_summary):
+        assert {(r.byte_receive, r.byte_send) for r in job(spark, scratch).collect()} == {(2**63 - 1, 14)}
+    for job in (dataset_jobs.cohort_daily_dataset, dataset_jobs.discovered_daily_dataset):
+        for r in job(spark, scratch).collect():
+            assert r.vector[600] == 1 and sum(r.vector) == 1

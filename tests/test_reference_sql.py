@@ -77,6 +77,7 @@ CASES = {
     "cohort_daily_dataset": (datasets.cohort_daily_dataset, datasets.COHORT_DAILY_DATASET_SQL),
     "discovered_daily_dataset": (datasets.discovered_daily_dataset,
                                  datasets.DISCOVERED_DAILY_DATASET_SQL),
+    "host_label_registry": (datasets.host_label_registry, datasets.HOST_LABEL_REGISTRY_SQL),
     "dataset_coverage_audit": (datasets.dataset_coverage_audit, datasets.DATASET_COVERAGE_AUDIT_SQL),
     "vector_quality_audit": (datasets.vector_quality_audit, datasets.VECTOR_QUALITY_AUDIT_SQL),
     "dataset_split_loader": (datasets.dataset_split_loader, datasets.DATASET_SPLIT_LOADER_SQL),
