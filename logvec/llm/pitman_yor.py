@@ -1,7 +1,8 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-The model is a hierarchy of Chinese restaurants. The word before picks one of
-``CONTEXTS`` context restaurants; they all share one parent, the restaurant of
+The model is a hierarchy of Chinese restaurants. The word before picks the context
+restaurant: a frequent word has its own, and all others share ``CONTEXTS`` restaurants
+by hash. They all have one parent, the restaurant of
 single words, whose own parent is uniform over the vocabulary. A customer is a
 token; the tables that serve a word in the contexts are its customers in the
 parent. How many tables serve a word is drawn by Gibbs sampling, from its distribution
@@ -34,8 +35,9 @@ from xxhash import xxh64_intdigest
 from .rows import saved
 from .toxicity import held_out
 
-CONTEXTS = 1 << 16
+CONTEXTS = 1 << 16  # shared by the words that are not frequent
 FREQUENT = 1e-5
+ALL_CONTEXTS = 1 << 18  # more than CONTEXTS and 1 / FREQUENT together
 SWEEPS = 8
 BURN_IN = 4  # sweeps before the first that counts
 EXACT = 1024  # customers of a word up to which the distribution of its tables is summed in full
@@ -63,11 +65,11 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
 
 @dataclass
 class Block:
-    """Tokens of some documents: each one's word (an index), context and document."""
+    """Tokens of some documents: each one's word and the word before (as indexes), and its document."""
 
     words: np.ndarray
     word: np.ndarray
-    context: np.ndarray
+    before: np.ndarray
     doc: np.ndarray
     held: np.ndarray
 
@@ -81,7 +83,7 @@ def blocks(batches: Iterator[pd.DataFrame], size: int = TOKENS_PER_BLOCK) -> Ite
         before = np.empty_like(word)
         before[1:] = word[:-1]
         before[0] = numbers[END]  # each text follows an end token
-        return Block(words, word, (words[before] % np.uint64(CONTEXTS)).astype(np.uint16),
+        return Block(words, word, before,
                      np.repeat(np.array(docs, np.int64), lengths), np.repeat(np.array(held, bool), lengths))
 
     numbers, found, docs, held, n = defaultdict(count().__next__), [], [], [], 0
@@ -119,6 +121,18 @@ class Totals:
     customers: np.ndarray = None  # of each context
     sweeps: list[dict] = field(default_factory=list)
 
+    @property
+    def contexts(self) -> int:
+        return CONTEXTS + len(self.frequent)
+
+    def context_of(self, words: np.ndarray) -> np.ndarray:
+        """The restaurant that each word is the context of."""
+        shared = (words % np.uint64(CONTEXTS)).astype(np.uint32)
+        if not len(self.frequent):
+            return shared
+        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == words, CONTEXTS + at, shared).astype(np.uint32)
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -128,17 +142,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def deal(batches: Iterator[pd.DataFrame], totals: Totals) -> Iterator[pd.DataFrame]:
     """Each block's tokens by bucket: a word's all in one, a frequent word's by context."""
     for block in blocks(batches):
+        context = totals.context_of(block.words)[block.before]
         key = np.where(np.isin(block.words, totals.frequent)[block.word],
-                       mixed(block.words[block.word] + block.context), mixed(block.words)[block.word])
+                       mixed(block.words[block.word] + context), mixed(block.words)[block.word])
         bucket = (key % np.uint64(totals.buckets)).astype(np.int64)
-        order = np.lexsort((block.doc, block.context, block.word, block.held, bucket))
+        order = np.lexsort((block.doc, context, block.word, block.held, bucket))
         bucket, held, word = bucket[order], block.held[order], block.word[order]
         cuts = np.flatnonzero(np.diff(bucket * 2 + held, prepend=-1, append=-1))
         rows = []
         for a, b in zip(cuts[:-1], cuts[1:]):
             first = np.flatnonzero(np.diff(word[a:b], prepend=-1))
             rows.append((int(bucket[a]), bool(held[a]), pack(block.words[word[a:b][first]]),
-                         pack(np.diff(first, append=b - a)), pack(block.context[order[a:b]]),
+                         pack(np.diff(first, append=b - a)), pack(context[order[a:b]]),
                          pack(block.doc[order[a:b]])))
         yield pd.DataFrame(rows, columns=["bucket", "held", "words", "runs", "contexts", "docs"])
 
@@ -148,8 +163,8 @@ def merge(bucket: pd.DataFrame) -> pd.DataFrame:
     runs = [unpack(r, np.int64) for r in bucket["runs"]]
     word = np.concatenate([np.repeat(unpack(w, np.uint64), r) for w, r in zip(bucket["words"], runs)])
     words, word = np.unique(word, return_inverse=True)
-    context = np.concatenate([unpack(c, np.uint16) for c in bucket["contexts"]])
-    pairs, pair = np.unique(word * CONTEXTS + context, return_inverse=True)
+    context = np.concatenate([unpack(c, np.uint32) for c in bucket["contexts"]])
+    pairs, pair = np.unique(word * ALL_CONTEXTS + context, return_inverse=True)
     del word, context  # a bucket's arrays are large; no more of them than needed at a time
     held = np.repeat(bucket["held"].to_numpy(bool), [r.sum() for r in runs])
     doc = np.concatenate([unpack(d, np.int64) for d in bucket["docs"]])
@@ -221,7 +236,7 @@ class Restaurants:
         self.totals, self.bucket = totals, int(row.bucket)
         self.words, self.n = unpack(row.words, np.uint64), unpack(row.n, np.int64)
         pairs = np.cumsum(unpack(row.pairs, np.int64))
-        self.word, self.context = pairs // CONTEXTS, pairs % CONTEXTS
+        self.word, self.context = pairs // ALL_CONTEXTS, pairs % ALL_CONTEXTS
         at = np.minimum(np.searchsorted(totals.frequent, self.words), max(len(totals.frequent) - 1, 0))
         self.shared = totals.frequent[at] == self.words if len(totals.frequent) else np.zeros(len(self.words), bool)
         self.at = at[self.shared]
@@ -232,7 +247,7 @@ class Restaurants:
     def word_probability(self, sweep: int, without_own: bool = False) -> np.ndarray:
         """The parent's probability of each pair's word after a sweep, or as if the pair had no tables."""
         total = self.totals.sweeps[sweep]
-        own, customers, tables = self.seated[sweep]
+        own, customers, tables = self.seated
         if self.shared.any():
             customers, tables = customers.copy(), tables.copy()
             customers[self.shared] = total["frequent"][self.at]
@@ -242,9 +257,11 @@ class Restaurants:
         others = customers[self.word] - own
         return parent_probability(others, np.minimum(tables[self.word], others), total, self.totals.vocabulary)
 
-    def run(self, sweeps: int) -> None:
-        """Seat everyone ``sweeps`` times; the first time, each pair gets one table."""
-        self.seated = []
+    def run(self, sweeps: int) -> Iterator[int]:
+        """Seat everyone ``sweeps`` times; the first time, each pair gets one table.
+
+        Only the last seating is held.
+        """
         for sweep in range(sweeps):
             rng = np.random.default_rng((sweep, self.bucket))
             tables = np.minimum(self.n, 1)
@@ -252,13 +269,14 @@ class Restaurants:
                 opening = self.totals.sweeps[sweep - 1]["openings"][self.context]
                 tables = seat(self.n, CONTEXT_PRIOR[0], opening * self.word_probability(sweep - 1, True), rng)
             customers = np.bincount(self.word, tables, len(self.words)).astype(np.int64)
-            self.seated.append((tables, customers, parent_tables(customers, sweep, self.totals, rng)))
+            self.seated = tables, customers, parent_tables(customers, sweep, self.totals, rng)
+            yield sweep
 
     def probability(self, sweep: int) -> np.ndarray:
         """Of each pair's word in its context, after a sweep."""
         discount, strength = CONTEXT_PRIOR
         all_, tables = self.totals.customers[self.context], self.totals.sweeps[sweep]["contexts"][self.context]
-        own = np.maximum(self.n - discount * self.seated[sweep][0], 0)
+        own = np.maximum(self.n - discount * self.seated[0], 0)
         return (own + (strength + discount * tables) * self.word_probability(sweep)) / (strength + all_)
 
 
@@ -285,14 +303,15 @@ def tally(batches: Iterator[pd.DataFrame], totals: Totals, sweep: int) -> Iterat
     for batch in batches:
         for row in batch.itertuples():
             own = Restaurants(row, totals)
-            own.run(sweep + 1)
-            tables, customers, word_tables = own.seated[sweep]
+            for _ in own.run(sweep + 1):
+                pass
+            tables, customers, word_tables = own.seated
             rare = ~own.shared
-            parts = [("context", np.arange(CONTEXTS), np.bincount(own.context, tables, CONTEXTS)),
+            parts = [("context", np.arange(totals.contexts), np.bincount(own.context, tables, totals.contexts)),
                      ("frequent", own.at, customers[own.shared]),
                      ("rare", np.array([0, 1]), np.array([customers[rare].sum(), word_tables[rare].sum()]))]
             if not sweep:
-                parts.append(("customers", np.arange(CONTEXTS), np.bincount(own.context, own.n, CONTEXTS)))
+                parts.append(("customers", np.arange(totals.contexts), np.bincount(own.context, own.n, totals.contexts)))
             for kind, key, value in parts:
                 out = pd.DataFrame({"kind": kind, "key": key, "value": value.astype(np.int64)})
                 yield out[out["value"] > 0]
@@ -311,11 +330,11 @@ def add_sweep(restaurants: DataFrame, totals: Totals) -> None:
         return out
 
     if not sweep:
-        totals.customers = column("customers", CONTEXTS)
+        totals.customers = column("customers", totals.contexts)
     frequent, rare = column("frequent", len(totals.frequent)), column("rare", 2)
     rng = np.random.default_rng((sweep, 1 << 40))
     tables = parent_tables(frequent, sweep, totals, rng)
-    contexts, word_tables = column("context", CONTEXTS), int(tables.sum() + rare[1])
+    contexts, word_tables = column("context", totals.contexts), int(tables.sum() + rare[1])
     totals.sweeps.append({
         "contexts": contexts, "openings": draw_opening(contexts, CONTEXT_PRIOR, rng),
         "frequent": frequent, "frequent_tables": tables, "word_customers": int(frequent.sum() + rare[0]),
@@ -330,8 +349,8 @@ def score(batches: Iterator[pd.DataFrame], totals: Totals) -> Iterator[pd.DataFr
     for batch in batches:
         for row in batch.itertuples():
             own = Restaurants(row, totals)
-            own.run(len(totals.sweeps))
-            chance = np.mean([own.probability(s) for s in range(BURN_IN, len(totals.sweeps))], axis=0)
+            chance = sum(own.probability(s) for s in own.run(len(totals.sweeps)) if s >= BURN_IN)
+            chance /= len(totals.sweeps) - BURN_IN
             uses = unpack(row.uses, np.int64)
             counts = own.counts[own.word]
             base = np.log10((counts + 1) / (totals.tokens + totals.vocabulary + 1))

@@ -7,7 +7,7 @@ import pandas as pd
 from xxhash import xxh64_intdigest
 
 from logvec.llm import pitman_yor
-from logvec.llm.pitman_yor import CONTEXTS, Totals, add_sweep, language_scores, pack, seat, unpack
+from logvec.llm.pitman_yor import Totals, add_sweep, language_scores, pack, seat, unpack
 
 from .rows import ODD, frame, prose
 
@@ -60,11 +60,12 @@ def test_probabilities_sum_to_one(spark):
     table = spark.createDataFrame(merged, "bucket int, words binary, pairs binary, n binary, uses binary, docs binary")
     for _ in range(3):
         add_sweep(table, totals)
-    context = xxh64_intdigest(words[3].encode()) % CONTEXTS
+    context = totals.context_of(np.array([xxh64_intdigest(words[3].encode())], np.uint64))[0]
     total = 0.0
     for row in merged.itertuples():
         own = pitman_yor.Restaurants(row, totals)
-        own.run(3)
+        for _ in own.run(3):
+            pass
         total += own.probability(2)[own.context == context].sum()
     assert math.isclose(total, 1, abs_tol=1e-9)
 
