@@ -6,14 +6,16 @@ end to the start and picks pieces in proportion. The random numbers come from th
 row's key, so a row is always cut alike, wherever and whenever it is read. Every
 byte is a piece of last resort, which makes decoding lossless for any text.
 
-No piece holds a space after another character, so the lattice falls apart before
-every space and each distinct word is filtered once for a batch. As the vocabulary
+No piece holds a space after another character than a space, so the lattice falls apart
+before every run of spaces, and each distinct word with its spaces is filtered once for
+a batch. As the vocabulary
 expects, a space is put before the text; decoding takes it off again.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
@@ -24,14 +26,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Longer runs without a space are cut after so many characters, which bounds the
-# lattice of one word.
-LONGEST = 64
 # Exponent on piece probabilities: the higher, the closer to the likeliest cut.
 SHARPNESS = 1.5
 # Log weight of a single byte, far below that of any piece.
 LAST_RESORT = -30.0
 CHARS_AT_ONCE = 2_000_000
+SPACED = re.compile(" +[^ ]*")
 
 
 class Pieces:
@@ -109,13 +109,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def words(text: str) -> list[str | bytes]:
-    """The words after each space; slices of an overlong one follow as bytes."""
-    split = text.split(" ") if text else []
-    if max(map(len, split), default=0) <= LONGEST:
-        return split
-    return [part if not k else part.encode("utf-8", "surrogatepass") for word in split
-            for k in range(0, len(word) or 1, LONGEST) for part in (word[k:k + LONGEST],)]
+def words(text: str) -> list[str]:
+    """The words of a text after each first space; further spaces stay before their word."""
+    if "  " in text or text.startswith(" "):
+        return [word[1:] for word in SPACED.findall(" " + text)]
+    return text.split(" ") if text else []
 
 
 def sample(pieces: Pieces, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
@@ -125,7 +123,7 @@ def sample(pieces: Pieces, texts: list[str], keys: np.ndarray) -> list[np.ndarra
     sizes = np.array([len(s) for s in split])
     if not numbers:
         return [np.empty(0, np.int32) for _ in texts]
-    distinct = [w if isinstance(w, bytes) else (" " + w).encode("utf-8", "surrogatepass") for w in numbers]
+    distinct = [(" " + w).encode("utf-8", "surrogatepass") for w in numbers]
     data = np.frombuffer(b"".join(distinct), np.uint8)
     lengths = np.array(list(map(len, distinct)))
     word_end = np.cumsum(lengths)

@@ -60,3 +60,23 @@ def test_whole_words_are_usual():
     ids = sample(pieces, ["the house of the people"] * 200, np.arange(200))
     assert sum(len(x) for x in ids) / 200 < 9
     assert all(decode(pieces, x) == "the house of the people" for x in ids)
+
+
+def test_every_piece_of_the_vocabulary_can_be_drawn():
+    pieces = Pieces.load(tokenizer_path())
+    spaces = {len(t): n for n, t in enumerate(pieces.texts) if len(t) > 1 and not t.strip(b" ")}
+    assert len(spaces) > 10
+    for length, piece in spaces.items():
+        drawn = sample(pieces, [" " * (length - 1)] * 300, np.arange(300))
+        assert any(x.tolist() == [piece] for x in drawn)
+    usual = [n for n, t in enumerate(pieces.texts) if len(t) > 1 and t.startswith(b" ") and t.strip(b" ")]
+    for piece in usual[::500]:
+        text = pieces.texts[piece].decode()[1:]
+        assert any(x.tolist() == [piece] for x in sample(pieces, [text] * 300, np.arange(300)))
+
+
+def test_a_long_word_is_cut_between_pieces_only(small):
+    """No vocabulary piece but the bytes holds an "a" alone, so each cut elsewhere would show."""
+    text = "abb" + "ab" * 400
+    ids = sample(small, [text] * 50, np.arange(50))
+    assert all(x.min() >= 256 and decode(small, x) == text for x in ids)
