@@ -38,6 +38,7 @@ BYTES_PER_RUN = 16_000_000
 SEGMENT = 1_000_000  # longer texts are read in overlapping segments
 GROUP_STRETCHES = 10_000
 SPLITTER_DOCS = 2_000
+COMMON_STRETCHES = 1_000
 
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -327,7 +328,12 @@ def repeated_starts(rows: DataFrame) -> DataFrame:
     # A stretch seen twice repeats as a whole. One that shares only its suffix may repeat in part.
     kinds = places.groupBy("suffix", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("place"))
-    whole = places.join(kinds.filter("n > 1").select("suffix", "stretch"), ["suffix", "stretch"], "left_semi")
+    # Stretches that make up a share of all places are few, so those are marked without a shuffle.
+    same, often = ["suffix", "stretch"], max(2, places.count() // COMMON_STRETCHES)
+    common = F.broadcast(kinds.filter(F.col("n") > often).select(*same))  # COMMON_STRETCHES rows at most
+    others = kinds.filter((F.col("n") > 1) & (F.col("n") <= often)).select(*same)
+    whole = places.join(common, same, "left_semi").union(
+        places.join(common, same, "left_anti").join(others, same, "left_semi"))
     partly = (kinds.groupBy("suffix").count().filter("count > 1")
               .select("suffix", F.ceil(F.col("count") / GROUP_STRETCHES).cast("bigint").alias("groups")))
     partial = (kinds.join(partly, "suffix").select("place.*", "suffix", "groups").groupBy("key")
