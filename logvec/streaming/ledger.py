@@ -66,7 +66,7 @@ class MinuteLedger:
         counted = (summed.join(limits, "arrived", "left").where(rollup.in_time("window_start", "limit"))
                    .select(*[c for c in summed.columns if c != "greatest"],
                            F.floor(F.unix_seconds("window_start") / 3600).alias("hour")))
-        sinks.batch_writer(f"{self.folder}/minutes", ("hour",))(counted, batch_id)
+        sinks.batch_writer(f"{self.folder}/minutes", ("hour",))(counted.hint("rebalance", F.col("hour")), batch_id)
         changes = rollup.rollup_message(self._changed(spark, limits, batch_id))
         sinks.batch_writer(f"{self.folder}/changes")(changes, batch_id)
         summed.unpersist()
