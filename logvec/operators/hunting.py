@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvec.functions import ipv4_in_network
+from logvec.functions.fields import exact_sum
+from logvec.operators.firewall import parse_events
+from logvec.operators.identities import with_identity
 from logvec.operators.reports import traffic_peer
-from logvec.specs import DEFAULT_INTERNAL_NETWORK
+from logvec.operators.timeline import with_latest, with_previous
+from logvec.specs import DEFAULT_INTERNAL_NETWORK, LogSpec
 
 SERIOUS = ("high", "critical")
+SEVERITIES = ("informational", "low", "medium", "high", "critical")
 # Running sums restart in every stretch of this length, so that a busy host is split.
 STRETCH_S = 3600
 
@@ -119,3 +124,85 @@ def threat_context(threats: DataFrame, traffic: DataFrame, width_s: int = 600) -
             .select("line_id", "host", "threat_time", "threat_id", "severity", "_threat",
                     *[F.coalesce(F.sum(n).over(so_far), F.lit(0)).cast(t).alias(n) for n, t in kinds.items()])
             .where("_threat").drop("_threat"))
+
+
+def line_events(lines: DataFrame, spec: LogSpec, internal: str = DEFAULT_INTERNAL_NETWORK) -> DataFrame:
+    """Typed events with ``line_digest``, equal for redelivered copies of a line."""
+    return parse_events(lines.withColumn("line_digest", F.sha2("value", 256)), spec, internal, ("line_digest",))
+
+
+def incidents(threats: DataFrame, sessions: DataFrame, pause_s: int = 1800) -> DataFrame:
+    """Each host's threat events gathered into incidents, with the person last known there.
+
+    An event belongs to the incident of the one before if it follows within ``pause_s``
+    seconds. ``threats`` come from ``line_events``; copies of a line count once.
+    """
+    at = F.col("receive_time_timestamp")
+    levels = F.array(*[F.lit(level) for level in SEVERITIES])
+    events = (threats.where(F.col("host").isNotNull() & at.isNotNull())
+              .select("line_digest", "host", at.alias("at"), "threat_id", "severity").dropDuplicates(["line_digest"])
+              .groupBy("host", "at", "threat_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.max(F.array_position(levels, F.col("severity"))).alias("level"))
+              .checkpoint())
+    pause = F.unix_seconds("at") - F.unix_seconds("previous")
+    starts = (with_previous(events, ["host"], "at").where(F.col("previous").isNull() | (pause > pause_s))
+              .withColumn("started_at", F.col("at")))
+    found = (with_latest(events, starts, "host", "at", "started_at").groupBy("host", "started_at")
+             .agg(F.max("at").alias("ended_at"), F.sum("n").alias("threats"),
+                  F.countDistinct("threat_id").alias("signatures"), F.max("level").alias("level")).checkpoint())
+    return with_identity(found, sessions, "started_at").select(
+        "host", "started_at", "ended_at", "threats", "signatures",
+        F.get(levels, F.col("level").cast("int") - 1).alias("worst_severity"), "identity.*")
+
+
+def threat_sources(threats: DataFrame, internal: str = DEFAULT_INTERNAL_NETWORK) -> DataFrame:
+    """Outside addresses at the other end of a serious threat event, as ``suspect``."""
+    suspect = traffic_peer()
+    return (threats.where(F.col("severity").isin(*SERIOUS)).select(suspect.alias("suspect"))
+            .where(F.col("suspect").isNotNull() & ~ipv4_in_network(F.col("suspect"), internal)).distinct())
+
+
+def earlier_contacts(traffic: DataFrame, suspects: DataFrame,
+                     internal: str = DEFAULT_INTERNAL_NETWORK) -> DataFrame:
+    """Internal hosts that had traffic with a suspect: how often, when, and who opened it.
+
+    ``traffic`` comes from ``line_events``; copies of a line count once. It is cut down to
+    the suspects before anything is shuffled, if their table is small enough to broadcast.
+    """
+    moved = [F.coalesce(F.col(name), F.lit(0)).cast("decimal(38,0)") for name in ("bytes_sent", "bytes_received")]
+    contacts = (traffic.where(F.col("start_time_timestamp").isNotNull() & ipv4_in_network(F.col("host"), internal))
+                .select("line_digest", traffic_peer().alias("suspect"), "host",
+                        (F.col("source_address") == F.col("host")).alias("opened"),
+                        F.col("start_time_timestamp").alias("at"), (moved[0] + moved[1]).alias("bytes"))
+                .join(suspects, "suspect", "left_semi").dropDuplicates(["line_digest"]))
+    return contacts.groupBy("suspect", "host").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_if("opened").alias("opened_by_host"),
+        F.min("at").alias("first_contact"), F.max("at").alias("last_contact"), exact_sum("bytes").alias("bytes"))
+
+
+def clockwork_contacts(traffic: DataFrame, internal: str = DEFAULT_INTERNAL_NETWORK, least_gaps: int = 10,
+                       steady_percent: int = 80, slack_percent: int = 10) -> DataFrame:
+    """Internal hosts that contact an address at the even pace of a program.
+
+    Gaps lie between the distinct start times of a host's connections to a peer. A gap is
+    steady if it is within ``slack_percent`` of the median. Gaps are counted by length first:
+    the lengths add up to no more than the time searched, so a pair has few different ones.
+    """
+    host, peer = F.col("source_address"), F.col("destination_address")
+    times = (traffic.where(F.col("start_time_timestamp").isNotNull() & ipv4_in_network(host, internal) & (peer != host))
+             .select(host.alias("host"), peer.alias("peer"), F.col("start_time_timestamp").alias("at")))
+    gap = F.unix_seconds("at") - F.unix_seconds("previous")
+    lengths = (with_previous(times, ["host", "peer"], "at").where("previous IS NOT NULL")
+               .groupBy("host", "peer", gap.alias("gap"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min("previous").alias("first"), F.max("at").alias("last")))
+    pairs = (lengths.groupBy("host", "peer")
+             .agg(F.sum("n").alias("gaps"), F.percentile("gap", 0.5, F.col("n")).alias("typical_gap"),
+                  F.collect_list(F.struct("gap", "n")).alias("_lengths"),
+                  F.min("first").alias("first_contact"), F.max("last").alias("last_contact"))
+             .where(F.col("gaps") >= least_gaps))
+    typical = F.col("typical_gap")
+    steady = F.filter("_lengths", lambda g: F.abs(g["gap"] - typical) * 100 <= typical * slack_percent)
+    count = F.aggregate(steady, F.lit(0).cast("bigint"), lambda total, g: total + g["n"])
+    return (pairs.select("host", "peer", "gaps", count.alias("steady_gaps"), "typical_gap", "first_contact",
+                         "last_contact")
+            .where(F.col("steady_gaps") * 100 >= F.col("gaps") * steady_percent))

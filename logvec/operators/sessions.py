@@ -265,3 +265,8 @@ def ldap_sessions(lines: DataFrame) -> DataFrame:
 
 def unclosed_connections(lines: DataFrame) -> DataFrame:
     return unclosed_from_events(ordered_events(lines))
+
+
+def all_connections(lines: DataFrame) -> DataFrame:
+    """Closed sessions and live connections together; the latter have no ``finished_time``."""
+    return _all_sessions(ordered_events(lines)).where("started_time IS NOT NULL").select(*SESSION_COLUMNS)

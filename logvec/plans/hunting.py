@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logvec.operators import hunting
+from logvec.operators import hunting, identities
 from logvec.operators.firewall import parse_events
 from logvec.plans import firewall
-from logvec.session import ensure_context_checkpoint_dir, use_utc
+from logvec.session import ensure_context_checkpoint_dir, run_folder, use_utc
 from logvec.sources import read_table
+from logvec.specs import THREAT, TRAFFIC
 
 
 def internal_scan_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,38 @@ def threat_traffic_context(spark: SparkSession, data_dir: str) -> DataFrame:
                                   firewall.traffic_events(spark, data_dir))
 
 
+def threat_source_lookback(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Internal hosts that had contact with a dangerous outside address in the archived weeks.
+
+    The addresses are written first. Spark knows the size of that table, and so
+    broadcasts it if it is small.
+    """
+    use_utc(spark)
+    path = out or run_folder(spark, "threat_sources")
+    hunting.threat_sources(firewall.threat_events(spark, data_dir)).write.mode("overwrite").parquet(path)
+    archived = hunting.line_events(read_table(spark, data_dir, "fw_archive"), TRAFFIC)
+    return hunting.earlier_contacts(archived, spark.read.schema("suspect STRING").parquet(path))
+
+
+def clockwork_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived connections that an internal host opened to one address at an even pace."""
+    use_utc(spark)
+    return hunting.clockwork_contacts(parse_events(read_table(spark, data_dir, "fw_archive")))
+
+
+def threat_incidents(spark: SparkSession, data_dir: str, sessions: DataFrame) -> DataFrame:
+    """Each host's threat alarms as incidents, with the person last known at that address."""
+    ensure_context_checkpoint_dir(spark)
+    use_utc(spark)
+    return hunting.incidents(hunting.line_events(read_table(spark, data_dir, "fw_syslog"), THREAT), sessions)
+
+
+def identity_traffic(spark: SparkSession, data_dir: str, sessions: DataFrame) -> DataFrame:
+    """How much each person used the network per day, from how many hosts."""
+    ensure_context_checkpoint_dir(spark)
+    return identities.traffic_usage(firewall.traffic_events(spark, data_dir), sessions)
+
+
 # Reference SQL (DuckDB, raw tables as views) stating what the jobs return.
 
 def _internal(address: str) -> str:
@@ -97,3 +130,35 @@ SELECT h.*, coalesce(events_before, 0) AS events_before, coalesce(events_after,
        CAST(coalesce(bytes_sent_after, 0) AS DECIMAL(38, 0)) AS bytes_sent_after,
        coalesce(new_peers, 0) AS new_peers
 FROM h LEFT JOIN c USING (line_id) LEFT JOIN n USING (line_id)"""
+
+
+_ARCHIVED_SQL = firewall.TRAFFIC_EVENTS_SQL.replace("relay, value,", "value,").replace("FROM fw_syslog", "FROM fw_archive")
+
+THREAT_SOURCE_LOOKBACK_SQL = f"""
+WITH suspects AS (
+  SELECT DISTINCT CASE WHEN host = source_address THEN destination_address ELSE source_address END AS suspect
+  FROM ({firewall.THREAT_EVENTS_SQL}) e
+  WHERE severity IN ('high', 'critical') AND source_address IS DISTINCT FROM destination_address),
+contacts AS (
+  SELECT *, CASE WHEN source_address = destination_address THEN NULL
+                 WHEN host = source_address THEN destination_address ELSE source_address END AS suspect
+  FROM ({_ARCHIVED_SQL}) e
+  WHERE start_time_timestamp IS NOT NULL AND {_internal('host')}
+    AND line_id IN (SELECT min(line_id) FROM fw_archive GROUP BY value))
+SELECT suspect, host, count(*) AS contacts, count(*) FILTER (WHERE source_address = host) AS opened_by_host,
+       min(start_time_timestamp) AS first_contact, max(start_time_timestamp) AS last_contact,
+       CAST(sum(coalesce(bytes_sent, 0)::HUGEINT + coalesce(bytes_received, 0)) AS DECIMAL(38, 0)) AS bytes
+FROM contacts JOIN suspects USING (suspect) WHERE NOT {_internal('suspect')} GROUP BY ALL"""
+
+CLOCKWORK_CONTACTS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT source_address AS host, destination_address AS peer, start_time_timestamp AS seen_at
+  FROM ({_ARCHIVED_SQL}) e
+  WHERE start_time_timestamp IS NOT NULL AND {_internal('source_address')} AND destination_address <> source_address),
+g AS (SELECT *, epoch(seen_at) - epoch(lag(seen_at) OVER (PARTITION BY host, peer ORDER BY seen_at)) AS gap FROM t),
+m AS (SELECT host, peer, count(gap) AS gaps, median(gap) AS typical_gap, min(seen_at) AS first_contact,
+             max(seen_at) AS last_contact FROM g GROUP BY ALL HAVING count(gap) >= 10)
+SELECT host, peer, gaps, count(*) FILTER (WHERE 10 * abs(gap - typical_gap) <= typical_gap) AS steady_gaps,
+       typical_gap, first_contact, last_contact
+FROM m JOIN g USING (host, peer) GROUP BY ALL
+HAVING 5 * count(*) FILTER (WHERE 10 * abs(gap - typical_gap) <= typical_gap) >= 4 * gaps"""

@@ -86,6 +86,8 @@ CASES = {
                                   directory.SESSION_DURATION_OUTLIERS_SQL),
     "internal_scan_suspects": (hunting.internal_scan_suspects, hunting.INTERNAL_SCAN_SUSPECTS_SQL),
     "threat_contact_trace": (hunting.threat_contact_trace, hunting.THREAT_CONTACT_TRACE_SQL),
+    "threat_source_lookback": (hunting.threat_source_lookback, hunting.THREAT_SOURCE_LOOKBACK_SQL),
+    "clockwork_contacts": (hunting.clockwork_contacts, hunting.CLOCKWORK_CONTACTS_SQL),
     "threat_traffic_context": (hunting.threat_traffic_context, hunting.THREAT_TRAFFIC_CONTEXT_SQL),
 }
 
