@@ -1,9 +1,10 @@
 """Exact nearest neighbours by cosine, with an int8 product to skip most pairs.
 
-Queries are a stated set, taken in blocks of bounded size. Each block meets every
-vector: tiles of int8 products give each cosine with a bound on its quantisation
-error, pairs that cannot enter a query's nearest are dropped, the rest are
-computed again in double precision, and heaps keep the nearest.
+Queries are a stated set. They are dealt into blocks and all vectors into slabs, both of
+bounded size, and a join brings each block together with each slab. Tiles of int8
+products give each cosine with a bound on its quantisation error, pairs that cannot
+enter a query's nearest are dropped, the rest are computed again in double
+precision, and heaps keep the nearest of a slab. A window merges those of all slabs.
 """
 
 from __future__ import annotations
@@ -13,15 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logvec.session import run_folder
+from .rows import saved
 
-QUERIES_PER_BLOCK = 4096
+# Components of the vectors in a block of queries and in a slab, about: what a task holds.
+BLOCK_VALUES = 1 << 22
+SLAB_VALUES = 1 << 20
+QUERY_ROWS = 1024  # of a tile of products
 TILE_ROWS = 2048
 PAIRS_AT_ONCE = 50_000
 
+PACKED = "length int, n int, ids binary, components binary"
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -90,56 +95,73 @@ def search_tile(queries: Tile, tile: Tile, k: int, heaps: list[list]) -> None:
             heapq.heappushpop(heaps[q], (s, -v))
 
 
-def tiles(batch: pd.DataFrame, rows: int = TILE_ROWS) -> Iterator[Tile]:
-    """The usable vectors of a batch, in tiles of one length each."""
-    batch = batch[usable(batch["embedding"])]
-    for _, same in batch.groupby(batch["embedding"].map(len)):
-        for k in range(0, len(same), rows):
-            part = same.iloc[k:k + rows]
-            yield Tile(part["vec_id"].to_numpy(), np.array(part["embedding"].tolist(), np.float64))
+def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The usable vectors of each batch, those of one length in one row."""
+    for batch in batches:
+        batch = batch[usable(batch["embedding"])]
+        rows = []
+        for length, same in batch.groupby(batch["embedding"].map(len)):
+            vectors = np.stack(same["embedding"].tolist())
+            if vectors.dtype != np.float32:
+                vectors = vectors.astype(np.float64)
+            rows.append((length, len(same), same["vec_id"].to_numpy(np.int64).tobytes(), vectors.tobytes()))
+        yield pd.DataFrame(rows, columns=["length", "n", "ids", "components"])
+
+
+def tiles(part: pd.DataFrame, rows: int) -> Iterator[Tile]:
+    """Packed vectors as tiles of one length and at most ``rows`` vectors each."""
+    for length, same in part.groupby("length"):
+        ids = np.concatenate([np.frombuffer(i, np.int64) for i in same["ids"]])
+        vectors = np.concatenate([np.frombuffer(c, f"f{len(c) // (n * length)}").reshape(n, length)
+                                  for n, c in zip(same["n"], same["components"])])
+        for k in range(0, len(ids), rows):
+            yield Tile(ids[k:k + rows], vectors[k:k + rows])
+
+
+def search(block: pd.DataFrame, slab: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest vectors of a slab to each query of a block."""
+    found, others = [], list(tiles(slab, TILE_ROWS))
+    for queries in tiles(block, QUERY_ROWS):
+        heaps = [[] for _ in queries.ids]
+        for tile in others:
+            if tile.exact.shape[1] == queries.exact.shape[1]:
+                search_tile(queries, tile, k, heaps)
+        found += [(q, -v, s) for q, heap in zip(queries.ids.tolist(), heaps) for s, v in heap]
+    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
+
+def dealt(vectors: DataFrame, name: str, values: int) -> tuple[DataFrame, int]:
+    """Vectors packed and dealt into groups of about ``values`` components, and how many groups.
+
+    They are written first, so that a task that is run again deals them alike.
+    """
+    rows = saved(vectors.select("vec_id", "embedding").where("vec_id IS NOT NULL").mapInPandas(packed, PACKED),
+                 f"vectors-by-{name}")
+    groups = 1 + (rows.agg(F.sum(F.col("length").cast("bigint") * F.col("n"))).first()[0] or 0) // values
+    return rows.withColumn(name, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))), groups
 
 
-def query_blocks(queries: DataFrame, size: int) -> Iterator[list[Tile]]:
-    """Queries at most ``size`` at a time; the driver never holds more than one block."""
-    rows = queries.toLocalIterator(prefetchPartitions=False)
-    while block := [row for _, row in zip(range(size), rows)]:
-        yield list(tiles(pd.DataFrame(block, columns=["vec_id", "embedding"]), size))
+def every(groups: int) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint"))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5,
-            block: int = QUERIES_PER_BLOCK) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_values: int = BLOCK_VALUES,
+            slab_values: int = SLAB_VALUES) -> DataFrame:
     """Each query's ``k`` nearest other vectors: query_id, rank, vec_id, score.
 
     Both tables have ``vec_id`` and ``embedding``. The score is the cosine in
     double precision; ties go to the smaller ``vec_id``. A query's own ``vec_id``
-    is never among its results. Vectors that are null, empty, zero or hold null
-    or non-finite components take no part, and vectors are only compared with
-    those of their length. Rows that repeat a ``vec_id`` are vectors of their
-    own. Without usable queries the result is empty. What a block of queries finds is
-    written to the shared work folder before the next block is read.
+    is never among its results. Rows without ``vec_id`` and vectors that are null, empty,
+    zero or hold null or non-finite components take no part, and vectors are only
+    compared with those of their length. Rows that repeat a ``vec_id`` are vectors of
+    their own. Without usable queries the result is empty.
     """
-    spark, vectors = vectors.sparkSession, vectors.select("vec_id", "embedding")
-    path = run_folder(spark, "nearest")
-    spark.createDataFrame([], FOUND).write.parquet(path)
-    for of_length in query_blocks(queries.select("vec_id", "embedding"), block):
-        shared = spark.sparkContext.broadcast(of_length)
-
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            asked = {(n, q.exact.shape[1]): (q, [[] for _ in q.ids])
-                     for n, q in enumerate(shared.value)}
-            for batch in batches:
-                for tile in tiles(batch):
-                    for (_, length), (queries, heaps) in asked.items():
-                        if length == tile.exact.shape[1]:
-                            search_tile(queries, tile, k, heaps)
-            for queries, heaps in asked.values():
-                yield pd.DataFrame(
-                    [(q, -v, s) for q, heap in zip(queries.ids, heaps) for s, v in heap],
-                    columns=["query_id", "vec_id", "score"])
-
-        vectors.mapInPandas(search, FOUND).write.mode("append").parquet(path)
-        shared.destroy()
-    found = spark.read.schema(FOUND).parquet(path)
+    asked, blocks = dealt(queries, "block", block_values)
+    others, slabs = dealt(vectors, "slab", slab_values)
+    asked = asked.withColumn("slab", F.explode(every(slabs)))
+    others = others.withColumn("block", F.explode(every(blocks)))
+    found = (asked.groupBy("block", "slab").cogroup(others.groupBy("block", "slab"))
+             .applyInPandas(lambda a, b: search(a, b, k), FOUND))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
