@@ -37,6 +37,11 @@ def cidr_pattern(cidr: str) -> str:
     return "^" + r"\.".join(parts) + r"\z"
 
 
+def network_size(cidr: str) -> int:
+    """How many addresses ``cidr`` holds."""
+    return 1 << (32 - int(cidr.partition("/")[2] or 32))
+
+
 def ipv4_in_network(address: Column, cidr: str) -> Column:
     """True when ``address`` is dotted IPv4 text inside ``cidr``; false otherwise.
 

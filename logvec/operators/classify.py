@@ -47,13 +47,17 @@ def predict_identity(model, samples: DataFrame, roster: DataFrame) -> DataFrame:
     scored = model.transform(samples).select(
         "host", "day", F.col("prediction").cast("int").alias("_index"))
     names = roster.select(F.col("host_index").alias("_index"), F.col("host").alias("predicted_host"))
-    return scored.join(F.broadcast(names), "_index", "left").select("host", "day", "predicted_host")
+    return scored.join(names, "_index", "left").select("host", "day", "predicted_host")
 
 
 def fit_abnormal(train: DataFrame):
-    """Binary model of the abnormal cohort, classes weighted to balance."""
+    """Binary model of the abnormal cohort, classes weighted to balance.
+
+    With samples of one class only, all weigh the same and the model always names that class.
+    """
     labelled = train.withColumn("label", (F.col("cohort") == "abnormal").cast("double"))
-    share = labelled.agg(F.avg("label")).first()[0] or 0.5
+    share = labelled.agg(F.avg("label")).first()[0]
+    share = share if share and share < 1 else 0.5
     weighted = labelled.withColumn(
         "weight", F.when(F.col("label") == 1.0, 0.5 / share).otherwise(0.5 / (1 - share)))
     model = LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight",

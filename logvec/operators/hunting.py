@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logvec.functions import ipv4_in_network
+from logvec.functions import ipv4_in_network, network_size
 from logvec.functions.fields import exact_sum
 from logvec.operators.firewall import parse_events
 from logvec.operators.identities import with_identity
@@ -17,6 +17,7 @@ SERIOUS = ("high", "critical")
 SEVERITIES = ("informational", "low", "medium", "high", "critical")
 # Running sums restart in every stretch of this length, so that a busy host is split.
 STRETCH_S = 3600
+BROADCAST_HOSTS = 1 << 20  # of some 50 bytes each
 
 
 def scan_suspects(traffic: DataFrame, internal: str = DEFAULT_INTERNAL_NETWORK, days: int = 7,
@@ -52,8 +53,8 @@ def contact_trace(threats: DataFrame, traffic: DataFrame,
 
     Starts at hosts with a critical threat event. An allowed connection between two internal
     hosts carries the threat on if its source was reached by then. Each round follows
-    the connections of hosts whose time changed in the round before. Those are broadcast,
-    as there is at most one row for each address of ``internal``.
+    the connections of hosts whose time changed in the round before. There is at most one
+    row for each address of ``internal``, so those of a network of bounded size are broadcast.
     """
     seeds = (threats.where((F.col("severity") == "critical") & F.col("receive_time_timestamp").isNotNull()
                            & ipv4_in_network(F.col("host"), internal))
@@ -65,9 +66,11 @@ def contact_trace(threats: DataFrame, traffic: DataFrame,
                               & ipv4_in_network(source, internal) & ipv4_in_network(target, internal))
                 .select(source.alias("host"), target.alias("target"), F.col("start_time_timestamp").alias("at"))
                 .distinct().checkpoint())
+    small = network_size(internal) <= BROADCAST_HOSTS
     reached = changed = seeds
     while not changed.isEmpty():
-        carried = (contacts.join(F.broadcast(changed.select("host", "reached_at")), "host")
+        sources = changed.select("host", "reached_at")
+        carried = (contacts.join(F.broadcast(sources) if small else sources, "host")
                    .where(F.col("at") >= F.col("reached_at"))
                    .select(F.col("target").alias("host"), F.col("at").alias("reached_at"),
                            F.lit(False).alias("is_seed")))

@@ -32,7 +32,7 @@ def build_cohort_dataset(spark: SparkSession, data_dir: str, out: str,
     roster = datasets.cohort_roster(flow_jobs.roster(spark, data_dir))
     roster.write.mode("overwrite").parquet(f"{out}/roster")
     roster = spark.read.parquet(f"{out}/roster")
-    files = flow_jobs.cohort_files(spark, data_dir)
+    files = flow_jobs.cohort_files(spark, data_dir).persist()
     points = datasets.minute_points(flow_jobs.cohort_records(spark, data_dir, files), ["host"])
     days = flow_jobs.cohort_days(spark, data_dir, files=files)
     grid = datasets.day_grid(roster.select("host", "host_index", "cohort"), days)
@@ -123,7 +123,7 @@ def build_discovered_dataset(spark: SparkSession, data_dir: str, out: str,
     number of every host it knew; new ones follow.
     """
     use_utc(spark)
-    files = flow_jobs.cohort_files(spark, data_dir, flow_jobs.DISCOVERY_FOLDERS)
+    files = flow_jobs.cohort_files(spark, data_dir, flow_jobs.DISCOVERY_FOLDERS).persist()
     records = flow_jobs.discovery_records(spark, data_dir, files)
     hosts = datasets.distinct_marked_hosts(records)
     roster = ranking.register(hosts, f"{out}/roster", "host", ["host"], "host_index")
@@ -154,18 +154,23 @@ def host_label_registry(spark: SparkSession, data_dir: str, folder: str | None =
     """
     use_utc(spark)
     folder = folder or run_folder(spark, "host_labels")
-    files = flow_jobs.cohort_files(spark, data_dir, flow_jobs.DISCOVERY_FOLDERS)
-    seen = (datasets.credit_marked(flow_jobs.discovery_records(spark, data_dir, files))
+    seen = (datasets.credit_marked(flow_jobs.discovery_records(spark, data_dir))
             .groupBy("host").agg(F.min("day").alias("first_day")))
     labels = ranking.register(seen, f"{folder}/hosts", "host", ["first_day", "host"], "host_index")
-    files.unpersist()
     return labels.select("host", "host_index", "first_day")
 
 
-def _active_test_samples(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
-    from logvec.plans import flows as flow_jobs_
+def _stored_features(spark: SparkSession, out: str, model: str) -> DataFrame:
+    """Features of every sample, written once: fitting reads them many times."""
+    from logvec.operators import classify
 
-    active = (flow_jobs_.user_daily_activity_summary(spark, data_dir)
+    path = f"{out}/{model}_features"
+    classify.sample_features(load_samples(spark, out)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _active_test_samples(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
+    active = (flow_jobs.user_daily_activity_summary(spark, data_dir)
               .where(F.col("records") > 0).select("host", "day"))
     return features.where(F.col("split") == "test").join(active, ["host", "day"], "inner")
 
@@ -178,7 +183,7 @@ def host_identity_classifier(spark: SparkSession, data_dir: str, out: str | None
     from logvec.operators import classify
 
     out = out or build_cohort_dataset(spark, data_dir, run_folder(spark, "cohort_dataset"))
-    features = classify.sample_features(load_samples(spark, out)).persist()
+    features = _stored_features(spark, out, "identity")
     model = classify.fit_identity(features.where(F.col("split") == "train"))
     model.write().overwrite().save(f"{out}/identity_model")
     roster = spark.read.parquet(f"{out}/roster")
@@ -191,7 +196,7 @@ def abnormal_host_classifier(spark: SparkSession, data_dir: str, out: str | None
     from logvec.operators import classify
 
     out = out or build_cohort_dataset(spark, data_dir, run_folder(spark, "cohort_dataset"))
-    features = classify.sample_features(load_samples(spark, out)).persist()
+    features = _stored_features(spark, out, "abnormal")
     model = classify.fit_abnormal(features.where(F.col("split") == "train"))
     model.write().overwrite().save(f"{out}/abnormal_model")
     return classify.score_abnormal(model, _active_test_samples(spark, data_dir, features))

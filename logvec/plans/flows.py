@@ -50,7 +50,7 @@ def first_minutes(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def cohort_files(spark: SparkSession, data_dir: str, folders: tuple = COHORT_FOLDERS) -> DataFrame:
-    """Dated files of the cohort (or other) folders, cached: one row per file."""
+    """Dated files of the cohort (or other) folders: one row per file."""
     return flows.dated_files(_lines(spark, data_dir), folders)
 
 

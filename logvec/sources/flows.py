@@ -87,17 +87,16 @@ def dated_file_scan(lines: DataFrame) -> DataFrame:
 
 
 def dated_files(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame:
-    """The dated files of ``folders``: one small, cached row per file with its day.
+    """The dated files of ``folders``: one small row per file with its day.
 
     Built in one pass over the file names (partial aggregation keeps only the
-    distinct names per task), then reused for the record join and day lists.
+    distinct names per task). Callers that use it several times may cache it, and then release it.
     """
     return (lines.where(in_folders(F.col("file_name"), folders))
             .select("file_name").distinct()
             .select("file_name", file_folder(F.col("file_name")).alias("folder"),
                     file_day(F.col("file_name")).alias("day"))
-            .where(F.col("day").isNotNull())
-            .persist())
+            .where(F.col("day").isNotNull()))
 
 
 def file_days(files: DataFrame) -> list:

@@ -6,6 +6,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,18 +41,37 @@ def kafka_lines(spark: SparkSession, servers: str, topic: str,
                       F.col("value").cast("string").alias("value"))
 
 
+def with_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's ``place`` in its block; a task reads the lines of a block in order."""
+    last, place = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        block = batch.column("block").to_numpy()
+        starts = np.flatnonzero(np.diff(block, prepend=~block[0]))
+        lengths = np.diff(starts, append=len(block))
+        places = np.arange(len(block)) - np.repeat(starts, lengths)
+        if block[0] == last:
+            places[:lengths[0]] += place
+        last, place = block[-1], places[-1] + 1
+        yield batch.append_column("place", pa.array(places, pa.int64()))
+
+
 def text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
                ) -> DataFrame:
     """Raw lines from text files landing in ``folder`` (arrival = processing time).
 
-    Files are read whole; ``line_id`` comes from the file's path and the line's place in it.
+    Large files are read in blocks by several tasks. ``line_id`` comes from the file's path,
+    the block's start and the line's place in the block, so a batch that is run again
+    gives the same ids.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n"))
-    return (reader.load(folder).select(F.col("_metadata.file_path").alias("file"), lines.alias("place", "value"))
-            .select(F.xxhash64("file", "place").alias("line_id"),
+    block = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    return (reader.load(folder).select(block.alias("block"), F.regexp_replace("value", r"\r\z", "").alias("value"))
+            .mapInArrow(with_places, "block bigint, value string, place bigint")
+            .select(F.xxhash64("block", "place").alias("line_id"),
                     F.current_timestamp().alias("arrival_ts"), "value"))
 
 

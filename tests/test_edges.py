@@ -1,9 +1,14 @@
 """Inputs at the edge: late files, empty output, reruns, huge counters, odd JSON. All rows are made up."""
 
+import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql.types import IntegerType, StringType, StructType
+
 from logvec.functions.fields import safe_sum
-from logvec.operators import firewall
+from logvec.operators import classify, firewall
 from logvec.plans import directory, landed
 from logvec.sources import bus
 from logvec.streaming import feeds, sinks
@@ -31,6 +36,38 @@ def test_text_lines_stream_with_ids_of_their_own(spark, scratch):
     assert len({r.line_id for r in got}) == 6
 
 
+def test_large_text_file_is_read_in_blocks(spark, scratch):
+    os.mkdir(f"{scratch}/in")
+    with open(f"{scratch}/in/big.log", "w", newline="") as out:
+        out.write("same line\r\n" * 30_000 + "last one")
+    split, rows = "spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = {name: spark.conf.get(name) for name in (split, rows)}
+    spark.conf.set(split, "100000")
+    spark.conf.set(rows, "1000")
+    try:
+        ids = []
+        for run in range(2):
+            lines = feeds.text_lines(spark, f"{scratch}/in")
+            sinks.start(lines, f"{scratch}/checkpoint{run}", path=f"{scratch}/out{run}").awaitTermination()
+            got = spark.read.parquet(f"{scratch}/out{run}")
+            assert got.count() == 30_001 and got.where("value = 'same line'").count() == 30_000
+            ids.append({r.line_id for r in got.select("line_id").collect()})
+        assert len(ids[0]) == 30_001 and ids[0] == ids[1]
+        assert len(got.inputFiles()) > 1  # several tasks read the file
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("cohort", ["normal", "abnormal"])
+def test_days_of_one_cohort_only(spark, cohort):
+    days = spark.createDataFrame([("h", 1, cohort, Vectors.dense([float(k), 1.0])) for k in range(4)],
+                                 StructType().add("host", StringType()).add("day", IntegerType())
+                                 .add("cohort", StringType()).add("features", VectorUDT()))
+    scored = classify.score_abnormal(classify.fit_abnormal(days), days).collect()
+    assert {r.predicted_abnormal for r in scored} == {cohort == "abnormal"}
+
+
 def test_period_without_data_gives_no_rows(spark, sf001):
     end = datetime(2001, 1, 1, tzinfo=timezone.utc)
     assert landed.traffic_lookback_vectors(spark, sf001, end).count() == 0
