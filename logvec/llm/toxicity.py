@@ -20,11 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .rows import texts
+from .rows import saved, texts
 
-# The model learns from at most this many labelled documents, taken in the order
-# of a hash of their id; a sample of this size fixes a word list for any corpus.
-FIT_ROWS = 20_000
+WORDS_HELD = 500_000  # a task passes its counts on once it holds so many words
 COMMON_WORDS = 5_000  # those in most documents, for the spelling model
 # Log-likelihood ratio a word needs to count as a sign of either label.
 MIN_RATIO = 25.0
@@ -170,30 +168,36 @@ def ratio(a: Column, n: int, b: Column, m: int) -> Column:
     return 2 * (fit(a, n, a / n) + fit(b, m, b / m) - fit(a, n, p) - fit(b, m, p))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
-    """Fit on documents with a label: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
+def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Numbers of toxic and of plain texts with each word; the empty word is in every text."""
+    def held() -> pd.DataFrame:
+        return pd.DataFrame([(w, toxic[w], plain[w]) for w in toxic.keys() | plain.keys()],
+                            columns=["word", "toxic", "plain"])
 
-    At most ``fit_rows`` labelled documents are read, chosen by a hash of their
-    id. Words are counted once for each document. Without both labels among them
+    toxic, plain = Counter(), Counter()
+    for batch in batches:
+        for text, label in zip(batch["text"], batch["toxic"]):
+            (toxic if label else plain).update({"", *WORD.findall(text.lower())})
+        if len(toxic) + len(plain) > WORDS_HELD:
+            yield held()
+            toxic, plain = Counter(), Counter()
+    if toxic or plain:
+        yield held()
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on every document with a label: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
+
+    Words are counted once for each document. Without both labels among them
     the model knows no word and scores every text alike.
     """
-    chosen = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
-    sample = texts(docs).join(F.broadcast(chosen), "doc_id")  # fit_rows ids at most
-
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        toxic, plain, n = Counter(), Counter(), [0, 0]
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["toxic"]):
-                (toxic if label else plain).update(set(WORD.findall(text.lower())))
-                n[label] += 1
-        yield pd.DataFrame([(w, toxic[w], plain[w]) for w in toxic.keys() | plain.keys()]
-                           + [("", n[1], n[0])], columns=["word", "toxic", "plain"])
-
-    counts = (sample.mapInPandas(words, "word string, toxic bigint, plain bigint")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
-              .withColumn("both", F.col("toxic") + F.col("plain")))
+    known = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    # There may be as many labels as documents: neither side is sent whole to every task.
+    counts = saved(texts(docs).join(known.hint("shuffle_hash"), "doc_id")
+                   .mapInPandas(word_counts, "word string, toxic bigint, plain bigint")
+                   .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
+                   .withColumn("both", F.col("toxic") + F.col("plain")), "toxicity-words")
     # The words in most documents, for spelling, and all that are telling signs of toxic ones.
     common = counts.orderBy(F.desc("both"), "word").limit(COMMON_WORDS).collect()
     n, m = next(((r["toxic"], r["plain"]) for r in common if r["word"] == ""), (0, 0))
@@ -201,7 +205,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
         return ToxicityModel(math.log((n + 1) / (m + 1)), {}, Spelling({}, {}))
     lean = (F.col("toxic") + 0.5) / (n + 1) / ((F.col("plain") + 0.5) / (m + 1))
     telling = (F.col("toxic") >= 3) & (lean > 2) & (ratio(F.col("toxic"), n, F.col("plain"), m) >= MIN_RATIO)
-    leaning = counts.filter((F.col("word") != "") & telling).orderBy("word").collect()  # of fit_rows documents
+    leaning = counts.filter((F.col("word") != "") & telling).orderBy("word").collect()
     prior, weights = math.log(n / m), {}
     for r in leaning:
         p, q = (r["toxic"] + 0.5) / (n + 1), (r["plain"] + 0.5) / (m + 1)

@@ -1,9 +1,14 @@
 """Texts, labels and disguised words are made up for the tests."""
 
+import math
 import random
 from collections import Counter
 
-from logvec.llm.toxicity import DISGUISED, Spelling, learn_toxicity, toxicity_report, without_toxic
+import pandas as pd
+
+from logvec.llm import toxicity
+from logvec.llm.toxicity import (DISGUISED, Spelling, learn_toxicity, toxicity_report, without_toxic,
+                                 word_counts)
 
 from .rows import ODD, frame, prose
 
@@ -54,6 +59,26 @@ def test_held_out_documents(spark):
     assert kept.columns == docs.columns and kept.filter("doc_id = 600").count() == 0
 
 
+def test_learns_from_every_labelled_document(spark):
+    n = 24_000
+    docs = frame(spark, ["idiot tree" if k % 4 == 0 else "calm tree" for k in range(n)])
+    labels = spark.createDataFrame([(k, 1, int(k % 4 == 0)) for k in range(n)], LABELS)
+    model = learn_toxicity(docs, labels)
+    toxic, plain = n // 4, n - n // 4
+    p, q = (toxic + 0.5) / (toxic + 1), 0.5 / (plain + 1)
+    assert model.weights == {"idiot": math.log(p / q) - math.log((1 - p) / (1 - q))}
+    assert model.spelling.words["tree"] == math.log(n / (2 * n))
+
+
+def test_counts_passed_on_early_add_up(monkeypatch):
+    batches = [pd.DataFrame({"text": ["a b", "b c"], "toxic": [1, 0]}), pd.DataFrame({"text": ["", "c a"], "toxic": [0, 1]})]
+    whole = pd.concat(word_counts(iter(batches))).set_index("word")
+    monkeypatch.setattr(toxicity, "WORDS_HELD", 1)
+    parts = list(word_counts(iter(batches)))
+    assert len(parts) == 2 and pd.concat(parts).groupby("word").sum().to_dict() == whole.to_dict()
+    assert whole.loc[""].tolist() == [2, 2] and whole.loc["a"].tolist() == [2, 0]
+
+
 def test_without_labels(spark):
     docs = frame(spark, ODD)
     model = learn_toxicity(docs, spark.createDataFrame([], LABELS))
