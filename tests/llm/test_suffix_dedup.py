@@ -25,6 +25,23 @@ def slow_cut(texts, length):
     return out
 
 
+def slow_passages(texts, length):
+    """Runs of words under passages that start twice or more, by brute force."""
+    split = [(t or "").encode().split() for t in texts]
+    seen = Counter(tuple(w[k:k + length]) for w in split for k in range(len(w) - length + 1))
+    out = []
+    for w in split:
+        runs = []
+        for k in range(len(w) - length + 1):
+            if seen[tuple(w[k:k + length])] > 1:
+                if runs and k <= runs[-1][1]:
+                    runs[-1] = (runs[-1][0], k + length)
+                else:
+                    runs.append((k, k + length))
+        out.append(runs)
+    return out
+
+
 def corpus(rng):
     passages = [prose(rng, 90) for _ in range(6)]
     texts = list(ODD)
@@ -50,6 +67,47 @@ def test_equals_brute_force(spark, monkeypatch, small):
     assert got == dict(enumerate(slow_cut(texts, suffix_dedup.LENGTH)))
 
 
+@pytest.mark.parametrize("small", [False, True])
+def test_passages_equal_brute_force(spark, monkeypatch, small):
+    if small:
+        monkeypatch.setattr(suffix_dedup, "BYTES_PER_RUN", 3000)
+        monkeypatch.setattr(suffix_dedup, "SEGMENT", 700)
+        monkeypatch.setattr(suffix_dedup, "GROUP_STRETCHES", 3)
+    rng = random.Random(5)
+    texts = corpus(rng)
+    shared = prose(rng, 55)
+    texts += [f"{prose(rng, 40)} {shared} {prose(rng, 70)}", shared.replace(" ", "\n"), shared[:200]]
+    got = {r.doc_id: [tuple(p) for p in r.passages] for r in without_repeated_strings(frame(spark, texts)).collect()}
+    assert got == dict(enumerate(slow_passages(texts, 51)))
+
+
+def test_passages_over_many_runs_segments_and_groups(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BYTES_PER_RUN", 3000)
+    monkeypatch.setattr(suffix_dedup, "SEGMENT", 700)
+    monkeypatch.setattr(suffix_dedup, "GROUP_STRETCHES", 3)
+    texts = [t or "" for t in corpus(random.Random(6))]
+    rows = pd.DataFrame({"key": range(len(texts)), "text": texts})
+    runs = pd.concat(suffix_dedup.passage_runs(iter([rows]), 3))
+    found = pd.concat([suffix_dedup.repeated_passages(r) for _, r in runs.groupby("part")])
+    assert found["groups"].max() > 1
+    partly = found[found["groups"] > 0].assign(words=True)
+    rows["stretches"] = [partly[partly["key"] == k].to_dict("records") for k in rows["key"]]
+    strings = pd.concat(suffix_dedup.string_hashes(iter([rows]))).sort_values("meet")
+    starts = pd.concat([found[found["groups"] == 0], *suffix_dedup.equal_strings(iter([strings]))])
+    got = [suffix_dedup.joined(list(zip(own["first"], own["last"])), 51)
+           for own in (starts[starts["key"] == k] for k in rows["key"])]
+    assert got == slow_passages(texts, 51)
+
+
+def test_short_passages_are_reported_not_cut(spark):
+    rng = random.Random(8)
+    shared = prose(rng, 51)
+    assert len(shared) < suffix_dedup.LENGTH
+    texts = [f"{prose(rng, 90)} {shared} {prose(rng, 90)}" for _ in range(2)] + [prose(rng, 200)]
+    rows = suffix_dedup.repeated_string_report(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_removed, r.n_passage_words) for r in rows} == {0: (0, 51), 1: (0, 51), 2: (0, 0)}
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = frame(spark, [prose(random.Random(1), 200), "short", None])
     assert sum(len(r.spans) for r in without_repeated_strings(docs).collect()) == 0
